@@ -34,7 +34,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, (np.integer,)):
