@@ -41,19 +41,22 @@ def hostname_conflicts(host_names: DataFrame) -> DataFrame:
 
 
 def name_small_set(df: DataFrame, host_names: DataFrame, ip_col: str = "ip",
-                   out_col: str = "hostname") -> DataFrame:
+                   out_col: str = "hostname", broadcast: bool = True) -> DataFrame:
     """Add a display name to a small result (e.g. a top-k list).
 
-    The lookup is first semi-joined to the result's addresses, which are
-    broadcast: the caller guarantees ``df`` is bounded (a top-k result), so
-    the broadcast side has a proven size.  The reduced lookup is then at most
-    as large as ``df`` and is joined back by broadcast as well.
+    The lookup is first semi-joined to the result's addresses, then reduced
+    to one name per address, so only the names needed are aggregated.  With
+    ``broadcast=True`` the caller guarantees ``df`` has a fixed bound (a
+    single top-k list), so both small sides are broadcast.  For results whose
+    size grows with a dimension (top-k per sensor), pass ``broadcast=False``
+    and adaptive execution picks broadcast or shuffle from measured sizes.
     """
+    hint = F.broadcast if broadcast else (lambda d: d)
     keys = df.select(F.col(ip_col).alias("ip")).distinct()
-    names = (host_names.join(F.broadcast(keys), "ip", "left_semi")
+    names = (host_names.join(hint(keys), "ip", "left_semi")
              .where(F.col("hostname").isNotNull())
              .groupBy("ip").agg(F.min("hostname").alias("_name")))
-    return (df.join(F.broadcast(names), df[ip_col] == names["ip"], "left")
+    return (df.join(hint(names), df[ip_col] == names["ip"], "left")
             .withColumn(out_col, F.coalesce(F.col("_name"), df[ip_col]))
             .drop("_name")
             .drop(names["ip"]))
