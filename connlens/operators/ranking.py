@@ -49,3 +49,30 @@ def newest_first(*tie_breakers: str) -> list[Column]:
 def by_count_then_key(count_col: str, key_col: str) -> list[Column]:
     """Count descending, then key ascending (code point / numeric order)."""
     return [F.col(count_col).desc(), F.col(key_col).asc()]
+
+
+def global_positions(df: DataFrame, order: Sequence, pos_col: str = "pos") -> DataFrame:
+    """Number every row 1..N by ``order`` without funnelling rows into one task.
+
+    An unpartitioned ``row_number`` window would move the whole table into a
+    single partition.  Instead the rows are range-partitioned and sorted
+    (a distributed sort), each row takes its index inside its partition, and
+    the partition offsets come from per-partition counts (one small row per
+    partition, so broadcasting them has a proven bound).  The sorted rows are
+    checkpointed to the session's checkpoint folder first, so both passes see
+    the same partitioning and a lost executor recomputes nothing upstream.
+    """
+    sorted_rows = (df.orderBy(*_order(order))
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()))
+    sorted_rows = sorted_rows.checkpoint(eager=True)
+    first_id = sorted_rows.groupBy("_pid").agg(F.min("_mid").alias("_first"),
+                                               F.count(F.lit(1)).alias("_cnt"))
+    offsets = first_id.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)))
+    return (sorted_rows.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
+            .withColumn(pos_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
+                        .cast("bigint"))
+            .drop("_pid", "_mid", "_first", "_offset"))

@@ -357,3 +357,248 @@ ORDER BY n_conn DESC, port LIMIT 10
 """
 TOP_INCOMING_PORTS_SQL = _TOP_PORTS_SQL.format(pred="resp_h = '192.168.0.50'")
 TOP_OUTGOING_PORTS_SQL = _TOP_PORTS_SQL.format(pred="orig_h = '192.168.0.50'")
+
+
+# ---------------------------------------------------------------------------
+# Reports straight from shipped log lines
+
+
+def _data_period(conn: DataFrame):
+    """[first day, day after the last) of the rows' times, as UTC instants."""
+    row = conn.agg(F.date_trunc("day", F.min("ts")).alias("lo"),
+                   (F.date_trunc("day", F.max("ts")) + F.expr("INTERVAL 1 DAY")).alias("hi")
+                   ).first()
+    return row["lo"], row["hi"]
+
+
+def traffic_report(spark: SparkSession, lines: DataFrame, host_names: DataFrame | None,
+                   out_path: str, quarantine_path: str, local_ip: str = LOCAL_IP,
+                   as_of=None, n: int = 50, k: int = 10) -> None:
+    """The seven-panel TCP report from shipped log lines.
+
+    The lines are parsed once: rejected lines go to the quarantine table and
+    the accepted TCP rows (narrow: time, uid, endpoints, proto) are persisted
+    for all seven panels, then released.  The report is written with one
+    partition folder per panel.  ``as_of`` defaults to the newest connection
+    time, so a rerun over the same files gives the same table.
+    """
+    from connlens.sources.ingest import classify_lines, rejected_rows, typed_rows
+
+    classified = classify_lines(lines)
+    rejected_rows(classified).write.mode("overwrite").parquet(quarantine_path)
+    tcp = (typed_rows(classified).where(D.is_proto("tcp"))
+           .select("ts", "uid", *ENDPOINT_COLUMNS)
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        if as_of is None:
+            as_of = tcp.agg(F.max("ts")).first()[0]
+        write_report(seven_panel_report(tcp, host_names, local_ip, as_of, n, k), out_path)
+    finally:
+        tcp.unpersist()
+
+
+def tcp_timeline(spark: SparkSession, lines: DataFrame, view: str = "curr_conn") -> DataFrame:
+    """Time label of every TCP connection, oldest first, selected through SQL.
+
+    ``pos`` is a global position computed with a distributed sort (see
+    ``global_positions``); rows with equal ts have equal output.
+    """
+    from connlens.operators.ranking import global_positions
+    from connlens.sources.ingest import register_conn_view
+
+    register_conn_view(spark, lines, view)
+    tcp = spark.sql(
+        f"SELECT ts, date_format(timestamp_seconds(CAST(ts AS DECIMAL(18,6))), "
+        f"'HH:mm:ss.SSS MM/dd') AS time_label FROM {view} WHERE proto = 'tcp'")
+    return global_positions(tcp, ["ts"], "pos").select("pos", "ts", "time_label")
+
+
+def latest_tcp_sql(spark: SparkSession, lines: DataFrame, n: int = 20,
+                   view: str = "curr_conn") -> DataFrame:
+    """Newest ``n`` TCP rows in any direction through SQL over the six-column view."""
+    from connlens.sources.ingest import register_conn_view
+
+    register_conn_view(spark, lines, view)
+    return spark.sql(f"""
+        SELECT row_number() OVER (ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p) AS row_no,
+               ts,
+               date_format(timestamp_seconds(CAST(ts AS DECIMAL(18,6))), 'HH:mm:ss.SSS MM/dd')
+                 AS time_label,
+               orig_h, orig_p, resp_h, resp_p, proto
+        FROM (SELECT * FROM {view} WHERE proto = 'tcp'
+              ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p LIMIT {int(n)})
+    """)
+
+
+def incoming_detail(lines: DataFrame, local_ip: str = LOCAL_IP) -> DataFrame:
+    """Every incoming TCP row with all fields trimmed, newest first, no limit.
+
+    Shows the trimmed raw time, the ISO time (UTC, milliseconds) and uid;
+    ``pos`` is a global position from a distributed sort.
+    """
+    from connlens.functions.timefmt import iso_millis
+    from connlens.operators.ranking import global_positions
+    from connlens.sources.ingest import classify_lines
+
+    classified = classify_lines(lines, trim=True).where(F.col("kind") == "data")
+    f = F.col("_f")
+    rows = classified.select(
+        F.get(f, 0).alias("ts_raw"),
+        F.timestamp_seconds(F.get(f, 0).try_cast("decimal(18,6)")).alias("_ts"),
+        F.get(f, 1).alias("uid"), F.get(f, 2).alias("orig_h"),
+        F.get(f, 3).try_cast("int").alias("orig_p"), F.get(f, 4).alias("resp_h"),
+        F.get(f, 5).try_cast("int").alias("resp_p"), F.get(f, 6).alias("proto"))
+    rows = rows.where(D.is_proto("tcp") & D.is_incoming(local_ip))
+    ranked = global_positions(rows, [F.col("_ts").desc(), "uid", "orig_h", "orig_p", "resp_p"])
+    return ranked.select("pos", "ts_raw", iso_millis("_ts").alias("ts_iso"), "uid", "orig_h",
+                         "orig_p", "resp_h", "resp_p", "proto")
+
+
+def traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-panel report from the shipped lines, written and read back."""
+    from connlens.session import fresh_folder
+    from connlens.sources.tables import read_conn_lines
+
+    ensure_utc(spark)
+    base = fresh_folder(spark, "traffic-report")
+    traffic_report(spark, read_conn_lines(spark, data_dir), read_host_names(spark, data_dir),
+                   f"{base}/report", f"{base}/quarantine")
+    return read_report(spark, f"{base}/report")
+
+
+def period_traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-panel report over the whole days the archive covers, stamped at the end."""
+    from connlens.session import fresh_folder
+
+    conn = _conn(spark, data_dir)
+    start, end = _data_period(conn)
+    out = f"{fresh_folder(spark, 'period-report')}/report"
+    period_traffic_report(conn, read_host_names(spark, data_dir), out, start, end,
+                          as_of=end)
+    return read_report(spark, out)
+
+
+def tcp_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from connlens.sources.tables import read_conn_lines
+
+    ensure_utc(spark)
+    return tcp_timeline(spark, read_conn_lines(spark, data_dir))
+
+
+def latest_tcp_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from connlens.sources.tables import read_conn_lines
+
+    ensure_utc(spark)
+    return latest_tcp_sql(spark, read_conn_lines(spark, data_dir))
+
+
+def incoming_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from connlens.sources.tables import read_conn_lines
+
+    ensure_utc(spark)
+    return incoming_detail(read_conn_lines(spark, data_dir))
+
+
+def _report_sql(source: str, stamp: str) -> str:
+    """Seven-panel report over the rows of ``source`` (a CTE body)."""
+    return f"""
+WITH t AS ({source}),
+d AS (
+  SELECT *, 'latest_incoming' AS panel FROM t WHERE resp_h = '192.168.0.50'
+  UNION ALL SELECT *, 'latest_outgoing' FROM t WHERE orig_h = '192.168.0.50'
+  UNION ALL SELECT *, 'latest_others' FROM t
+    WHERE orig_h <> '192.168.0.50' AND resp_h <> '192.168.0.50'
+), l AS (
+  SELECT panel, row_number() OVER (PARTITION BY panel
+           ORDER BY ts DESC, uid, orig_h, orig_p, resp_h, resp_p) AS row_no,
+         strftime(ts AT TIME ZONE 'UTC', '%H:%M:%S.%g %m/%d') AS time_label,
+         orig_h, orig_p, resp_h, resp_p, proto
+  FROM d QUALIFY row_no <= 50
+), k AS (
+  SELECT 'top_incoming_sources' AS panel, orig_h AS ip, NULL::INTEGER AS port
+    FROM t WHERE resp_h = '192.168.0.50'
+  UNION ALL SELECT 'top_outgoing_destinations', resp_h, NULL FROM t WHERE orig_h = '192.168.0.50'
+  UNION ALL SELECT 'top_incoming_ports', NULL, resp_p FROM t WHERE resp_h = '192.168.0.50'
+  UNION ALL SELECT 'top_outgoing_ports', NULL, resp_p FROM t WHERE orig_h = '192.168.0.50'
+), c AS (
+  SELECT panel, ip, port, count(*) AS n_conn FROM k GROUP BY ALL
+), tp AS (
+  SELECT *, row_number() OVER (PARTITION BY panel ORDER BY n_conn DESC, ip, port) AS row_no
+  FROM c QUALIFY row_no <= 10
+), n AS (
+  SELECT ip, min(hostname) AS hostname FROM host_names WHERE hostname IS NOT NULL GROUP BY ip
+), s AS (SELECT strftime(({stamp}) AT TIME ZONE 'UTC', '%Y/%m/%d %H:%M:%S') AS generated_at)
+SELECT panel, row_no, time_label, orig_h, orig_p, resp_h, resp_p, proto,
+       NULL::VARCHAR AS ip, NULL::VARCHAR AS hostname, NULL::INTEGER AS port,
+       NULL::BIGINT AS n_conn, generated_at FROM l, s
+UNION ALL
+SELECT panel, row_no, NULL, NULL, NULL, NULL, NULL, NULL, tp.ip,
+       CASE WHEN tp.ip IS NOT NULL THEN coalesce(n.hostname, tp.ip) END, port, n_conn, generated_at
+FROM tp LEFT JOIN n ON tp.ip = n.ip, s
+"""
+
+
+def _accepted_tcp_sql() -> str:
+    from connlens.sources.ingest import CONN_INGEST_SQL
+
+    return (f"SELECT ts, uid, orig_h, orig_p, resp_h, resp_p, proto "
+            f"FROM ({CONN_INGEST_SQL}) WHERE proto = 'tcp'")
+
+
+TRAFFIC_REPORT_SQL = _report_sql(_accepted_tcp_sql(), "SELECT max(ts) FROM t")
+
+PERIOD_TRAFFIC_REPORT_SQL = _report_sql(
+    "SELECT ts, uid, orig_h, orig_p, resp_h, resp_p, proto FROM conn_log WHERE proto = 'tcp'",
+    "SELECT date_trunc('day', max(ts) AT TIME ZONE 'UTC') + INTERVAL 1 DAY FROM conn_log")
+
+
+def _core_tcp_sql() -> str:
+    from connlens.sources.ingest import CONN_CORE_VIEW_SQL
+
+    return f"SELECT * FROM ({CONN_CORE_VIEW_SQL}) WHERE proto = 'tcp'"
+
+
+_MICRO_TIME = ("to_timestamp(0) + to_microseconds(CAST(round(CAST(ts AS DECIMAL(38,6)) * 1000000) "
+               "AS BIGINT))")
+
+TCP_TIMELINE_SQL = f"""
+SELECT row_number() OVER (ORDER BY ts) AS pos, ts,
+       strftime(({_MICRO_TIME}) AT TIME ZONE 'UTC', '%H:%M:%S.%g %m/%d') AS time_label
+FROM ({_core_tcp_sql()})
+"""
+
+LATEST_TCP_SQL_SQL = f"""
+SELECT row_number() OVER (ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p) AS row_no, ts,
+       strftime(({_MICRO_TIME}) AT TIME ZONE 'UTC', '%H:%M:%S.%g %m/%d') AS time_label,
+       orig_h, orig_p, resp_h, resp_p, proto
+FROM ({_core_tcp_sql()}) ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p LIMIT 20
+"""
+
+
+def _incoming_detail_sql() -> str:
+    strip = "regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return f"""
+WITH s AS (
+  SELECT line, list_transform(string_split(CASE WHEN suffix(line, chr(13))
+           THEN line[1:length(line) - 1] ELSE line END, chr(9)), lambda x: {strip}) AS f
+  FROM conn_lines WHERE left(line, 1) <> '#' OR line = ''
+), a AS (
+  SELECT f FROM s WHERE len(f) >= 7
+    AND coalesce(regexp_full_match(f[1], '[0-9]+(\\.[0-9]{{1,6}})?'), false)
+    AND coalesce(regexp_full_match(f[4], '[0-9]+') AND TRY_CAST(f[4] AS DECIMAL(38,0)) <= 65535, false)
+    AND coalesce(regexp_full_match(f[6], '[0-9]+') AND TRY_CAST(f[6] AS DECIMAL(38,0)) <= 65535, false)
+), r AS (
+  SELECT f[1] AS ts_raw,
+         to_timestamp(0) + to_microseconds(CAST(CAST(f[1] AS DECIMAL(38,6)) * 1000000 AS BIGINT)) AS its,
+         f[2] AS uid, f[3] AS orig_h, CAST(f[4] AS INTEGER) AS orig_p, f[5] AS resp_h,
+         CAST(f[6] AS INTEGER) AS resp_p, f[7] AS proto
+  FROM a WHERE f[7] = 'tcp' AND f[5] = '192.168.0.50'
+)
+SELECT row_number() OVER (ORDER BY its DESC, uid, orig_h, orig_p, resp_p) AS pos, ts_raw,
+       strftime(its AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_iso,
+       uid, orig_h, orig_p, resp_h, resp_p, proto
+FROM r
+"""
+
+
+INCOMING_DETAIL_SQL = _incoming_detail_sql()
