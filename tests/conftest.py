@@ -34,3 +34,8 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return f"{data_root}/sf0.001"
