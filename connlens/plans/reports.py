@@ -382,19 +382,27 @@ def traffic_report(spark: SparkSession, lines: DataFrame, host_names: DataFrame
     partition folder per panel.  ``as_of`` defaults to the newest connection
     time, so a rerun over the same files gives the same table.
     """
-    from connlens.sources.ingest import classify_lines, rejected_rows, typed_rows
+    from connlens.sources.ingest import classify_lines, typed_columns
 
     classified = classify_lines(lines)
-    rejected_rows(classified).write.mode("overwrite").parquet(quarantine_path)
-    tcp = (typed_rows(classified).where(D.is_proto("tcp"))
-           .select("ts", "uid", *ENDPOINT_COLUMNS)
-           .persist(StorageLevel.MEMORY_AND_DISK))
+    is_reject = F.col("kind") == "reject"
+    is_tcp = (F.col("kind") == "data") & (F.get(F.col("_f"), 6) == F.lit("tcp"))
+    # One parse: each line becomes either a quarantine row or a narrow TCP row.
+    parsed = (classified.where(is_reject | is_tcp)
+              .select(is_reject.alias("_reject"), "path", "line_no",
+                      F.when(is_reject, F.col("line")).alias("line"), "reason",
+                      *typed_columns(("ts", "uid") + tuple(ENDPOINT_COLUMNS)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        (parsed.where("_reject")
+         .select(F.col("path").alias("source_file"), "line_no", "line", "reason")
+         .write.mode("overwrite").parquet(quarantine_path))
+        tcp = parsed.where(~F.col("_reject")).select("ts", "uid", *ENDPOINT_COLUMNS)
         if as_of is None:
             as_of = tcp.agg(F.max("ts")).first()[0]
         write_report(seven_panel_report(tcp, host_names, local_ip, as_of, n, k), out_path)
     finally:
-        tcp.unpersist()
+        parsed.unpersist()
 
 
 def tcp_timeline(spark: SparkSession, lines: DataFrame, view: str = "curr_conn") -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from connlens.config import EMPTY_FIELD, LOG_FIELDS, UNSET_FIELD
 
 # Surrounding characters U+0000..U+0020 (what Java's String.trim removes).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 _EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?$"
 _PORT_TEXT = r"^[0-9]+$"
 
@@ -36,7 +36,7 @@ REJECT_COLUMNS = ["source_file", "line_no", "line", "reason"]
 
 def strip_edges(c: Column) -> Column:
     """Remove surrounding characters U+0000 to U+0020 (spaces, tabs, CR, ...)."""
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(_EDGE_CHARS))
 
 
 def _drop_one_cr(line: Column) -> Column:
@@ -58,26 +58,36 @@ def _valid_port(c: Column) -> Column:
 def classify_lines(lines: DataFrame, trim: bool = False) -> DataFrame:
     """Tag every line as comment, data or reject.
 
-    Input: (path, line_no, line[, file_id]).  Output adds ``_f`` (the field
-    array, after the optional per-field strip), ``kind`` and ``reason``.
-    With ``trim=True`` every field is stripped before the checks, so
-    ``'tcp '`` becomes ``tcp``.
+    Input: (path, line_no, line[, file_id]).  Output adds ``kind`` and
+    ``reason``, plus ``_f``, the field array (each field stripped when
+    ``trim=True``, so ``'tcp '`` becomes ``tcp``).
+
+    The checks read only what they need - whether there are six tabs, and
+    fields 0, 3 and 5 - with ``substring_index``, which scans the bytes
+    without building an array; so a filter on ``kind`` that the optimizer
+    pushes towards the scan stays cheap, and the full field array is built
+    only for the rows that survive it.
     """
     line = F.col("line")
-    fields = F.split(_drop_one_cr(line), "\t", -1)
+    body = _drop_one_cr(line)
+    fields = F.split(body, "\t", -1)
     if trim:
         fields = F.transform(fields, strip_edges)
     comment = line.startswith("#")
-    n = F.size(F.col("_f"))
-    ts_ok = F.coalesce(strip_edges(_field(0)).rlike(_EPOCH_TEXT), F.lit(False))
-    reason = (F.when(n < 7, F.lit("too_few_fields"))
+    seven_fields = F.substring_index(body, "\t", 6) != body
+
+    def part(i: int) -> Column:
+        return F.substring_index(F.substring_index(body, "\t", i + 1), "\t", -1)
+
+    ts_ok = F.coalesce(strip_edges(part(0)).rlike(_EPOCH_TEXT), F.lit(False))
+    reason = (F.when(~seven_fields, F.lit("too_few_fields"))
               .when(~ts_ok, F.lit("bad_ts"))
-              .when(~(_valid_port(_field(3)) & _valid_port(_field(5))), F.lit("bad_port")))
-    return (lines.withColumn("_f", fields)
-            .withColumn("reason", F.when(~comment, reason))
+              .when(~(_valid_port(part(3)) & _valid_port(part(5))), F.lit("bad_port")))
+    return (lines.withColumn("reason", F.when(~comment, reason))
             .withColumn("kind", F.when(comment, F.lit("comment"))
                         .when(F.col("reason").isNotNull(), F.lit("reject"))
-                        .otherwise(F.lit("data"))))
+                        .otherwise(F.lit("data")))
+            .withColumn("_f", fields))
 
 
 def _opt_text(i: int) -> Column:
@@ -105,8 +115,8 @@ def _opt_set(i: int) -> Column:
             .otherwise(F.split(v, ",", -1)))
 
 
-def typed_columns() -> list[Column]:
-    """The 21 typed log columns computed from the field array ``_f``."""
+def typed_columns(names=LOG_FIELDS) -> list[Column]:
+    """Typed log columns (all 21 by default) computed from the field array ``_f``."""
     ts = F.timestamp_seconds(strip_edges(_field(0)).try_cast("decimal(18,6)"))
 
     def port(i: int) -> Column:
@@ -135,7 +145,7 @@ def typed_columns() -> list[Column]:
         "resp_ip_bytes": _opt_cast(19, "bigint"),
         "tunnel_parents": _opt_set(20),
     }
-    return [cols[name].alias(name) for name in LOG_FIELDS]
+    return [cols[name].alias(name) for name in names]
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:

@@ -69,14 +69,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer splits than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    which leaves the other cores idle through CPU-heavy work such as line
+    parsing.  Large inputs already have at least one split per core and are
+    returned untouched, so this never adds a shuffle of a big table.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_conn_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed connection records (one row per shipped connection summary)."""
-    return read_table(spark, base_dir, "conn_log")
+    return spread_small_input(read_table(spark, base_dir, "conn_log"))
 
 
 def read_conn_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw shipped log text, one row per line: file_id, path, line_no, line."""
-    return read_table(spark, base_dir, "conn_lines")
+    return spread_small_input(read_table(spark, base_dir, "conn_lines"))
 
 
 def read_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
