@@ -66,3 +66,8 @@ def direction_tags(local_ip: str) -> Column:
 
 def has_ipv6_endpoint() -> Column:
     return F.col("orig_h").contains(":") | F.col("resp_h").contains(":")
+
+
+def project_endpoints(conn: DataFrame) -> DataFrame:
+    """The columns the connection lists show: time, both ends, protocol."""
+    return conn.select("ts", "orig_h", "orig_p", "resp_h", "resp_p", "proto")

@@ -76,3 +76,29 @@ def global_positions(df: DataFrame, order: Sequence, pos_col: str = "pos") -> Da
             .withColumn(pos_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
                         .cast("bigint"))
             .drop("_pid", "_mid", "_first", "_offset"))
+
+
+def sort_newest_first(conn: DataFrame) -> DataFrame:
+    """Rows by time descending, ties by uid then endpoints (a total order)."""
+    return conn.orderBy(*newest_first("uid", "orig_h", "orig_p", "resp_h", "resp_p"))
+
+
+def sort_oldest_first(core: DataFrame) -> DataFrame:
+    """Rows by numeric time ascending, ties by the remaining columns."""
+    rest = [c for c in core.columns if c != "ts"]
+    return core.orderBy(F.col("ts").asc(), *[F.col(c).asc() for c in rest])
+
+
+def sort_by_count(counts: DataFrame, key: str, count_col: str = "n_conn") -> DataFrame:
+    """Counts descending, then key ascending."""
+    return counts.orderBy(*by_count_then_key(count_col, key))
+
+
+def latest_n(conn: DataFrame, n: int = 50) -> DataFrame:
+    """The first ``n`` rows of ``sort_newest_first`` (top-k, no full sort)."""
+    return sort_newest_first(conn).limit(n)
+
+
+def top_k(counts: DataFrame, key: str, k: int = 10, count_col: str = "n_conn") -> DataFrame:
+    """The first ``k`` rows of ``sort_by_count``; boundary ties cut by key."""
+    return sort_by_count(counts, key, count_col).limit(k)

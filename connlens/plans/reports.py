@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from connlens.config import LATEST_PANELS, LOCAL_IP, TOP_PANELS
+from connlens.config import LOCAL_IP
 from connlens.functions import direction as D
 from connlens.functions.timefmt import report_stamp, time_label
 from connlens.operators.enrich import name_small_set
@@ -215,12 +215,17 @@ def seven_panel_report(tcp: DataFrame, host_names: DataFrame | None,
 
 def write_report(report: DataFrame, out_path: str, fmt: str = "parquet") -> None:
     """Publish a report as a table with one partition folder per panel."""
-    (report.repartition("panel").write.mode("overwrite")
-     .partitionBy("panel").format(fmt).save(out_path))
+    from connlens.sources.sinks import write_partitioned
+
+    write_partitioned(report, out_path, "panel", fmt)
 
 
 def read_report(spark: SparkSession, out_path: str, fmt: str = "parquet") -> DataFrame:
-    df = spark.read.format(fmt).load(out_path)
+    """Read a published report back with its column types."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    df = reader.load(out_path)
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in REPORT_COLUMNS])
 
 

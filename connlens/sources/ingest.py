@@ -160,6 +160,19 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
             .select(F.col("path").alias("source_file"), "line_no", "line", "reason"))
 
 
+def skip_comments(lines: DataFrame) -> DataFrame:
+    """Drop every line whose first character is ``#``, wherever it sits."""
+    return lines.where(~F.col("line").startswith("#"))
+
+
+def split_fields(lines: DataFrame, trim: bool = False) -> DataFrame:
+    """Add ``fields``: the line (one trailing CR dropped) split on tabs, no quoting."""
+    fields = F.split(_drop_one_cr(F.col("line")), "\t", -1)
+    if trim:
+        fields = F.transform(fields, strip_edges)
+    return lines.withColumn("fields", fields)
+
+
 def conn_ingest(lines: DataFrame, trim: bool = False) -> DataFrame:
     """Typed connection rows from raw lines (comments skipped, rejects removed)."""
     return typed_rows(classify_lines(lines, trim))
