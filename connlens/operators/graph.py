@@ -7,7 +7,10 @@ map-side partial aggregation.  The edge list is materialised once in the
 session's checkpoint folder.  Vertex state is persisted between rounds and
 checkpointed every ``CHECKPOINT_EVERY`` rounds, so lineage never grows past a
 few rounds and a lost executor replays at most that many.  Only a couple of
-numbers per round (how much changed) come back to the driver.
+numbers per round (how much changed) come back to the driver.  The shuffle
+width of the rounds is sized from the edge count (one partition per ~2M
+edges, at least one per core), since the graph is far smaller than the logs
+it comes from.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from connlens.session import partitions_for_rows, shuffle_partitions
+
 CHECKPOINT_EVERY = 5
 
 
@@ -58,6 +63,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     and its neighbours, until no label changes.
     """
     edges = edges.checkpoint(eager=True)
+    with shuffle_partitions(edges.sparkSession, partitions_for_rows(edges.sparkSession, edges.count())):
+        return _propagate_labels(vertices, edges, max_rounds)
+
+
+def _propagate_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
     state = _RoundState(vertices.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         labels = state.df.select("v", "label")
@@ -78,6 +88,11 @@ def shortest_hops(source: str, edges: DataFrame, max_rounds: int = 1000) -> Data
     """Breadth-first hop counts from ``source`` along directed (src, dst) edges."""
     spark = edges.sparkSession
     edges = edges.checkpoint(eager=True)
+    with shuffle_partitions(spark, partitions_for_rows(spark, edges.count())):
+        return _breadth_first(spark, source, edges, max_rounds)
+
+
+def _breadth_first(spark, source: str, edges: DataFrame, max_rounds: int) -> DataFrame:
     state = _RoundState(spark.createDataFrame([(source, 0, True)],
                                               "v string, hops int, frontier boolean"))
     for hop in range(1, max_rounds + 1):
@@ -105,6 +120,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     edges.  Iterates until the L1 change of the rank vector is below ``tol``.
     """
     edges = edges.select("src", "dst").checkpoint(eager=True)
+    spark = edges.sparkSession
+    with shuffle_partitions(spark, partitions_for_rows(spark, edges.count())):
+        return _power_iteration(vertices, edges, damping, tol, max_rounds)
+
+
+def _power_iteration(vertices: DataFrame, edges: DataFrame, damping: float, tol: float,
+                     max_rounds: int) -> DataFrame:
     outdeg = edges.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("outdeg"))
     init = (vertices.join(outdeg, "v", "left")
             .select("v", F.coalesce("outdeg", F.lit(0)).alias("outdeg")))

@@ -78,3 +78,34 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+class shuffle_partitions:
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    Used where the work's size is known up front: an iterative job over a
+    small graph, or the first start of a stateful stream (whose state keeps
+    the partition count it was created with).
+    """
+
+    def __init__(self, spark: SparkSession, n: int | None):
+        self.spark = spark
+        self.n = n
+        self.old = None
+
+    def __enter__(self):
+        if self.n:
+            self.old = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(int(self.n)))
+        return self
+
+    def __exit__(self, *exc):
+        if self.n and self.old is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.old)
+        return False
+
+
+def partitions_for_rows(spark: SparkSession, rows: int, rows_per_partition: int = 2_000_000) -> int:
+    """A shuffle width for ``rows`` rows: at least one partition per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, -(-int(rows) // rows_per_partition))

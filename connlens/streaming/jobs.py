@@ -32,6 +32,7 @@ from connlens.functions.timefmt import time_label, utc_day, utc_hour
 from connlens.operators import archive
 from connlens.operators.ranking import top_n
 from connlens.operators.sessions import session_buckets, sessions_from_buckets
+from connlens.session import shuffle_partitions
 from connlens.sources.ingest import classify_lines, rejected_rows, typed_rows
 from connlens.sources.tables import CONN_LINES_SCHEMA, CONN_LOG_SCHEMA
 from connlens.streaming.state import BatchLog, VersionedTable
@@ -48,11 +49,16 @@ LEDGER_SCHEMA = "path string"
 
 
 def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Shipped log lines from landing files, oldest landing first."""
+    """Shipped log lines from landing files, oldest landing first.
+
+    ``_landed`` names the landing file each line came from, which tells two
+    deliveries of the same shipped file apart.
+    """
     return (spark.readStream.schema(CONN_LINES_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("maxFileAge", "3650d")
-            .parquet(landing_dir))
+            .parquet(landing_dir)
+            .select("*", F.col("_metadata.file_path").alias("_landed")))
 
 
 def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -63,25 +69,36 @@ def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
             .parquet(landing_dir))
 
 
-def _start(df_or_writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(df_or_writer, checkpoint: str, trigger: dict | None, name: str | None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sizes its shuffles and state store.
+
+    Spark fixes a stateful query's partition count at its first start and
+    keeps it in the checkpoint, so the value matters only then.
+    """
     writer = df_or_writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    spark = SparkSession.getActiveSession()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root: str) -> DataFrame:
     """The batch's lines minus files already taken in earlier batches.
 
     Also records this batch's files in the ledger (version ``batch_id``).  A
-    file delivered twice within one batch is taken once by (path, line_no).
+    file delivered twice within one batch is taken from one landing file
+    only: the choice is a per-file aggregate broadcast back, so the lines
+    themselves are never shuffled for it.
     """
     ledger = VersionedTable(spark, ledger_root, LEDGER_SCHEMA)
     seen = ledger.latest_before(batch_id)
-    fresh = (batch.join(seen, "path", "left_anti")
-             .dropDuplicates(["path", "line_no"]))
-    ledger.write(batch_id, seen.unionByName(fresh.select("path").distinct()).distinct())
+    chosen = (batch.groupBy("path").agg(F.min("_landed").alias("_landed"))
+              .join(seen, "path", "left_anti"))
+    fresh = batch.join(F.broadcast(chosen), ["path", "_landed"], "left_semi").drop("_landed")
+    ledger.write(batch_id, seen.unionByName(chosen.select("path")).distinct())
     return fresh
 
 
@@ -91,7 +108,8 @@ def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root:
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, conn_dir: str,
                         quarantine_dir: str | None = None, trigger: dict | None = None,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Type newly arrived lines into ``conn_dir``; rejects go to ``quarantine_dir``.
 
     Exactly once: rows are written under their batch id (a replay
@@ -109,15 +127,17 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
             fresh.unpersist()
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None)
+    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
 
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             quarantine_dir: str, trigger: dict | None = None,
-                            max_files_per_trigger: int = 1) -> StreamingQuery:
+                            max_files_per_trigger: int = 1,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Append every malformed line (with its reason) to ``quarantine_dir``."""
     return start_ingest_stream(spark, landing_dir, state_dir, "", quarantine_dir, trigger,
-                               max_files_per_trigger)
+                               max_files_per_trigger, state_partitions)
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -156,7 +176,8 @@ def rank_top_panels(totals: DataFrame, k: int = 10) -> DataFrame:
 def start_top_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             out_dir: str, local_ip: str = LOCAL_IP, k: int = 10,
                             trigger: dict | None = None,
-                            max_files_per_trigger: int = 1) -> StreamingQuery:
+                            max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep the four top-``k`` count panels current; republished every batch.
 
     State: running counts per (panel, key), one small row per host or port,
@@ -176,7 +197,8 @@ def start_top_counts_stream(spark: SparkSession, landing_dir: str, state_dir: st
         panels.write(batch_id, rank_top_panels(current, k))
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None)
+    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
 
 
 def read_versioned(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -186,7 +208,8 @@ def read_versioned(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 def start_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                         local_ip: str = LOCAL_IP, n: int = 50, trigger: dict | None = None,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep the three newest-``n`` lists current (state: at most 3n rows).
 
     Event time may go backwards between files: each batch re-ranks the
@@ -208,7 +231,8 @@ def start_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, o
         kept.write(batch_id, best)
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None)
+    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -228,7 +252,8 @@ def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                out_dir: str, local_ip: str = LOCAL_IP,
                                trigger: dict | None = None,
-                               max_files_per_trigger: int = 1) -> StreamingQuery:
+                               max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """TCP rows per UTC hour and direction, with no lateness limit.
 
     Spark's state store keeps one count per (hour, direction) - bounded by
@@ -246,13 +271,15 @@ def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
         out.write(batch_id, batch)
 
     writer = rows.writeStream.outputMode("complete").foreachBatch(each)
-    return _start(writer, f"{state_dir}/checkpoint", trigger, None)
+    return _start(writer, f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
 
 
 def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                              out_dir: str, min_targets: int = 50,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int = 1) -> StreamingQuery:
+                             max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Alert when a source touches ``min_targets`` distinct host:port pairs in a day.
 
     State: per-batch target counts (source, day, host, port, rows), stored
@@ -288,7 +315,8 @@ def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: s
         alerts.write(batch_id, summary.where(F.col("n_targets") >= min_targets))
 
     src = conn_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None)
+    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
 
 
 def read_scan_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -301,7 +329,8 @@ def read_scan_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                        archive_dir: str, trigger: dict | None = None,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int = 1,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch into the one-row-per-uid archive.
 
     The merge is idempotent and order-free, so a replayed batch leaves the
@@ -311,13 +340,15 @@ def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
         archive.merge_into_archive(spark, archive_dir, batch)
 
     src = conn_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None)
+    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
 
 
 def start_sessions_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                           local_ip: str = LOCAL_IP, gap_minutes: float = 30.0,
                           trigger: dict | None = None,
-                          max_files_per_trigger: int = 1) -> StreamingQuery:
+                          max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Per-source sessions of incoming TCP rows, with late rows merging sessions.
 
     Spark's state store keeps gap-wide bucket summaries per (source, bucket,
@@ -339,4 +370,5 @@ def start_sessions_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                             "n_conn", "n_ports"))
 
     writer = buckets.writeStream.outputMode("complete").foreachBatch(each)
-    return _start(writer, f"{state_dir}/checkpoint", trigger, None)
+    return _start(writer, f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
