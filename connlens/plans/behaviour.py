@@ -211,6 +211,21 @@ def inbound_outbound_ratio(conn: DataFrame, local_ip: str = LOCAL_IP) -> DataFra
                  F.sum("s.o").cast("bigint").alias("n_out")))
 
 
+def host_first_seen(conn: DataFrame) -> DataFrame:
+    """Every address on either end: first and last time seen, rows as each end.
+
+    Each row contributes one (address, role) entry per end; one aggregation
+    with partial min/max/count handles a hot address like any other.
+    """
+    ends = F.array(F.struct(F.col("orig_h").alias("ip"), F.lit(1).alias("o"), F.lit(0).alias("r")),
+                   F.struct(F.col("resp_h").alias("ip"), F.lit(0).alias("o"), F.lit(1).alias("r")))
+    return (conn.select("ts", F.explode(ends).alias("e"))
+            .groupBy(F.col("e.ip").alias("ip"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.sum("e.o").cast("bigint").alias("n_as_orig"),
+                 F.sum("e.r").cast("bigint").alias("n_as_resp")))
+
+
 def top_sources_per_sensor(conn: DataFrame, host_names: DataFrame,
                            local_ip: str = LOCAL_IP, k: int = 10) -> DataFrame:
     """Per sensor, the ``k`` busiest incoming TCP sources, with names."""
@@ -328,6 +343,11 @@ def inbound_outbound_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound_outbound_ratio(_conn(spark, data_dir))
 
 
+def host_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting of every address, for asset inventories."""
+    return host_first_seen(_conn(spark, data_dir))
+
+
 def top_sources_per_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_sources_per_sensor(_conn(spark, data_dir), read_host_names(spark, data_dir))
 
@@ -526,3 +546,12 @@ SELECT day, panel, row_number() OVER (PARTITION BY day, panel ORDER BY n_conn DE
        coalesce(ip, CAST(port AS VARCHAR)) AS key, n_conn
 FROM c QUALIFY row_no <= 10
 """
+
+HOST_FIRST_SEEN_SQL = """
+WITH e AS (
+  SELECT orig_h AS ip, ts, 1 AS o, 0 AS r FROM conn_log
+  UNION ALL SELECT resp_h, ts, 0, 1 FROM conn_log
+)
+SELECT ip, min(ts) AS first_ts, max(ts) AS last_ts, sum(o) AS n_as_orig, sum(r) AS n_as_resp
+FROM e GROUP BY ip
+"""

@@ -21,7 +21,7 @@ from connlens.functions.timefmt import (
 )
 from connlens.operators import enrich
 from connlens.session import ensure_utc
-from connlens.sources.ingest import strip_edges
+from connlens.sources.ingest import CLASSIFIED_LINES_SQL, strip_edges
 from connlens.sources.tables import (
     CONN_COLUMNS,
     read_conn_lines,
@@ -219,6 +219,28 @@ def arrival_delay_by_sensor(log_files: DataFrame, late_s: float = 3600.0) -> Dat
                  F.max("_delay").alias("max_delay_s")))
 
 
+def quarantine_rate_by_sensor(lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Per sensor: data lines, rejected lines and the rejected share.
+
+    The sensor of a line is that of its file's first announcement; lines of
+    files missing from the manifest fall under a NULL sensor.  The manifest
+    is one row per file, so it is joined by broadcast only after counting
+    lines per file (one small row per file on each side).
+    """
+    from connlens.sources.ingest import classify_lines
+
+    per_file = (classify_lines(lines).where(F.col("kind") != "comment")
+                .groupBy("file_id")
+                .agg(F.count(F.lit(1)).alias("n_lines"),
+                     F.count(F.when(F.col("kind") == "reject", F.lit(1))).alias("n_rejected")))
+    files = first_announcements(log_files).select("file_id", "sensor")
+    return (per_file.join(files, "file_id", "left")
+            .groupBy("sensor")
+            .agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
+                 F.sum("n_rejected").cast("bigint").alias("n_rejected"))
+            .withColumn("reject_share", F.col("n_rejected") / F.col("n_lines")))
+
+
 # ---------------------------------------------------------------------------
 # Name lookup
 
@@ -305,6 +327,12 @@ def file_arrival_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_arrival_gaps(read_log_files(spark, data_dir))
 
 
+def quarantine_rate_by_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of malformed lines written by each sensor."""
+    ensure_utc(spark)
+    return quarantine_rate_by_sensor(read_conn_lines(spark, data_dir), read_log_files(spark, data_dir))
+
+
 def arrival_delay_by_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return arrival_delay_by_sensor(read_log_files(spark, data_dir))
@@ -469,3 +497,12 @@ WITH c AS (
 SELECT row_number() OVER (ORDER BY n_conn DESC, ip) AS row_no, ip, n_conn FROM c
 ORDER BY n_conn DESC, ip LIMIT 10
 """
+
+QUARANTINE_RATE_BY_SENSOR_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL}), l AS (
+  SELECT c.file_id, k.reason FROM k JOIN conn_lines c USING (path, line_no) WHERE NOT k.is_comment
+), f AS ({_FIRST_ANNOUNCEMENTS_SQL})
+SELECT f.sensor, count(*) AS n_lines, count(l.reason) AS n_rejected,
+       count(l.reason) / count(*) AS reject_share
+FROM l LEFT JOIN f USING (file_id) GROUP BY f.sensor
+"""

@@ -23,7 +23,8 @@ CASES = [
         "host_name_map", "hostname_conflicts", "conn_time_labels", "direction_counts",
         "duplicate_uids", "late_rows", "protocol_variants", "column_null_profile",
         "sensor_coverage_daily", "ipv6_share_daily", "tunnel_connections", "log_file_headers",
-        "file_arrival_gaps", "arrival_delay_by_sensor", "conn_enriched", "unresolved_top_sources")
+        "file_arrival_gaps", "arrival_delay_by_sensor", "conn_enriched", "unresolved_top_sources",
+        "quarantine_rate_by_sensor")
 ] + [
     (behaviour, n) for n in (
         "hourly_direction_counts", "conn_state_by_direction", "port_service_mix",
@@ -31,7 +32,8 @@ CASES = [
         "duration_stats_by_service", "failed_inbound_sources", "port_scan_sources",
         "new_sources_by_day", "long_connections", "beaconing_pairs", "sessionized_sources",
         "sliding_source_rates", "traffic_anomaly_hours", "inbound_outbound_ratio",
-        "top_sources_per_sensor", "latest_incoming_per_sensor", "daily_top_panels")
+        "top_sources_per_sensor", "latest_incoming_per_sensor", "daily_top_panels",
+        "host_first_seen")
 ] + [
     (graphs, n) for n in ("host_components", "reachable_from_local")
 ]
