@@ -211,6 +211,47 @@ def inbound_outbound_ratio(conn: DataFrame, local_ip: str = LOCAL_IP) -> DataFra
                  F.sum("s.o").cast("bigint").alias("n_out")))
 
 
+def port_expectations(conn: DataFrame, min_conn: int = 20, min_share: float = 0.8) -> DataFrame:
+    """The service that dominates each (proto, resp_p), where one clearly does.
+
+    Kept when the port has at least ``min_conn`` labelled rows and the top
+    service (ties by name) holds at least ``min_share`` of them.  At most one
+    row per protocol and port number, so the table is bounded however large
+    the logs grow.
+    """
+    mix = (conn.where(F.col("service").isNotNull())
+           .groupBy("proto", "resp_p", "service").agg(F.count(F.lit(1)).alias("_n")))
+    top = mix.groupBy("proto", "resp_p").agg(F.max("_n").alias("_max"),
+                                             F.sum("_n").alias("_total"))
+    # ties on count go to the smallest name: pick it in a second, tiny pass
+    best = (mix.join(top, ["proto", "resp_p"])
+            .where(F.col("_n") == F.col("_max"))
+            .groupBy("proto", "resp_p", "_max", "_total")
+            .agg(F.min("service").alias("expected_service")))
+    return (best.withColumn("expected_share", F.col("_max") / F.col("_total"))
+            .where((F.col("_total") >= min_conn) & (F.col("expected_share") >= min_share))
+            .select("proto", "resp_p", "expected_service", "expected_share"))
+
+
+def service_port_mismatch(conn: DataFrame, min_conn: int = 20,
+                          min_share: float = 0.8) -> DataFrame:
+    """Services seen on ports where another service clearly dominates.
+
+    One row per (proto, resp_p, service) that differs from the port's
+    expected service: rows, distinct sources and first/last time.  The
+    expectation table has at most one row per (proto, port) number, a
+    proven bound, so it is broadcast.
+    """
+    expected = port_expectations(conn, min_conn, min_share)
+    rows = conn.where(F.col("service").isNotNull()).join(
+        F.broadcast(expected), ["proto", "resp_p"])
+    return (rows.where(F.col("service") != F.col("expected_service"))
+            .groupBy("proto", "resp_p", "expected_service", "service")
+            .agg(F.count(F.lit(1)).alias("n_conn"),
+                 F.count_distinct("orig_h").alias("n_sources"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
 def host_first_seen(conn: DataFrame) -> DataFrame:
     """Every address on either end: first and last time seen, rows as each end.
 
@@ -343,6 +384,11 @@ def inbound_outbound_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound_outbound_ratio(_conn(spark, data_dir))
 
 
+def service_port_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services running on ports that another service clearly owns."""
+    return service_port_mismatch(_conn(spark, data_dir))
+
+
 def host_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sighting of every address, for asset inventories."""
     return host_first_seen(_conn(spark, data_dir))
@@ -555,3 +601,18 @@ WITH e AS (
 SELECT ip, min(ts) AS first_ts, max(ts) AS last_ts, sum(o) AS n_as_orig, sum(r) AS n_as_resp
 FROM e GROUP BY ip
 """
+
+SERVICE_PORT_MISMATCH_SQL = """
+WITH mix AS (
+  SELECT proto, resp_p, service, count(*) AS n FROM conn_log WHERE service IS NOT NULL GROUP BY ALL
+), best AS (
+  SELECT proto, resp_p, arg_min(service, (-n, service)) AS expected_service,
+         max(n) / sum(n) AS expected_share, sum(n) AS total
+  FROM mix GROUP BY proto, resp_p
+), exp AS (SELECT * FROM best WHERE total >= 20 AND expected_share >= 0.8)
+SELECT c.proto, c.resp_p, e.expected_service, c.service, count(*) AS n_conn,
+       count(DISTINCT c.orig_h) AS n_sources, min(c.ts) AS first_ts, max(c.ts) AS last_ts
+FROM conn_log c JOIN exp e ON c.proto = e.proto AND c.resp_p = e.resp_p
+WHERE c.service IS NOT NULL AND c.service <> e.expected_service
+GROUP BY ALL
+"""

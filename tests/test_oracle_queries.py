@@ -33,7 +33,7 @@ CASES = [
         "new_sources_by_day", "long_connections", "beaconing_pairs", "sessionized_sources",
         "sliding_source_rates", "traffic_anomaly_hours", "inbound_outbound_ratio",
         "top_sources_per_sensor", "latest_incoming_per_sensor", "daily_top_panels",
-        "host_first_seen")
+        "host_first_seen", "service_port_mismatch")
 ] + [
     (graphs, n) for n in ("host_components", "reachable_from_local")
 ]
