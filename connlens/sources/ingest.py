@@ -229,20 +229,36 @@ def write_ingest(lines: DataFrame, conn_path: str, quarantine_path: str,
         classified.unpersist()
 
 
+def _decode_files(batches):
+    """Arrow batches of (path, content) to (path, text); gzip is detected by magic bytes."""
+    import gzip
+
+    import pandas as pd
+
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            data = bytes(content)
+            if data[:2] == b"\x1f\x8b":
+                data = gzip.decompress(data)
+            yield pd.DataFrame({"path": [path], "text": [data.decode("utf-8", "replace")]})
+
+
 def read_log_text(spark: SparkSession, paths) -> DataFrame:
     """Read connection-log text files into (path, line_no, line) rows.
 
-    Accepts files, folders and gzip files (gzip is not splittable, so one
-    task reads each file whatever the method).  Each file is read whole and
-    split into numbered lines so line numbers are exact.  Local file names
-    must not contain colons.
+    Accepts files, folders and gzip files.  Each file is one task's unit (a
+    gzip file cannot be split anyway): it is read whole, decompressed in the
+    task (pandas over Arrow, one file at a time) and split into numbered lines
+    in Spark, so line numbers are exact and every character of a line,
+    including a stray carriage return, is kept.  Hidden files (``_SUCCESS``,
+    ``.crc``) are skipped.  Local file names must not contain colons.
     """
-    raw = (spark.read.option("wholetext", "true").text(paths)
-           .select(F.col("_metadata.file_path").alias("path"),
-                   # the newline that ends the last line starts no new line
-                   F.regexp_replace("value", r"\n\z", "").alias("value")))
-    return raw.select("path", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \
-        .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
+    text = raw.mapInPandas(_decode_files, "path string, text string")
+    # the newline that ends the last line starts no new line
+    body = F.regexp_replace("text", r"\n\z", "")
+    return (text.select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+            .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
 # ---------------------------------------------------------------------------

@@ -77,8 +77,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     parsing.  Large inputs already have at least one split per core and are
     returned untouched, so this never adds a shuffle of a big table.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

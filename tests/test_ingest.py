@@ -127,6 +127,18 @@ def test_text_round_trip(spark, small_dir):
     assert ingest.conn_rejects(ingest.read_log_text(spark, os.path.join(folder, "logs"))).count() == 0
 
 
+def test_gzip_logs_read_with_line_numbers(spark, tmp_path):
+    folder = str(tmp_path / "gz")
+    texts = ["#fields\tts\tuid", GOOD, GOOD.replace("C01", "C02") + "\r", "#close\t2015"]
+    spark.createDataFrame([("\n".join(texts),)], "value string").coalesce(1) \
+        .write.option("compression", "gzip").text(folder)
+    lines = ingest.read_log_text(spark, folder)
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert got == list(enumerate(texts, start=1))
+    assert all(r.path.endswith(".gz") for r in lines.collect())
+    assert sorted(r.uid for r in ingest.conn_ingest(lines).collect()) == ["C01", "C02"]
+
+
 def test_every_line_is_comment_row_or_reject(spark, sf_dir):
     from connlens.sources.tables import read_conn_lines
 
