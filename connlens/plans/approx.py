@@ -9,7 +9,7 @@ from connlens.functions import direction as D
 from connlens.functions.timefmt import utc_hour
 from connlens.operators import archive
 from connlens.operators.sketches import heavy_hitters
-from connlens.session import ensure_utc, fresh_folder
+from connlens.session import fresh_folder, prepare_session
 from connlens.sources.tables import read_conn_log
 
 # DataSketches HLL size (log2 of the register count): relative error about
@@ -59,7 +59,7 @@ def approx_distinct_ports_per_source(conn: DataFrame) -> DataFrame:
 
 
 def _conn(spark, data_dir):
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_conn_log(spark, data_dir)
 
 

@@ -24,7 +24,7 @@ from connlens.operators.enrich import name_small_set
 from connlens.operators.ranking import by_count_then_key, top_n
 from connlens.operators.sessions import interval_regularity, sessionize
 from connlens.operators.stats import lower_median, null_safe_join
-from connlens.session import ensure_utc
+from connlens.session import prepare_session
 from connlens.sources.tables import read_conn_log, read_host_names
 
 
@@ -316,7 +316,7 @@ def daily_top_panels(conn: DataFrame, local_ip: str = LOCAL_IP, k: int = 10) ->
 
 
 def _conn(spark, data_dir):
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_conn_log(spark, data_dir)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from connlens.config import LOCAL_IP
 from connlens.functions import direction as D
 from connlens.operators import graph
-from connlens.session import ensure_utc, work_root
+from connlens.session import prepare_session
 from connlens.sources.tables import read_conn_log
 
 
@@ -51,8 +51,7 @@ def host_rank(conn: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def _conn(spark, data_dir):
-    ensure_utc(spark)
-    work_root(spark)
+    prepare_session(spark)
     return read_conn_log(spark, data_dir)
 
 

@@ -20,7 +20,7 @@ from connlens.functions.timefmt import (
     utc_day,
 )
 from connlens.operators import enrich
-from connlens.session import ensure_utc
+from connlens.session import prepare_session
 from connlens.sources.ingest import CLASSIFIED_LINES_SQL, strip_edges
 from connlens.sources.tables import (
     CONN_COLUMNS,
@@ -261,7 +261,7 @@ def unresolved_top_sources(conn: DataFrame, host_names: DataFrame,
 
 
 def _conn(spark, data_dir):
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_conn_log(spark, data_dir)
 
 
@@ -318,23 +318,23 @@ def tunnel_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_file_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return log_file_headers(read_conn_lines(spark, data_dir))
 
 
 def file_arrival_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return file_arrival_gaps(read_log_files(spark, data_dir))
 
 
 def quarantine_rate_by_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of malformed lines written by each sensor."""
-    ensure_utc(spark)
+    prepare_session(spark)
     return quarantine_rate_by_sensor(read_conn_lines(spark, data_dir), read_log_files(spark, data_dir))
 
 
 def arrival_delay_by_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return arrival_delay_by_sensor(read_log_files(spark, data_dir))
 
 

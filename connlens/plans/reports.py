@@ -20,7 +20,7 @@ from connlens.functions import direction as D
 from connlens.functions.timefmt import report_stamp, time_label
 from connlens.operators.enrich import name_small_set
 from connlens.operators.ranking import by_count_then_key, newest_first, top_n
-from connlens.session import ensure_utc
+from connlens.session import prepare_session
 from connlens.sources.tables import read_conn_log, read_host_names
 
 ENDPOINT_COLUMNS = ["orig_h", "orig_p", "resp_h", "resp_p", "proto"]
@@ -253,7 +253,7 @@ def period_traffic_report(conn: DataFrame, host_names: DataFrame | None, out_pat
 
 
 def _conn(spark, data_dir):
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_conn_log(spark, data_dir)
 
 
@@ -472,7 +472,7 @@ def traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from connlens.session import fresh_folder
     from connlens.sources.tables import read_conn_lines
 
-    ensure_utc(spark)
+    prepare_session(spark)
     base = fresh_folder(spark, "traffic-report")
     traffic_report(spark, read_conn_lines(spark, data_dir), read_host_names(spark, data_dir),
                    f"{base}/report", f"{base}/quarantine")
@@ -494,21 +494,21 @@ def period_traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tcp_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from connlens.sources.tables import read_conn_lines
 
-    ensure_utc(spark)
+    prepare_session(spark)
     return tcp_timeline(spark, read_conn_lines(spark, data_dir))
 
 
 def latest_tcp_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from connlens.sources.tables import read_conn_lines
 
-    ensure_utc(spark)
+    prepare_session(spark)
     return latest_tcp_sql(spark, read_conn_lines(spark, data_dir))
 
 
 def incoming_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from connlens.sources.tables import read_conn_lines
 
-    ensure_utc(spark)
+    prepare_session(spark)
     return incoming_detail(read_conn_lines(spark, data_dir))
 
 

@@ -109,3 +109,13 @@ def partitions_for_rows(spark: SparkSession, rows: int, rows_per_partition: int
     """A shuffle width for ``rows`` rows: at least one partition per core."""
     cores = spark.sparkContext.defaultParallelism
     return max(cores, -(-int(rows) // rows_per_partition))
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """What every job needs: UTC rendering and a checkpoint folder.
+
+    The folder is the cluster's ``spark.checkpoint.dir`` when set; see
+    ``work_root``.
+    """
+    ensure_utc(spark)
+    work_root(spark)

@@ -348,10 +348,10 @@ FROM k WHERE NOT is_comment AND reason IS NULL
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from connlens.session import ensure_utc
+    from connlens.session import prepare_session
     from connlens.sources.tables import read_conn_lines
 
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_conn_lines(spark, data_dir)
 
 
