@@ -69,8 +69,8 @@ def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
             .parquet(landing_dir))
 
 
-def _start(df_or_writer, checkpoint: str, trigger: dict | None, name: str | None,
-           state_partitions: int | None = None) -> StreamingQuery:
+def _start(spark: SparkSession, df_or_writer, checkpoint: str, trigger: dict | None,
+           name: str | None, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query; ``state_partitions`` sizes its shuffles and state store.
 
     Spark fixes a stateful query's partition count at its first start and
@@ -80,7 +80,6 @@ def _start(df_or_writer, checkpoint: str, trigger: dict | None, name: str | None
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    spark = SparkSession.getActiveSession()
     with shuffle_partitions(spark, state_partitions):
         return writer.start()
 
@@ -127,7 +126,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
             fresh.unpersist()
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
@@ -197,7 +196,7 @@ def start_top_counts_stream(spark: SparkSession, landing_dir: str, state_dir: st
         panels.write(batch_id, rank_top_panels(current, k))
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
@@ -231,7 +230,7 @@ def start_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, o
         kept.write(batch_id, best)
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
@@ -271,7 +270,7 @@ def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
         out.write(batch_id, batch)
 
     writer = rows.writeStream.outputMode("complete").foreachBatch(each)
-    return _start(writer, f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, writer, f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
@@ -315,7 +314,7 @@ def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: s
         alerts.write(batch_id, summary.where(F.col("n_targets") >= min_targets))
 
     src = conn_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
@@ -340,7 +339,7 @@ def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
         archive.merge_into_archive(spark, archive_dir, batch)
 
     src = conn_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
@@ -370,5 +369,5 @@ def start_sessions_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                             "n_conn", "n_ports"))
 
     writer = buckets.writeStream.outputMode("complete").foreachBatch(each)
-    return _start(writer, f"{state_dir}/checkpoint", trigger, None,
+    return _start(spark, writer, f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
