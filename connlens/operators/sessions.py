@@ -82,6 +82,11 @@ def sessionize(events: DataFrame, keys: Sequence[str], gap_seconds: float,
     events fall in the same session.
     """
     buckets = session_buckets(events, keys, gap_seconds, detail_col, ts_col)
+    if detail_col:
+        # both the session bounds and the distinct details read the summary:
+        # materialise it once (it is far smaller than the events) instead of
+        # aggregating the events twice
+        buckets = buckets.checkpoint(eager=True)
     return sessions_from_buckets(buckets, keys, gap_seconds, detail_col, detail_out)
 
 
