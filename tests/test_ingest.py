@@ -146,3 +146,52 @@ def test_every_line_is_comment_row_or_reject(spark, sf_dir):
     comments = lines.where(F.col("line").startswith("#")).count()
     assert (comments + ingest.conn_ingest(lines).count() + ingest.conn_rejects(lines).count()
             == lines.count())
+
+
+_STRIP = "".join(chr(c) for c in range(0x21))
+
+
+def brute_reason(line):
+    """The line rules written directly in Python, for comparison."""
+    import re
+
+    if line.startswith("#"):
+        return "comment"
+    body = line[:-1] if line.endswith("\r") else line
+    f = body.split("\t")
+    if len(f) < 7:
+        return "too_few_fields"
+    if not re.fullmatch(r"[0-9]+(\.[0-9]{1,6})?", f[0].strip(_STRIP)):
+        return "bad_ts"
+    for p in (f[3], f[5]):
+        s = p.strip(_STRIP)
+        if not (re.fullmatch(r"[0-9]+", s) and int(s) <= 65535):
+            return "bad_port"
+    return "data"
+
+
+def test_classification_matches_brute_force_on_random_lines(spark):
+    import random
+
+    rnd = random.Random(11)
+    # made-up fragments, many of them deliberately damaged
+    pieces = ["1436000000.5", "1436000000", "1.7e9", "NaN", "-", "", " 12 ", "12.1234567",
+              "80", "65535", "65536", "080", "-1", "80.0", "http", " 443", "tcp", "tcp ",
+              "#", " #", "\r", "ｈｔｔｐ", "(empty)", "C1", "10.0.0.1", "2001:db8::1", "00000000000000000000080"]
+    lines = []
+    for _ in range(3000):
+        n = rnd.choice([0, 1, 3, 6, 7, 8, 21, 23])
+        fields = [rnd.choice(pieces) for _ in range(n)]
+        line = "\t".join(fields)
+        if rnd.random() < 0.1:
+            line = line.replace("\t", " ")
+        if rnd.random() < 0.1:
+            line += "\r"
+        lines.append(line)
+    df = spark.createDataFrame([(1, "/f", i + 1, t) for i, t in enumerate(lines)], CONN_LINES_SCHEMA)
+    got = {r.line_no: (r.kind if r.kind != "reject" else r.reason)
+           for r in ingest.classify_lines(df).select("line_no", "kind", "reason").collect()}
+    want = {i + 1: brute_reason(t) for i, t in enumerate(lines)}
+    bad = [(lines[k - 1], got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not bad, bad[:5]
+    assert len({v for v in want.values()}) == 5
