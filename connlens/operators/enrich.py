@@ -67,6 +67,29 @@ def _reduced_names(host_names: DataFrame) -> DataFrame:
             .groupBy("ip").agg(F.min("hostname").alias("hostname")))
 
 
+def _checked_names(host_names: DataFrame, broadcast_rows: int) -> DataFrame:
+    names = _reduced_names(host_names)
+    if names.count() <= broadcast_rows:
+        names = F.broadcast(names)
+    return names
+
+
+def enrich_hostname(df: DataFrame, host_names: DataFrame, ip_col: str = "ip",
+                    out_col: str = "hostname",
+                    broadcast_rows: int = BROADCAST_NAME_ROWS) -> DataFrame:
+    """Add a display name for ``ip_col`` to any table (the address if unnamed).
+
+    The reduced lookup (one row per address) is broadcast only after it is
+    counted below ``broadcast_rows``; otherwise the join shuffles and adaptive
+    execution splits hot addresses.  Row count is unchanged.
+    """
+    names = _checked_names(host_names, broadcast_rows).select(
+        F.col("ip").alias("_n_ip"), F.col("hostname").alias("_n_name"))
+    return (df.join(names, df[ip_col] == names["_n_ip"], "left")
+            .withColumn(out_col, F.coalesce("_n_name", ip_col))
+            .drop("_n_ip", "_n_name"))
+
+
 def enrich_both_ends(conn: DataFrame, host_names: DataFrame,
                      broadcast_rows: int = BROADCAST_NAME_ROWS) -> DataFrame:
     """Every connection row plus orig_name and resp_name (address if unnamed).
@@ -77,9 +100,7 @@ def enrich_both_ends(conn: DataFrame, host_names: DataFrame,
     execution splits the partitions of hot addresses (a scanning source can
     hold a large share of all rows).
     """
-    names = _reduced_names(host_names)
-    if names.count() <= broadcast_rows:
-        names = F.broadcast(names)
+    names = _checked_names(host_names, broadcast_rows)
     o = names.select(F.col("ip").alias("_o_ip"), F.col("hostname").alias("_o_name"))
     r = names.select(F.col("ip").alias("_r_ip"), F.col("hostname").alias("_r_name"))
     out = (conn.join(o, conn["orig_h"] == o["_o_ip"], "left")
