@@ -37,7 +37,13 @@ CASES = [
 ] + [
     (graphs, n) for n in ("host_components", "reachable_from_local")
 ] + [
-    (building_blocks, n) for n in ("log_scan", "log_skip_comments", "log_split_fields", "trim_fields", "conn_typed", "conn_core", "conn_sql_view", "log_rejects", "epoch_to_timestamp", "filter_protocol", "filter_incoming", "filter_outgoing", "filter_others", "project_endpoints", "enrich_hostname", "number_rows", "sort_newest_first", "sort_oldest_first", "sort_by_count", "latest_n", "top_k", "format_time_label", "format_time_iso", "stamp_report_time", "report_sink")
+    (building_blocks, n) for n in (
+        "log_scan", "log_skip_comments", "log_split_fields", "trim_fields", "conn_typed",
+        "conn_core", "conn_sql_view", "log_rejects", "epoch_to_timestamp",
+        "filter_protocol", "filter_incoming", "filter_outgoing", "filter_others",
+        "project_endpoints", "enrich_hostname", "number_rows", "sort_newest_first",
+        "sort_oldest_first", "sort_by_count", "latest_n", "top_k", "format_time_label",
+        "format_time_iso", "stamp_report_time", "report_sink")
 ]
 
 
