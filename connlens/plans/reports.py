@@ -205,9 +205,9 @@ def seven_panel_report(tcp: DataFrame, host_names: DataFrame | None,
     latest = _latest_panels(tcp, local_ip, n)
     tops = _top_panels(tcp, local_ip, k)
     if host_names is not None:
-        tops = name_small_set(tops.where(F.col("ip").isNotNull()), host_names, "ip",
-                              "hostname").unionByName(
-            tops.where(F.col("ip").isNull()).withColumn("hostname", F.lit(None).cast("string")))
+        # at most 4 * k rows, so both sides of the name lookup are bounded;
+        # port rows have no address and keep a NULL name
+        tops = name_small_set(tops, host_names, "ip", "hostname")
     else:
         tops = tops.withColumn("hostname", F.col("ip"))
     return _conform(latest, stamp).unionByName(_conform(tops, stamp))
