@@ -321,66 +321,82 @@ def _conn(spark, data_dir):
 
 
 def hourly_direction_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TCP rows per UTC hour and direction (self-connections in both)."""
     return hourly_direction_counts(_conn(spark, data_dir))
 
 
 def conn_state_by_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TCP rows per direction and end state."""
     return conn_state_by_direction(_conn(spark, data_dir))
 
 
 def port_service_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (proto, resp_p, service): rows and share of the (proto, resp_p) rows."""
     return port_service_mix(_conn(spark, data_dir))
 
 
 def bytes_by_remote_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload sent to and received from each destination of outgoing TCP."""
     return bytes_by_remote_host(_conn(spark, data_dir))
 
 
 def top_pairs_by_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` host pairs (any protocol) that moved the most payload."""
     return top_pairs_by_bytes(_conn(spark, data_dir))
 
 
 def host_pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every TCP host pair: rows, distinct responder ports, first and last time."""
     return host_pair_counts(_conn(spark, data_dir))
 
 
 def duration_stats_by_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, min, max, mean and exact lower median of TCP durations per service."""
     return duration_stats_by_service(_conn(spark, data_dir))
 
 
 def failed_inbound_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources whose incoming TCP attempts mostly end in S0 or REJ."""
     return failed_inbound_sources(_conn(spark, data_dir))
 
 
 def port_scan_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources touching at least ``min_targets`` distinct host:port pairs in a UTC day."""
     return port_scan_sources(_conn(spark, data_dir))
 
 
 def new_sources_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: active incoming TCP sources and first-time ones."""
     return new_sources_by_day(_conn(spark, data_dir))
 
 
 def long_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` longest connections of any protocol."""
     return long_connections(_conn(spark, data_dir))
 
 
 def beaconing_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(orig_h, resp_h, resp_p) contacted at near-regular intervals over TCP."""
     return beaconing_pairs(_conn(spark, data_dir))
 
 
 def sessionized_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming TCP sessions per source, split by more than ``gap`` of silence."""
     return sessionized_sources(_conn(spark, data_dir))
 
 
 def sliding_source_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming source's busiest sliding window and its earliest start."""
     return sliding_source_rates(_conn(spark, data_dir))
 
 
 def traffic_anomaly_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose incoming TCP count beats its hour-of-day mean by ``n_std`` sigmas."""
     return traffic_anomaly_hours(_conn(spark, data_dir))
 
 
 def inbound_outbound_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per remote host: TCP connections it opened to us vs. received from us."""
     return inbound_outbound_ratio(_conn(spark, data_dir))
 
 
@@ -395,14 +411,17 @@ def host_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sources_per_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the ``k`` busiest incoming TCP sources, with names."""
     return top_sources_per_sensor(_conn(spark, data_dir), read_host_names(spark, data_dir))
 
 
 def latest_incoming_per_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, its ``n`` newest incoming TCP connections."""
     return latest_incoming_per_sensor(_conn(spark, data_dir))
 
 
 def daily_top_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four top-``k`` count panels computed per UTC day, keys as text."""
     return daily_top_panels(_conn(spark, data_dir))
 
 

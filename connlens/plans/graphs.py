@@ -56,14 +56,17 @@ def _conn(spark, data_dir):
 
 
 def host_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host linked by completed TCP connections, with its component."""
     return host_components(_conn(spark, data_dir))
 
 
 def reachable_from_local_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts reachable from ``local_ip`` over completed TCP connections, fewest hops."""
     return reachable_from_local(_conn(spark, data_dir))
 
 
 def host_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every host in the TCP connection graph (ranks sum to 1)."""
     return host_rank(_conn(spark, data_dir))
 
 

@@ -266,63 +266,78 @@ def _conn(spark, data_dir):
 
 
 def host_name_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One display name per address (smallest by code point) with its name count."""
     return enrich.host_name_map(read_host_names(spark, data_dir))
 
 
 def hostname_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that the name lookup gives two or more distinct names."""
     return enrich.hostname_conflicts(read_host_names(spark, data_dir))
 
 
 def conn_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connection row with display names for both ends."""
     return enrich.enrich_both_ends(_conn(spark, data_dir), read_host_names(spark, data_dir))
 
 
 def unresolved_top_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` busiest incoming TCP sources with no host name."""
     return unresolved_top_sources(_conn(spark, data_dir), read_host_names(spark, data_dir))
 
 
 def conn_time_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display forms of every start time: label, ISO text, epoch millis."""
     return conn_time_labels(_conn(spark, data_dir))
 
 
 def direction_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: all rows, TCP rows, and TCP rows by direction (+ self)."""
     return direction_counts(_conn(spark, data_dir))
 
 
 def duplicate_uids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """uids delivered more than once: counts, files, and whether all copies match."""
     return duplicate_uids(_conn(spark, data_dir))
 
 
 def late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows shipped in a file whose hour starts >= 1 hour after the connection ended."""
     return late_rows(_conn(spark, data_dir))
 
 
 def protocol_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Protocol spellings other than exactly tcp/udp/icmp, per sensor."""
     return protocol_variants(_conn(spark, data_dir))
 
 
 def column_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and log column: rows, and rows where the column is NULL."""
     return column_null_profile(_conn(spark, data_dir))
 
 
 def sensor_coverage_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC day: rows, distinct files, first and last time."""
     return sensor_coverage_daily(_conn(spark, data_dir))
 
 
 def ipv6_share_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the share of connections with an IPv6 endpoint."""
     return ipv6_share_daily(_conn(spark, data_dir))
 
 
 def tunnel_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per enclosing tunnel id of each tunnelled connection."""
     return tunnel_connections(_conn(spark, data_dir))
 
 
 def log_file_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipped file: line count, header blocks, field list check, open/close."""
     prepare_session(spark)
     return log_file_headers(read_conn_lines(spark, data_dir))
 
 
 def file_arrival_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files left open, or followed by a silent gap before the sensor's next file."""
     prepare_session(spark)
     return file_arrival_gaps(read_log_files(spark, data_dir))
 
@@ -334,6 +349,7 @@ def quarantine_rate_by_sensor_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def arrival_delay_by_sensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: files, open files, re-announced files, late arrivals, worst delay."""
     prepare_session(spark)
     return arrival_delay_by_sensor(read_log_files(spark, data_dir))
 

@@ -283,26 +283,32 @@ def top_outgoing_destinations_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_incoming_ports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten local ports that received the most incoming TCP connections."""
     return top_incoming_ports(_conn(spark, data_dir))
 
 
 def top_outgoing_ports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten remote ports the monitored host connected to most over TCP."""
     return top_outgoing_ports(_conn(spark, data_dir))
 
 
 def count_incoming_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming TCP connection count for every source address."""
     return count_incoming_by_source(_conn(spark, data_dir))
 
 
 def count_outgoing_by_destination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing TCP connection count for every destination address."""
     return count_outgoing_by_destination(_conn(spark, data_dir))
 
 
 def count_incoming_by_port_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming TCP connection count for every local port."""
     return count_incoming_by_port(_conn(spark, data_dir))
 
 
 def count_outgoing_by_port_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing TCP connection count for every responder port."""
     return count_outgoing_by_port(_conn(spark, data_dir))
 
 
@@ -492,6 +498,7 @@ def period_traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tcp_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time label of every TCP connection, oldest first, selected through SQL."""
     from connlens.sources.tables import read_conn_lines
 
     prepare_session(spark)
@@ -499,6 +506,7 @@ def tcp_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_tcp_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest ``n`` TCP rows in any direction through SQL over the six-column view."""
     from connlens.sources.tables import read_conn_lines
 
     prepare_session(spark)
@@ -506,6 +514,7 @@ def latest_tcp_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incoming_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming TCP row with all fields trimmed, newest first, no limit."""
     from connlens.sources.tables import read_conn_lines
 
     prepare_session(spark)
