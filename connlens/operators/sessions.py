@@ -91,11 +91,14 @@ def sessionize(events: DataFrame, keys: Sequence[str], gap_seconds: float,
 
 
 def interval_regularity(events: DataFrame, keys: Sequence[str], ts_col: str = "ts",
-                        bucket_seconds: float = 3600.0) -> DataFrame:
+                        bucket_seconds: float = 300.0) -> DataFrame:
     """Per key over its distinct times: n, mean gap (s) and gap CV.
 
     ``gap_cv`` is the population standard deviation of the gaps divided by
     their mean; keys with fewer than two distinct times get NULL statistics.
+    The within-bucket window holds at most ``bucket_seconds`` of one key's
+    traffic, so even a key that bursts is split over many tasks; the
+    cross-bucket window holds one row per non-empty bucket of a key.
     """
     k = list(keys)
     width = int(round(bucket_seconds * _US))

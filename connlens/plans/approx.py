@@ -74,7 +74,7 @@ def approx_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sources holding at least ``min_share`` of all rows, with estimated counts."""
+    """Sources holding at least 1% of all connection rows, with estimated counts."""
     return approx_top_sources(_conn(spark, data_dir))
 
 
