@@ -215,18 +215,28 @@ def write_ingest(lines: DataFrame, conn_path: str, quarantine_path: str,
                  trim: bool = False) -> None:
     """Write typed rows and the quarantine as tables, deterministically.
 
-    The classified lines are persisted so the text is parsed once for both
-    outputs.  Writes overwrite, so a rerun over the same files yields the
-    same tables.
+    The lines are parsed once into a narrow form - typed columns for data
+    lines, the original text and reason for rejects, nothing for comments -
+    which is persisted while both tables are written.  Writes overwrite, so
+    a rerun over the same files yields the same tables.
     """
     from pyspark import StorageLevel
 
-    classified = classify_lines(lines, trim).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_lines(lines, trim)
+    is_reject = F.col("kind") == "reject"
+    parsed = (classified.where(F.col("kind") != "comment")
+              .select(is_reject.alias("_reject"), "path", "line_no",
+                      F.when(is_reject, F.col("line")).alias("line"), "reason",
+                      *typed_columns())
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        typed_rows(classified).write.mode("overwrite").parquet(conn_path)
-        rejected_rows(classified).write.mode("overwrite").parquet(quarantine_path)
+        (parsed.where(~F.col("_reject")).select("path", "line_no", *LOG_FIELDS)
+         .write.mode("overwrite").parquet(conn_path))
+        (parsed.where("_reject")
+         .select(F.col("path").alias("source_file"), "line_no", "line", "reason")
+         .write.mode("overwrite").parquet(quarantine_path))
     finally:
-        classified.unpersist()
+        parsed.unpersist()
 
 
 def _decode_files(batches):
