@@ -195,3 +195,19 @@ def test_classification_matches_brute_force_on_random_lines(spark):
     bad = [(lines[k - 1], got[k], want[k]) for k in want if got[k] != want[k]]
     assert not bad, bad[:5]
     assert len({v for v in want.values()}) == 5
+
+
+def test_written_tables_equal_the_lazy_results(spark, odd_dir, tmp_path):
+    import os
+
+    from connlens.sources.tables import read_conn_lines
+
+    if not os.path.isdir(odd_dir):
+        return
+    lines = read_conn_lines(spark, odd_dir)
+    conn_path, q_path = str(tmp_path / "conn"), str(tmp_path / "quarantine")
+    ingest.write_ingest(lines, conn_path, q_path)
+    ingest.write_ingest(lines, conn_path, q_path)  # a rerun gives the same tables
+    for written, lazy in ((spark.read.parquet(conn_path), ingest.conn_ingest(lines)),
+                          (spark.read.parquet(q_path), ingest.conn_rejects(lines))):
+        assert written.exceptAll(lazy).count() == 0 and lazy.exceptAll(written).count() == 0
