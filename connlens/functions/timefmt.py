@@ -83,3 +83,8 @@ def add_seconds(ts, seconds) -> Column:
     """``ts`` plus a DECIMAL number of seconds, exact to the microsecond."""
     micros = (_col(seconds) * F.lit(1000000)).cast("bigint")
     return F.timestamp_micros(F.unix_micros(_col(ts)) + micros)
+
+
+def stamp_report_time(df, as_of=None):
+    """``df`` plus ``generated_at``: when the report was made, to the second."""
+    return df.withColumn("generated_at", report_stamp(as_of))

@@ -18,7 +18,7 @@ from connlens.functions import direction as D
 from connlens.functions.timefmt import (
     epoch_text_to_timestamp,
     iso_millis,
-    report_stamp,
+    stamp_report_time,
     time_label,
 )
 from connlens.operators import enrich
@@ -188,7 +188,7 @@ def stamp_report_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     conn = _conn(spark, data_dir)
     as_of = conn.agg(F.max("ts")).first()[0]
-    return direction_counts(conn, LOCAL_IP).withColumn("generated_at", report_stamp(as_of))
+    return stamp_report_time(direction_counts(conn, LOCAL_IP), as_of)
 
 
 def report_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
