@@ -118,3 +118,15 @@ def test_behaviour_clusters_cover_every_host(conn):
     hosts = conn.select(F.col("orig_h").alias("h")).union(conn.select("resp_h")).distinct().count()
     assert out.count() == hosts
     assert out.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_name_join_gives_same_rows_broadcast_or_shuffled(spark, conn, sf_dir):
+    from connlens.operators import enrich
+    from connlens.sources.tables import read_host_names
+
+    names = read_host_names(spark, sf_dir)
+    small = enrich.enrich_both_ends(conn, names)
+    # above the limit no broadcast is requested; the planner decides from sizes
+    large = enrich.enrich_both_ends(conn, names, broadcast_rows=0)
+    assert small.count() == conn.count()
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
