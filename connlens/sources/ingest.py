@@ -203,12 +203,16 @@ def conn_core(lines: DataFrame) -> DataFrame:
                     _field(6).alias("proto")))
 
 
+def register_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Expose any table under ``name`` to Spark SQL and return it as the view."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def register_conn_view(spark: SparkSession, lines: DataFrame,
                        name: str = "curr_conn") -> DataFrame:
     """Expose the six-column rows as a temporary SQL view and return it."""
-    core = conn_core(lines)
-    core.createOrReplaceTempView(name)
-    return spark.table(name)
+    return register_view(spark, conn_core(lines), name)
 
 
 def write_ingest(lines: DataFrame, conn_path: str, quarantine_path: str,
