@@ -15,11 +15,13 @@ it comes from.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connlens.session import partitions_for_rows, shuffle_partitions
+from connlens.session import partitions_for_rows, shuffle_partitions, stored
 
 CHECKPOINT_EVERY = 5
 
@@ -54,48 +56,65 @@ def undirected_edges(pairs: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``vertices``: (v); ``edges``: (src, dst) holding both directions.  Min-label
-    propagation: each round a vertex takes the smallest label among itself
-    and its neighbours, until no label changes.
+    ``vertices``: (v); ``edges``: (src, dst) in either or both directions.
+    Alternates two rewirings of the edge set: every vertex first hangs its
+    larger neighbours, then its smaller ones, on the smallest vertex it sees.
+    Distances halve, so a chain of n vertices takes about log(n) rounds, and
+    the loop ends only when a whole round changes nothing.
     """
-    edges = edges.checkpoint(eager=True)
-    with shuffle_partitions(edges.sparkSession, partitions_for_rows(edges.sparkSession, edges.count())):
-        return _propagate_labels(vertices, edges, max_rounds)
-
-
-def _propagate_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
-    state = _RoundState(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
-        labels = state.df.select("v", "label")
-        offered = (edges.join(labels.withColumnRenamed("v", "src"), "src")
-                   .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("_offer")))
-        nxt = (labels.join(offered, "v", "left")
-               .select("v", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       (F.coalesce("_offer", "label") < F.col("label")).alias("_changed")))
-        old = state.advance(nxt)
-        changed = state.df.where("_changed").count()
-        state.release(old)
-        if changed == 0:
+    links = stored(edges.where(F.col("src") != F.col("dst"))
+                   .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                   .distinct(), "links")
+    before = _fingerprint(links)
+    while before[0]:
+        links = stored(_hang_smaller(stored(_hang_larger(links), "links")), "links")
+        after = _fingerprint(links)
+        if after == before:
             break
-    return state.df.select("v", "label")
+        before = after
+    return (vertices.select("v").join(links.select(F.col("hi").alias("v"), "lo"), "v", "left")
+            .select("v", F.coalesce("lo", "v").alias("label")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of edges and two order-free hashes of the edge set."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")),
+                           F.bit_xor(F.xxhash64(F.lit(1), "lo", "hi"))).first())
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Connect each vertex's larger neighbours to the smallest vertex it sees, itself included."""
+    both = (links.select(F.col("hi").alias("v"), F.col("lo").alias("near"))
+            .unionByName(links.select(F.col("lo").alias("v"), F.col("hi").alias("near"))))
+    lowest = both.groupBy("v").agg(F.min("near").alias("_near")).select(
+        "v", F.least("v", "_near").alias("lo"))
+    return (links.select(F.col("lo").alias("v"), "hi").join(lowest, "v")
+            .select("hi", "lo").distinct())
 
 
-def shortest_hops(source: str, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Connect each vertex and its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("hi").agg(F.min("lo").alias("_low"))
+    moved = (links.join(lowest, "hi").where(F.col("lo") != F.col("_low"))
+             .select(F.col("lo").alias("hi"), F.col("_low").alias("lo")))
+    return moved.unionByName(lowest.select("hi", F.col("_low").alias("lo"))).distinct()
+
+
+def shortest_hops(source: str, edges: DataFrame) -> DataFrame:
     """Breadth-first hop counts from ``source`` along directed (src, dst) edges."""
     spark = edges.sparkSession
     edges = edges.checkpoint(eager=True)
     with shuffle_partitions(spark, partitions_for_rows(spark, edges.count())):
-        return _breadth_first(spark, source, edges, max_rounds)
+        return _breadth_first(spark, source, edges)
 
 
-def _breadth_first(spark, source: str, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _breadth_first(spark, source: str, edges: DataFrame) -> DataFrame:
     state = _RoundState(spark.createDataFrame([(source, 0, True)],
                                               "v string, hops int, frontier boolean"))
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         visited = state.df
         reached = (visited.where("frontier").select("v")
                    .join(edges.withColumnRenamed("src", "v"), "v")
@@ -113,47 +132,43 @@ def _breadth_first(spark, source: str, edges: DataFrame, max_rounds: int) -> Dat
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+             tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """Stationary PageRank; dangling vertices spread their rank over all vertices.
 
     ``vertices``: (v); ``edges``: distinct directed (src, dst) without self
     edges.  Iterates until the L1 change of the rank vector is below ``tol``.
+    The change of a round is at most ``damping`` times that of the round before,
+    so the loop always ends; it is looked at every ``check_every`` rounds.
     """
     edges = edges.select("src", "dst").checkpoint(eager=True)
     spark = edges.sparkSession
     with shuffle_partitions(spark, partitions_for_rows(spark, edges.count())):
-        return _power_iteration(vertices, edges, damping, tol, max_rounds)
+        return _power_iteration(vertices, edges, damping, tol, check_every)
 
 
 def _power_iteration(vertices: DataFrame, edges: DataFrame, damping: float, tol: float,
-                     max_rounds: int) -> DataFrame:
+                     check_every: int) -> DataFrame:
+    """Rounds of rank flow along the edges, normalised at the end.
+
+    Rank that dangling vertices would spread evenly only scales the result, so
+    the rounds leave it out and no total has to be gathered in between.
+    """
     outdeg = edges.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("outdeg"))
-    init = (vertices.join(outdeg, "v", "left")
-            .select("v", F.coalesce("outdeg", F.lit(0)).alias("outdeg")))
-    state = _RoundState(init)
-    n = state.df.count()
-    if n == 0:
-        return state.df.select("v", F.lit(None).cast("double").alias("rank"))
-    base = (1.0 - damping) / n
-    state = _RoundState(state.df.withColumn("rank", F.lit(1.0 / n)))
-    dangling = state.df.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        ranks = state.df.select("v", "outdeg", "rank")
-        shares = ranks.where(F.col("outdeg") > 0).select(
-            F.col("v").alias("src"), (F.col("rank") / F.col("outdeg")).alias("_share"))
-        flow = (edges.join(shares, "src")
-                .groupBy(F.col("dst").alias("v")).agg(F.sum("_share").alias("_in")))
-        const = base + damping * dangling / n
-        nxt = (ranks.join(flow, "v", "left")
-               .select("v", "outdeg",
-                       (F.lit(const) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old")))
-        old = state.advance(nxt)
-        stats = state.df.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))).alias("dangling")).first()
-        state.release(old)
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
-            break
-    return state.df.select("v", "rank")
+    ranks = stored(vertices.join(outdeg, "v", "left")
+                   .select("v", "outdeg", F.lit(1.0).alias("rank"), F.lit(0.0).alias("_old")), "ranks")
+    size = ranks.count()
+    while size:
+        for _ in range(check_every):
+            shares = ranks.where("outdeg > 0").select(
+                F.col("v").alias("src"), (F.col("rank") / F.col("outdeg")).alias("_share"))
+            flow = (edges.join(shares, "src")
+                    .groupBy(F.col("dst").alias("v")).agg(F.sum("_share").alias("_in")))
+            ranks = (ranks.join(flow, "v", "left").select(
+                "v", "outdeg",
+                (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("_old")))
+        ranks = stored(ranks, "ranks")
+        change, total = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum("rank")).first()
+        if change < tol * total:
+            return ranks.select("v", (F.col("rank") / F.lit(total)).alias("rank"))
+    return ranks.select("v", "rank")
