@@ -12,11 +12,11 @@ similarity of at least ``percent`` / 100.  The join is exact:
   the same texts the first one is kept; pairs lose nothing by either.
 * Candidate pairs pass a length and a positional filter in the join, and in the
   verification a suffix filter, before the sets are intersected.  Each pair is
-  verified once per round.
+  verified once.
 
 A group of thousands of near copies holds millions of pairs, and the groups
 need few of them.  First every text is compared with a few hubs of each shared
-n-gram; then all remaining candidate pairs *between* different groups are
+n-gram; then all untried candidate pairs *between* different groups are
 verified, whatever their number, so no link between groups is missed.
 """
 
@@ -37,6 +37,8 @@ from connlens.sources.tables import read_table
 
 #: Buckets of the n-gram counts that set the rare-first order (two megabytes).
 COUNT_BUCKETS = 1 << 18
+#: Earliest shared n-grams kept with each entry, so that most pairs meet only once.
+EARLY_NGRAMS = 32
 _BUCKET_SHIFT = np.uint64(64 - 18)
 
 
@@ -106,7 +108,9 @@ def _prefixes(texts: DataFrame, counts: np.ndarray, n: int, percent: int) -> Dat
 
 
 def _shared_ngrams(prefixes: DataFrame) -> DataFrame:
-    """Prefix n-grams that several texts share, one row per text: gram, id, size, pos.
+    """Prefix n-grams that several texts share, one row per text.
+
+    Columns gram, id, size, pos, and ``early``: the text's first few such n-grams.
 
     Of n-grams with the same texts only the earliest in the global order stays:
     it is the earliest in each of these texts, which is where the positional
@@ -120,17 +124,26 @@ def _shared_ngrams(prefixes: DataFrame) -> DataFrame:
              .where("n > 1"))
     grams = (lists.groupBy("n", "h1", "h2")
              .agg(F.min(F.struct("depth", "gram")).alias("first")).select("first.gram"))
-    return entries.join(grams, "gram").select("gram", "id", "size", "pos")
+    kept = stored(entries.join(grams, "gram").select("gram", "id", "size", "pos"), "ngrams")
+    early = (kept.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "gram"))).alias("all"))
+             .select("id", F.slice("all.gram", 1, EARLY_NGRAMS).alias("early")))
+    return kept.join(early, "id")
+
 
+def _candidates(a: DataFrame, b: DataFrame, percent: int, first_only: bool) -> DataFrame:
+    """Distinct pairs of different groups that share an n-gram and pass both filters.
 
-def _candidates(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of different groups that share an n-gram and pass both filters."""
+    With ``first_only`` a pair is left out at an n-gram if an earlier common one
+    is known, where the pair is formed as well.
+    """
     room = F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
     small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    return (a.alias("a").join(b.alias("b"), F.col("a.gram") == F.col("b.gram"))
-            .where((F.col("a.group") != F.col("b.group"))
-                   & (100 * small >= percent * large)
-                   & ((100 + percent) * room >= percent * (small + large)))
+    fits = ((F.col("a.group") != F.col("b.group")) & (100 * small >= percent * large)
+            & ((100 + percent) * room >= percent * (small + large)))
+    if first_only:
+        first = F.try_element_at(F.array_intersect("a.early", "b.early"), F.lit(1))
+        fits &= (F.col("a.id") < F.col("b.id")) & (F.coalesce(first, "a.gram") == F.col("a.gram"))
+    return (a.alias("a").join(b.alias("b"), F.col("a.gram") == F.col("b.gram")).where(fits)
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
             .distinct())
 
@@ -154,7 +167,7 @@ def _overlap_reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough, from the whole texts."""
+    """Whether each pair is similar enough (column ``linked``), from the whole texts."""
     def verify(batches):
         last = (None, None)
         for batch in batches:
@@ -165,13 +178,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                 if last[0] != a[k]:
                     last = (a[k], next(_sets([text_a[k].as_py()], n)))
                 keep.append(_overlap_reaches(last[1], found, percent))
-            keep = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep),
-                                              batch.column("b").filter(keep)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
     return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long, linked boolean"))
 
 
 def _hubs(entries: DataFrame, salt: int, count: int, per_gram: bool) -> DataFrame:
@@ -209,13 +221,13 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                       .groupBy("key").agg(F.min("doc").alias("doc"), F.first("text").alias("text"))
                       .withColumn("id", F.monotonically_increasing_id()), "texts")
     prefixes = stored(_prefixes(distinct, _ngram_counts(distinct, n), n, percent), "prefixes")
-    shared = stored(_shared_ngrams(prefixes), "ngrams")
+    shared = stored(_shared_ngrams(prefixes), "entries")
 
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = (distinct.select("id", "text").join(shared.select("id").distinct(), "id", "left_semi")
              .repartition(width, "id").persist(StorageLevel.MEMORY_AND_DISK))
     vertices = shared.select(F.col("id").alias("v")).distinct()
-    links = groups = None
+    tried = groups = None
     for step in ("common hubs", "hubs per n-gram", "all pairs between groups"):
         if groups is None:
             entries = shared.withColumn("group", F.col("id"))
@@ -224,13 +236,17 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if step == "all pairs between groups":
             mixed = (entries.groupBy("gram").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
                      .where("_low != _high").select("gram"))
-            left = right = entries.join(mixed, "gram", "left_semi")
+            entries = entries.join(mixed, "gram", "left_semi")
+            pairs = _candidates(entries, entries, percent, first_only=True)
         else:
-            left, right = entries, _hubs(entries, *((0, 3, False) if links is None else (100, 8, True)))
-        found = stored(_verified(_candidates(left, right, percent), texts, n, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = stored(connected_components(
-            vertices, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "groups")
+            hubs = _hubs(entries, *((0, 3, False) if tried is None else (100, 8, True)))
+            pairs = _candidates(entries, hubs, percent, first_only=False)
+        if tried is not None:
+            pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        found = stored(_verified(pairs, texts, n, percent), "pairs")
+        tried = found if tried is None else tried.unionByName(found)
+        links = tried.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        groups = stored(connected_components(vertices, links), "groups")
     texts.unpersist()
 
     members = (distinct.select("key", "doc", "id").join(prefixes.select("id", "size"), "id")
