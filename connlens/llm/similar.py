@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.llm import words
+from connlens.llm.session import prepare_text_session
 from connlens.operators.graph import connected_components
-from connlens.session import prepare_session, stored
+from connlens.session import stored
 from connlens.sources.tables import read_table
 
 #: Buckets of the n-gram counts that set the rare-first order (two megabytes).
@@ -299,5 +300,5 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table: word 5-grams, similarity 0.75."""
-    prepare_session(spark)
+    prepare_text_session(spark)
     return near_duplicates(read_table(spark, data_dir, "documents"))

@@ -68,19 +68,29 @@ class _PowerTable:
 _TABLE = _PowerTable()
 
 
-def word_hashes(buffer: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end byte of every space-separated word of ``buffer``."""
+def word_hashes(buffer: bytes, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end byte of every space-separated word of ``buffer``.
+
+    With ``prefixes`` the hashes have a column for the word and one for each
+    prefix of so many bytes; it is 0 if the word is not longer.
+    """
     chars = np.frombuffer(b" " + buffer + b" ", dtype=np.uint8)
     inside = chars != 32
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64), starts, ends
+        return np.empty((0, 1 + len(prefixes)) if prefixes else 0, np.uint64), starts, ends
     chars = chars[1:-1]
     up, down = _TABLE.upto(len(chars))
     total = np.zeros(len(chars) + 1, dtype=np.uint64)
     np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), starts, ends
+    found = mix((total[ends] - total[starts]) * down[starts])
+    if prefixes:
+        cut = [np.where(ends - starts > n, mix((total[np.minimum(starts + n, len(chars))] - total[starts])
+                                               * down[starts] + np.uint64(n)), np.uint64(0))
+               for n in prefixes]
+        found = np.stack([found, *cut], axis=1)
+    return found, starts, ends
 
 
 def chunks(texts: list[bytes], table: bytes) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
