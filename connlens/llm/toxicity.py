@@ -78,19 +78,22 @@ def fit(rows: list, rounds: int = ROUNDS) -> np.ndarray:
     if not size:
         return model
     index, first, doc = map(np.concatenate, (index, first, doc))
-    length = np.diff(first, append=size)
     columns = index.shape[1]
-    known = frequent(index.ravel(), np.repeat(np.repeat(doc, length), columns), MIN_DOCS_PER_WORD)
+    sentence = np.repeat(np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=size)), columns)
+    index = index.ravel()
+    known = frequent(index, doc[sentence], MIN_DOCS_PER_WORD)
     known[0] = False
+    kept = known[index]
+    index, sentence = index[kept], sentence[kept]
     labels = np.array([label for _, label in rows], dtype=float)
     adam = Adam(model, 0.1)
     for _ in range(rounds):
-        logits = sentence_logits(model, index, first)
+        logits = np.bincount(sentence, weights=model[index], minlength=len(first)) + model[-1]
         chance = 1 / (1 + np.exp(-np.clip(logits, -60, 60)))
         whole = np.clip(noisy_or(logits, doc, len(rows)), 1e-6, 1)
         slope = chance * np.where(labels > 0, 1 - 1 / whole, 1.0)[doc]
-        gradient = np.bincount(index.ravel(), weights=np.repeat(np.repeat(slope, length), columns), minlength=FEATURES + 1)
-        gradient[:-1] = gradient[:-1] * known + PENALTY * np.sign(model[:-1])
+        gradient = np.bincount(index, weights=slope[sentence], minlength=FEATURES + 1)
+        gradient[:-1] += PENALTY * np.sign(model[:-1])
         gradient[-1] = slope.sum()
         adam.step(gradient)
     return model
