@@ -21,22 +21,31 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Holds epoch seconds beyond the latest instant that a timestamp can name.
+EPOCH_DECIMAL = "decimal(26,6)"
+
+
+def _instant(seconds: Column) -> Column:
+    """The instant of decimal seconds; NULL beyond the range of timestamps."""
+    return F.timestamp_micros((seconds * F.lit(1_000_000)).try_cast("bigint"))
+
+
 def epoch_text_to_timestamp(text) -> Column:
     """Epoch seconds written as text (up to six decimals) to an exact instant.
 
-    Parsed through DECIMAL(18,6) so no microsecond is lost to a double.
+    Parsed through a decimal so no microsecond is lost to a double.
     """
-    return F.timestamp_seconds(_col(text).try_cast("decimal(18,6)"))
+    return _instant(_col(text).try_cast(EPOCH_DECIMAL))
 
 
 def epoch_double_to_timestamp(seconds) -> Column:
     """Epoch seconds held in a DOUBLE to the instant rounded to the microsecond.
 
-    The double is first turned into DECIMAL(18,6) (shortest decimal form,
+    The double is first turned into a decimal (shortest decimal form,
     rounded half-up at six places), which gives back the written value for
     any time that was written with at most six decimals.
     """
-    return F.timestamp_seconds(_col(seconds).cast("decimal(18,6)"))
+    return _instant(_col(seconds).try_cast(EPOCH_DECIMAL))
 
 
 def time_label(ts) -> Column:
@@ -79,12 +88,6 @@ def utc_hour(ts) -> Column:
     return F.date_trunc("hour", _col(ts))
 
 
-def add_seconds(ts, seconds) -> Column:
-    """``ts`` plus a DECIMAL number of seconds, exact to the microsecond."""
-    micros = (_col(seconds) * F.lit(1000000)).cast("bigint")
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + micros)
-
-
 def stamp_report_time(df, as_of=None):
     """``df`` plus ``generated_at``: when the report was made, to the second."""
     return df.withColumn("generated_at", report_stamp(as_of))

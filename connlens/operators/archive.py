@@ -8,21 +8,19 @@ cannot change the archive.
 
 The archive is stored partitioned by a hash bucket of uid.  A merge reads only
 the buckets the batch touches (partition pruning), picks winners with one
-aggregation, checkpoints the result to cut its lineage from the files it
-replaces, and overwrites just those buckets (dynamic partition overwrite).
+aggregation, stores the result apart from the files it replaces, and overwrites just those buckets (dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.session import local_path
+from connlens.session import hadoop_path, stored
 
 BUCKET_COL = "uid_bucket"
 DEFAULT_BUCKETS = 64
+TASKS_PER_BUCKET = 8
 
 
 def winners_per_uid(rows: DataFrame) -> DataFrame:
@@ -38,29 +36,33 @@ def with_bucket(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return rows.withColumn(BUCKET_COL, F.pmod(F.xxhash64("uid"), F.lit(buckets)).cast("int"))
 
 
-def archive_exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.isdir(local_path(path)) and any(
-        n.startswith(BUCKET_COL) for n in os.listdir(local_path(path)))
+def archive_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a merge has written the archive, on whatever file system it is."""
+    fs, root = hadoop_path(spark, path)
+    return fs.exists(root) and any(status.getPath().getName().startswith(BUCKET_COL)
+                                   for status in fs.listStatus(root))
 
 
 def merge_into_archive(spark: SparkSession, archive_path: str, batch: DataFrame,
                        buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``batch`` (conn_log-shaped rows) into the archive at ``archive_path``."""
+    """Upsert ``batch`` (conn_log-shaped rows) into the archive at ``archive_path``.
+
+    Several tasks write each bucket.  Only a merge that replaces buckets it has
+    read needs a stored copy in between; the first one writes its rows directly.
+    """
     incoming = with_bucket(batch, buckets)
-    if archive_exists(archive_path):
+    if archive_exists(spark, archive_path):
         touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
         if not touched:
             return
         current = (spark.read.parquet(archive_path)
                    .where(F.col(BUCKET_COL).isin(touched))
                    .select(*incoming.columns))
-        pool = current.unionByName(incoming)
+        merged = stored(with_bucket(winners_per_uid(current.unionByName(incoming)), buckets), "merge")
     else:
-        pool = incoming
-    merged = with_bucket(winners_per_uid(pool), buckets).checkpoint(eager=True)
-    (merged.repartition(BUCKET_COL).write.mode("overwrite")
+        merged = with_bucket(winners_per_uid(incoming), buckets)
+    part = F.pmod(F.xxhash64(F.lit(1), "uid"), F.lit(TASKS_PER_BUCKET))
+    (merged.repartition(F.col(BUCKET_COL), part).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(archive_path))
 

@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reduced lookup (rows) that is broadcast to every task when enriching
-# a big table; above it the join shuffles both sides (AQE splits hot keys).
-BROADCAST_NAME_ROWS = 2_000_000
-
 
 def host_name_map(host_names: DataFrame) -> DataFrame:
     """One row per address with a non-null name: ip, hostname, n_names.
@@ -67,40 +63,29 @@ def _reduced_names(host_names: DataFrame) -> DataFrame:
             .groupBy("ip").agg(F.min("hostname").alias("hostname")))
 
 
-def _checked_names(host_names: DataFrame, broadcast_rows: int) -> DataFrame:
-    names = _reduced_names(host_names)
-    if names.count() <= broadcast_rows:
-        names = F.broadcast(names)
-    return names
-
-
 def enrich_hostname(df: DataFrame, host_names: DataFrame, ip_col: str = "ip",
-                    out_col: str = "hostname",
-                    broadcast_rows: int = BROADCAST_NAME_ROWS) -> DataFrame:
+                    out_col: str = "hostname") -> DataFrame:
     """Add a display name for ``ip_col`` to any table (the address if unnamed).
 
-    The reduced lookup (one row per address) is broadcast only after it is
-    counted below ``broadcast_rows``; otherwise the join shuffles and adaptive
-    execution splits hot addresses.  Row count is unchanged.
+    The lookup is reduced to one row per address, so the row count is unchanged.
+    Adaptive execution broadcasts it if it is small, and else splits hot addresses.
     """
-    names = _checked_names(host_names, broadcast_rows).select(
+    names = _reduced_names(host_names).select(
         F.col("ip").alias("_n_ip"), F.col("hostname").alias("_n_name"))
     return (df.join(names, df[ip_col] == names["_n_ip"], "left")
             .withColumn(out_col, F.coalesce("_n_name", ip_col))
             .drop("_n_ip", "_n_name"))
 
 
-def enrich_both_ends(conn: DataFrame, host_names: DataFrame,
-                     broadcast_rows: int = BROADCAST_NAME_ROWS) -> DataFrame:
+def enrich_both_ends(conn: DataFrame, host_names: DataFrame) -> DataFrame:
     """Every connection row plus orig_name and resp_name (address if unnamed).
 
     The reduced lookup has one row per address, so the left joins keep the
-    row count.  It is broadcast only after counting it against
-    ``broadcast_rows``; a larger lookup is joined by shuffle, where adaptive
-    execution splits the partitions of hot addresses (a scanning source can
-    hold a large share of all rows).
+    row count.  Adaptive execution broadcasts it if it is small, and else splits
+    the partitions of hot addresses (a scanning source can hold a large share of
+    all rows).
     """
-    names = _checked_names(host_names, broadcast_rows)
+    names = _reduced_names(host_names)
     o = names.select(F.col("ip").alias("_o_ip"), F.col("hostname").alias("_o_name"))
     r = names.select(F.col("ip").alias("_r_ip"), F.col("hostname").alias("_r_name"))
     out = (conn.join(o, conn["orig_h"] == o["_o_ip"], "left")

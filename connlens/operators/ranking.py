@@ -1,9 +1,7 @@
 """Ordering, top-k and row numbering.
 
-Top-k never sorts the whole input: ``row_number() <= n`` over a window lets
-Spark insert a partial WindowGroupLimit before the exchange, so each task
-ships at most ``n`` rows per group; the numbering then runs over those few
-rows only.  Orderings always end in enough tie-breakers that fully tied rows
+Top-k never sorts the whole input: rows are cut to the first ``n`` before they
+are numbered, whatever ``n`` is, so the numbering runs over those few only.  Orderings always end in enough tie-breakers that fully tied rows
 are equal in every output column, so results are deterministic.
 """
 
@@ -15,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Parts that each group is cut in before its first rows are chosen.
+CUTS = 64
+
+
 def _order(cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -32,13 +34,17 @@ def top_n(df: DataFrame, order: Sequence, n: int, row_col: str = "row_no",
           partition_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows by ``order`` (per group), numbered from 1.
 
-    Ties at the boundary are cut by the full order.  Spark plans this as a
-    partial group limit on each map task, then a final limit after the
-    shuffle, so no task ever holds more than ``n`` rows per group from
-    another task.
+    Ties at the boundary are cut by the full order.  Without groups this is a
+    sort with a limit, which ships at most ``n`` rows of each task.  Groups are
+    first cut to ``n`` rows in each of ``CUTS`` parts, chosen by a hash of the row,
+    so that a group with most of the rows is cut by many tasks.
     """
-    return (number_rows(df, order, row_col, partition_by)
-            .where(F.col(row_col) <= F.lit(n)))
+    if not partition_by:
+        return number_rows(df.orderBy(*_order(order)).limit(n), order, row_col)
+    part = F.pmod(F.xxhash64(*[c for c in df.columns if c not in partition_by]), F.lit(CUTS))
+    cut = (number_rows(df.withColumn("_part", part), order, "_cut", [*partition_by, "_part"])
+           .where(F.col("_cut") <= n).drop("_part", "_cut"))
+    return number_rows(cut, order, row_col, partition_by).where(F.col(row_col) <= F.lit(n))
 
 
 def newest_first(*tie_breakers: str) -> list[Column]:
@@ -79,7 +85,7 @@ def global_positions(df: DataFrame, order: Sequence, pos_col: str = "pos") -> Da
 
 
 def sort_newest_first(conn: DataFrame) -> DataFrame:
-    """Rows by time descending, ties by uid then endpoints (a total order)."""
+    """Rows by time descending, ties by uid then endpoints."""
     return conn.orderBy(*newest_first("uid", "orig_h", "orig_p", "resp_h", "resp_p"))
 
 

@@ -416,6 +416,10 @@ def traffic_report(spark: SparkSession, lines: DataFrame, host_names: DataFrame
         parsed.unpersist()
 
 
+#: The instant of the view's epoch seconds, in SQL; NULL beyond the range of timestamps.
+_VIEW_TIME = "timestamp_micros(try_cast(try_cast(ts AS DECIMAL(26,6)) * 1000000 AS BIGINT))"
+
+
 def tcp_timeline(spark: SparkSession, lines: DataFrame, view: str = "curr_conn") -> DataFrame:
     """Time label of every TCP connection, oldest first, selected through SQL.
 
@@ -427,8 +431,8 @@ def tcp_timeline(spark: SparkSession, lines: DataFrame, view: str = "curr_conn")
 
     register_conn_view(spark, lines, view)
     tcp = spark.sql(
-        f"SELECT ts, date_format(timestamp_seconds(CAST(ts AS DECIMAL(18,6))), "
-        f"'HH:mm:ss.SSS MM/dd') AS time_label FROM {view} WHERE proto = 'tcp'")
+        f"SELECT ts, date_format({_VIEW_TIME}, 'HH:mm:ss.SSS MM/dd') AS time_label "
+        f"FROM {view} WHERE proto = 'tcp'")
     return global_positions(tcp, ["ts"], "pos").select("pos", "ts", "time_label")
 
 
@@ -439,10 +443,9 @@ def latest_tcp_sql(spark: SparkSession, lines: DataFrame, n: int = 20,
 
     register_conn_view(spark, lines, view)
     return spark.sql(f"""
-        SELECT row_number() OVER (ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p) AS row_no,
+        SELECT CAST(row_number() OVER (ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p) AS BIGINT) AS row_no,
                ts,
-               date_format(timestamp_seconds(CAST(ts AS DECIMAL(18,6))), 'HH:mm:ss.SSS MM/dd')
-                 AS time_label,
+               date_format({_VIEW_TIME}, 'HH:mm:ss.SSS MM/dd') AS time_label,
                orig_h, orig_p, resp_h, resp_p, proto
         FROM (SELECT * FROM {view} WHERE proto = 'tcp'
               ORDER BY ts DESC, orig_h, orig_p, resp_h, resp_p LIMIT {int(n)})
@@ -455,7 +458,7 @@ def incoming_detail(lines: DataFrame, local_ip: str = LOCAL_IP) -> DataFrame:
     Shows the trimmed raw time, the ISO time (UTC, milliseconds) and uid;
     ``pos`` is a global position from a distributed sort.
     """
-    from connlens.functions.timefmt import iso_millis
+    from connlens.functions.timefmt import epoch_text_to_timestamp, iso_millis
     from connlens.operators.ranking import global_positions
     from connlens.sources.ingest import classify_lines
 
@@ -463,7 +466,7 @@ def incoming_detail(lines: DataFrame, local_ip: str = LOCAL_IP) -> DataFrame:
     f = F.col("_f")
     rows = classified.select(
         F.get(f, 0).alias("ts_raw"),
-        F.timestamp_seconds(F.get(f, 0).try_cast("decimal(18,6)")).alias("_ts"),
+        epoch_text_to_timestamp(F.get(f, 0)).alias("_ts"),
         F.get(f, 1).alias("uid"), F.get(f, 2).alias("orig_h"),
         F.get(f, 3).try_cast("int").alias("orig_p"), F.get(f, 4).alias("resp_h"),
         F.get(f, 5).try_cast("int").alias("resp_p"), F.get(f, 6).alias("proto"))

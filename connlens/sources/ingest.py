@@ -21,15 +21,17 @@ same expression for batch and streaming input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from connlens.config import EMPTY_FIELD, LOG_FIELDS, UNSET_FIELD
+from connlens.functions.timefmt import epoch_text_to_timestamp
+from connlens.session import fresh_folder, prepare_session, stored
 
 # Surrounding characters U+0000..U+0020 (what Java's String.trim removes).
 _EDGE_CHARS = "".join(chr(c) for c in range(0x21))
-_EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?$"
-_PORT_TEXT = r"^[0-9]+$"
+_EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?\z"
+_PORT_TEXT = r"^[0-9]+\z"
 
 REJECT_COLUMNS = ["source_file", "line_no", "line", "reason"]
 
@@ -90,34 +92,45 @@ def classify_lines(lines: DataFrame, trim: bool = False) -> DataFrame:
             .withColumn("_f", fields))
 
 
-def _opt_text(i: int) -> Column:
-    v = _field(i)
-    return (F.when(v == F.lit(UNSET_FIELD), F.lit(None).cast("string"))
-            .when(v == F.lit(EMPTY_FIELD), F.lit(""))
-            .otherwise(v))
+class Markers:
+    """How a log writes an unset field, an empty one, and what separates the items of a set.
 
+    Each is a text, or a column where logs differ.
+    """
 
-def _opt_cast(i: int, dtype: str) -> Column:
-    v = _field(i)
-    return F.when((v == F.lit(UNSET_FIELD)) | (v == F.lit(EMPTY_FIELD)),
-                  F.lit(None).cast(dtype)).otherwise(v.try_cast(dtype))
+    def __init__(self, unset: str | Column = UNSET_FIELD, empty: str | Column = EMPTY_FIELD,
+                 separator: str | Column = ","):
+        self.unset, self.empty, self.separator = (
+            c if isinstance(c, Column) else F.lit(c) for c in (unset, empty, separator))
 
+    def text(self, i: int) -> Column:
+        v = _field(i)
+        return (F.when(v == self.unset, F.lit(None).cast("string"))
+                .when(v == self.empty, F.lit(""))
+                .otherwise(v))
 
-def _opt_bool(i: int) -> Column:
-    v = _field(i)
-    return F.when(v == F.lit("T"), F.lit(True)).when(v == F.lit("F"), F.lit(False))
+    def cast(self, i: int, dtype: str) -> Column:
+        v = _field(i)
+        return F.when((v == self.unset) | (v == self.empty),
+                      F.lit(None).cast(dtype)).otherwise(v.try_cast(dtype))
+
+    def items(self, i: int) -> Column:
+        v = _field(i)
+        separator = F.concat(F.lit("\\Q"), self.separator, F.lit("\\E"))
+        return (F.when(v.isNull() | (v == self.unset), F.lit(None).cast("array<string>"))
+                .when(v == self.empty, F.array().cast("array<string>"))
+                .otherwise(F.split(v, separator, -1)))
 
 
-def _opt_set(i: int) -> Column:
+def _opt_bool(i: int) -> Column:
     v = _field(i)
-    return (F.when(v.isNull() | (v == F.lit(UNSET_FIELD)), F.lit(None).cast("array<string>"))
-            .when(v == F.lit(EMPTY_FIELD), F.array().cast("array<string>"))
-            .otherwise(F.split(v, ",", -1)))
+    return F.when(v == F.lit("T"), F.lit(True)).when(v == F.lit("F"), F.lit(False))
 
 
-def typed_columns(names=LOG_FIELDS) -> list[Column]:
+def typed_columns(names=LOG_FIELDS, markers: Markers | None = None) -> list[Column]:
     """Typed log columns (all 21 by default) computed from the field array ``_f``."""
-    ts = F.timestamp_seconds(strip_edges(_field(0)).try_cast("decimal(18,6)"))
+    markers = markers or Markers()
+    ts = epoch_text_to_timestamp(strip_edges(_field(0)))
 
     def port(i: int) -> Column:
         return strip_edges(_field(i)).try_cast("int")
@@ -130,28 +143,28 @@ def typed_columns(names=LOG_FIELDS) -> list[Column]:
         "resp_h": _field(4),
         "resp_p": port(5),
         "proto": _field(6),
-        "service": _opt_text(7),
-        "duration": _opt_cast(8, "decimal(18,6)"),
-        "orig_bytes": _opt_cast(9, "bigint"),
-        "resp_bytes": _opt_cast(10, "bigint"),
-        "conn_state": _opt_text(11),
+        "service": markers.text(7),
+        "duration": markers.cast(8, "decimal(18,6)"),
+        "orig_bytes": markers.cast(9, "bigint"),
+        "resp_bytes": markers.cast(10, "bigint"),
+        "conn_state": markers.text(11),
         "local_orig": _opt_bool(12),
         "local_resp": _opt_bool(13),
-        "missed_bytes": _opt_cast(14, "bigint"),
-        "history": _opt_text(15),
-        "orig_pkts": _opt_cast(16, "bigint"),
-        "orig_ip_bytes": _opt_cast(17, "bigint"),
-        "resp_pkts": _opt_cast(18, "bigint"),
-        "resp_ip_bytes": _opt_cast(19, "bigint"),
-        "tunnel_parents": _opt_set(20),
+        "missed_bytes": markers.cast(14, "bigint"),
+        "history": markers.text(15),
+        "orig_pkts": markers.cast(16, "bigint"),
+        "orig_ip_bytes": markers.cast(17, "bigint"),
+        "resp_pkts": markers.cast(18, "bigint"),
+        "resp_ip_bytes": markers.cast(19, "bigint"),
+        "tunnel_parents": markers.items(20),
     }
     return [cols[name].alias(name) for name in names]
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
+def typed_rows(classified: DataFrame, markers: Markers | None = None) -> DataFrame:
     """Typed rows of the accepted lines, keyed by (path, line_no)."""
     return (classified.where(F.col("kind") == "data")
-            .select("path", "line_no", *typed_columns()))
+            .select("path", "line_no", *typed_columns(markers=markers)))
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
@@ -173,9 +186,38 @@ def split_fields(lines: DataFrame, trim: bool = False) -> DataFrame:
     return lines.withColumn("fields", fields)
 
 
-def conn_ingest(lines: DataFrame, trim: bool = False) -> DataFrame:
-    """Typed connection rows from raw lines (comments skipped, rejects removed)."""
-    return typed_rows(classify_lines(lines, trim))
+def conn_ingest(lines: DataFrame, trim: bool = False, strict: bool = False,
+                markers: Markers | None = None) -> DataFrame:
+    """Typed connection rows from raw lines (comments skipped, rejects removed).
+
+    With ``strict`` a malformed line is an error that names it, when the rows are used.
+    """
+    classified = classify_lines(lines, trim)
+    if strict:
+        where = F.concat_ws(" ", F.lit("malformed line"), "line_no", F.lit("of"), "path", "reason")
+        classified = classified.withColumn(
+            "kind", F.when(F.col("kind") == "reject", F.raise_error(where).cast("string")).otherwise(F.col("kind")))
+    return typed_rows(classified, markers)
+
+
+def load_whole_logs(lines: DataFrame, conn_path: str) -> DataFrame:
+    """Load each log only if every line is well formed; one verdict row per log.
+
+    The rows of the loaded logs are written to ``conn_path``.  A refused log shows
+    its first malformed line; a bad line never affects another log.
+    """
+    classified = classify_lines(lines)
+    bad = F.col("kind") == "reject"
+    verdicts = stored(classified.groupBy("file_id").agg(
+        F.min(F.when(bad, F.struct("line_no", "line", "reason"))).alias("bad"),
+        F.count_if(F.col("kind") == "data").alias("n")), "verdicts")
+    loaded = verdicts.where("bad IS NULL").select(F.col("file_id").alias("_id"))
+    (classified.where(F.col("kind") == "data").join(loaded, F.col("file_id").eqNullSafe(F.col("_id")), "left_semi")
+     .select("file_id", "path", "line_no", *typed_columns()).write.mode("overwrite").parquet(conn_path))
+    return verdicts.select("file_id", F.col("bad").isNull().alias("loaded"),
+                           F.when(F.col("bad").isNull(), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
+                           F.col("bad.line_no").alias("bad_line_no"), F.col("bad.line").alias("bad_line"),
+                           F.col("bad.reason").alias("reason"))
 
 
 def conn_rejects(lines: DataFrame, trim: bool = False) -> DataFrame:
@@ -243,36 +285,49 @@ def write_ingest(lines: DataFrame, conn_path: str, quarantine_path: str,
         parsed.unpersist()
 
 
-def _decode_files(batches):
-    """Arrow batches of (path, content) to (path, text); gzip is detected by magic bytes."""
-    import gzip
+def read_log_text(spark: SparkSession, paths) -> DataFrame:
+    """Read connection-log text files into (path, line_no, line) rows.
 
-    import pandas as pd
+    Accepts files, folders and gzip files (by their ``.gz`` ending).  A newline is the
+    only line end, so a stray carriage return stays in its line.  Large plain files are
+    read in splits by many tasks: lines are counted per split, and the counts before a
+    split give its first line number.  No file is ever held whole.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(paths)
+             .select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("_id"),
+                     F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line")))
+    splits = lines.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (lines.join(starts, ["path", "_split"])
+            .select("path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
 
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            if data[:2] == b"\x1f\x8b":
-                data = gzip.decompress(data)
-            yield pd.DataFrame({"path": [path], "text": [data.decode("utf-8", "replace")]})
 
+def declared_markers(lines: DataFrame) -> DataFrame:
+    """Per path: the unset and empty markers and the set separator its header declares."""
+    def first(name: str) -> Column:
+        value = _drop_one_cr(F.expr(f"substring(line, {len(name) + 3})"))
+        return F.min_by(F.when(F.col("line").startswith(f"#{name}\t"), value),
+                        F.when(F.col("line").startswith(f"#{name}\t"), F.col("line_no")))
 
-def read_log_text(spark: SparkSession, paths) -> DataFrame:
-    """Read connection-log text files into (path, line_no, line) rows.
+    return (lines.where(F.col("line").startswith("#")).groupBy(F.col("path").alias("_path"))
+            .agg(first("unset_field").alias("unset"), first("empty_field").alias("empty"),
+                 first("set_separator").alias("separator")))
 
-    Accepts files, folders and gzip files.  Each file is one task's unit (a
-    gzip file cannot be split anyway): it is read whole, decompressed in the
-    task (pandas over Arrow, one file at a time) and split into numbered lines
-    in Spark, so line numbers are exact and every character of a line,
-    including a stray carriage return, is kept.  Hidden files (``_SUCCESS``,
-    ``.crc``) are skipped.  Local file names must not contain colons.
+
+def load_log_text(spark: SparkSession, paths, conn_path: str, quarantine_path: str) -> DataFrame:
+    """Load text logs with the markers that each declares; returns the written table.
+
+    Malformed lines go to ``quarantine_path`` with their reason.
     """
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    text = raw.mapInPandas(_decode_files, "path string, text string")
-    # the newline that ends the last line starts no new line
-    body = F.regexp_replace("text", r"\n\z", "")
-    return (text.select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    lines = read_log_text(spark, paths)
+    marked = lines.join(declared_markers(lines), F.col("path") == F.col("_path"), "left")
+    classified = classify_lines(marked)
+    markers = Markers(F.coalesce("unset", F.lit(UNSET_FIELD)), F.coalesce("empty", F.lit(EMPTY_FIELD)),
+                      F.coalesce("separator", F.lit(",")))
+    rejected_rows(classified).write.mode("overwrite").parquet(quarantine_path)
+    typed_rows(classified, markers).write.mode("overwrite").parquet(conn_path)
+    return spark.read.parquet(conn_path)
 
 
 # ---------------------------------------------------------------------------
@@ -311,6 +366,16 @@ WITH k AS ({CLASSIFIED_LINES_SQL})
 SELECT path AS source_file, line_no, line, reason FROM k WHERE reason IS NOT NULL
 """
 
+LOAD_WHOLE_LOGS_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL}),
+bad AS (SELECT file_id, line_no, line, reason FROM k WHERE reason IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) = 1),
+logs AS (SELECT c.file_id, count(*) FILTER (NOT starts_with(c.line, '#')) AS n FROM conn_lines c GROUP BY 1)
+SELECT l.file_id, b.file_id IS NULL AS loaded, CASE WHEN b.file_id IS NULL THEN n ELSE 0 END AS n_rows,
+       b.line_no AS bad_line_no, b.line AS bad_line, b.reason
+FROM logs l LEFT JOIN bad b ON l.file_id = b.file_id
+"""
+
 REJECTS_BY_FILE_SQL = f"""
 WITH k AS ({CLASSIFIED_LINES_SQL})
 SELECT path, reason, count(*) AS n_lines FROM k WHERE reason IS NOT NULL GROUP BY path, reason
@@ -362,7 +427,6 @@ FROM k WHERE NOT is_comment AND reason IS NULL
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from connlens.session import prepare_session
     from connlens.sources.tables import read_conn_lines
 
     prepare_session(spark)
@@ -375,13 +439,16 @@ def conn_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Both are written under the session's work folder; the typed table is
     returned as read back from storage.
     """
-    from connlens.session import fresh_folder
-
     base = fresh_folder(spark, "conn-ingest")
     write_ingest(_lines(spark, data_dir), f"{base}/conn", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/conn")
 
 
+def load_whole_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every log that is well formed throughout; a verdict for each log."""
+    return load_whole_logs(_lines(spark, data_dir), f"{fresh_folder(spark, 'whole-logs')}/conn")
+
+
 def conn_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed data line with the first reason it fails."""
     return conn_rejects(_lines(spark, data_dir))

@@ -2,14 +2,13 @@
 
 Two kinds of input:
 
-* shipped log lines, one landing file per shipped log (rows file_id, path,
-  line_no, line), taken in arrival order (``maxFilesPerTrigger``); and
+* shipped log lines (rows file_id, path, line_no, line) in landing files, any
+  number of them per log, taken in arrival order (``maxFilesPerTrigger``); and
 * typed connection records (conn_log rows), in any order.
 
 Line jobs run each micro-batch through ``foreachBatch``: a ledger of the
-shipped files already taken (kept as a versioned table beside the
-checkpoint) drops a file that is announced a second time, so re-shipped
-files count once, and every write is keyed by the batch id so a replayed
+lines already taken (kept beside the checkpoint) drops what lands a second
+time, so re-shipped logs count once, and every write is keyed by the batch id so a replayed
 batch rewrites the same output.  Counting jobs over connection records use
 Spark's own state store where the state has a natural bound, and versioned
 tables where a hot key would otherwise pile up in one state row.
@@ -32,7 +31,7 @@ from connlens.functions.timefmt import time_label, utc_day, utc_hour
 from connlens.operators import archive
 from connlens.operators.ranking import top_n
 from connlens.operators.sessions import session_buckets, sessions_from_buckets
-from connlens.session import shuffle_partitions
+from connlens.session import shuffle_partitions, stored
 from connlens.sources.ingest import classify_lines, rejected_rows, typed_rows
 from connlens.sources.tables import CONN_LINES_SCHEMA, CONN_LOG_SCHEMA
 from connlens.streaming.state import BatchLog, VersionedTable
@@ -41,27 +40,22 @@ PANEL_KEY_SCHEMA = "panel string, ip string, port int, n_conn bigint"
 TOP_OUTPUT_SCHEMA = "panel string, row_no bigint, key string, n_conn bigint"
 LATEST_SCHEMA = ("panel string, ts timestamp, uid string, orig_h string, orig_p int, "
                  "resp_h string, resp_p int, proto string")
-LEDGER_SCHEMA = "path string"
+LEDGER_SCHEMA = "path string, first_line bigint, last_line bigint"
 
 
 # ---------------------------------------------------------------------------
 # Sources
 
 
-def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Shipped log lines from landing files, oldest landing first.
-
-    ``_landed`` names the landing file each line came from, which tells two
-    deliveries of the same shipped file apart.
-    """
+def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Shipped log lines from landing files, oldest landing first."""
     return (spark.readStream.schema(CONN_LINES_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("maxFileAge", "3650d")
-            .parquet(landing_dir)
-            .select("*", F.col("_metadata.file_path").alias("_landed")))
+            .parquet(landing_dir))
 
 
-def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Typed connection records from landing files."""
     return (spark.readStream.schema(CONN_LOG_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -85,19 +79,22 @@ def _start(spark: SparkSession, df_or_writer, checkpoint: str, trigger: dict | N
 
 
 def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root: str) -> DataFrame:
-    """The batch's lines minus files already taken in earlier batches.
+    """The batch's lines minus those taken before, each line of a log once.
 
-    Also records this batch's files in the ledger (version ``batch_id``).  A
-    file delivered twice within one batch is taken from one landing file
-    only: the choice is a per-file aggregate broadcast back, so the lines
-    themselves are never shuffled for it.
+    A line is known by its log's path and its number, so a log may land in any
+    number of files, in one batch or over several, and landing again adds nothing.
+    The ledger keeps the taken line numbers as runs, which is one row for a log that
+    landed whole; each batch adds its own runs and rewrites none.
     """
-    ledger = VersionedTable(spark, ledger_root, LEDGER_SCHEMA)
-    seen = ledger.latest_before(batch_id)
-    chosen = (batch.groupBy("path").agg(F.min("_landed").alias("_landed"))
-              .join(seen, "path", "left_anti"))
-    fresh = batch.join(F.broadcast(chosen), ["path", "_landed"], "left_semi").drop("_landed")
-    ledger.write(batch_id, seen.unionByName(chosen.select("path")).distinct())
+    ledger = BatchLog(spark, ledger_root, LEDGER_SCHEMA)
+    lines = batch.dropDuplicates(["path", "line_no"])
+    seen = (ledger.read(before=batch_id)
+            .join(batch.select("path").distinct(), "path", "left_semi").withColumnRenamed("path", "_path"))
+    fresh = stored(lines.join(seen, (F.col("path") == F.col("_path")) & F.col("line_no").between(
+        F.col("first_line"), F.col("last_line")), "left_anti"), "lines")
+    run = F.col("line_no") - F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
+    ledger.write(batch_id, fresh.select("path", "line_no", run.alias("_run")).groupBy("path", "_run")
+                 .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("_run"))
     return fresh
 
 
@@ -107,7 +104,7 @@ def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root:
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, conn_dir: str,
                         quarantine_dir: str | None = None, trigger: dict | None = None,
-                        max_files_per_trigger: int = 1,
+                        max_files_per_trigger: int = 100,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Type newly arrived lines into ``conn_dir``; rejects go to ``quarantine_dir``.
 
@@ -115,15 +112,11 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
     overwrites), and the file ledger keeps re-shipped files out.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(spark, batch, batch_id, f"{state_dir}/ledger").persist()
-        try:
-            classified = classify_lines(fresh)
-            if conn_dir:
-                BatchLog(spark, conn_dir, "").write(batch_id, typed_rows(classified))
-            if quarantine_dir:
-                BatchLog(spark, quarantine_dir, "").write(batch_id, rejected_rows(classified))
-        finally:
-            fresh.unpersist()
+        classified = classify_lines(new_lines(spark, batch, batch_id, f"{state_dir}/ledger"))
+        if conn_dir:
+            BatchLog(spark, conn_dir, "").write(batch_id, typed_rows(classified))
+        if quarantine_dir:
+            BatchLog(spark, quarantine_dir, "").write(batch_id, rejected_rows(classified))
 
     src = lines_stream(spark, landing_dir, max_files_per_trigger)
     return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
@@ -132,7 +125,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             quarantine_dir: str, trigger: dict | None = None,
-                            max_files_per_trigger: int = 1,
+                            max_files_per_trigger: int = 100,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Append every malformed line (with its reason) to ``quarantine_dir``."""
     return start_ingest_stream(spark, landing_dir, state_dir, "", quarantine_dir, trigger,
@@ -175,7 +168,7 @@ def rank_top_panels(totals: DataFrame, k: int = 10) -> DataFrame:
 def start_top_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             out_dir: str, local_ip: str = LOCAL_IP, k: int = 10,
                             trigger: dict | None = None,
-                            max_files_per_trigger: int = 1,
+                            max_files_per_trigger: int = 100,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep the four top-``k`` count panels current; republished every batch.
 
@@ -207,7 +200,7 @@ def read_versioned(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 def start_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                         local_ip: str = LOCAL_IP, n: int = 50, trigger: dict | None = None,
-                        max_files_per_trigger: int = 1,
+                        max_files_per_trigger: int = 100,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep the three newest-``n`` lists current (state: at most 3n rows).
 
@@ -251,7 +244,7 @@ def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                out_dir: str, local_ip: str = LOCAL_IP,
                                trigger: dict | None = None,
-                               max_files_per_trigger: int = 1,
+                               max_files_per_trigger: int = 100,
                         state_partitions: int | None = None) -> StreamingQuery:
     """TCP rows per UTC hour and direction, with no lateness limit.
 
@@ -277,7 +270,7 @@ def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
 def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                              out_dir: str, min_targets: int = 50,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int = 1,
+                             max_files_per_trigger: int = 100,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Alert when a source touches ``min_targets`` distinct host:port pairs in a day.
 
@@ -328,7 +321,7 @@ def read_scan_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                        archive_dir: str, trigger: dict | None = None,
-                       max_files_per_trigger: int = 1,
+                       max_files_per_trigger: int = 100,
         state_partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch into the one-row-per-uid archive.
 
@@ -346,7 +339,7 @@ def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
 def start_sessions_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                           local_ip: str = LOCAL_IP, gap_minutes: float = 30.0,
                           trigger: dict | None = None,
-                          max_files_per_trigger: int = 1,
+                          max_files_per_trigger: int = 100,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Per-source sessions of incoming TCP rows, with late rows merging sessions.
 

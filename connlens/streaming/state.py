@@ -11,20 +11,16 @@ code works on local disks, HDFS or object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v="
-
+from connlens.session import hadoop_path
 
-def _fs_and_path(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, path
+VERSION_PREFIX = "v="
 
 
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the complete versions stored under ``root``."""
-    fs, path = _fs_and_path(spark, root)
+    fs, path = hadoop_path(spark, root)
     if not fs.exists(path):
         return []
     out = []
@@ -73,10 +69,12 @@ class BatchLog:
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id:020d}")
 
-    def read(self) -> DataFrame:
-        """All rows of all batches (the batch id column dropped)."""
-        fs, path = _fs_and_path(self.spark, self.root)
+    def read(self, before: int | None = None) -> DataFrame:
+        """Rows of all batches, or of those before one (the batch id column dropped)."""
+        fs, path = hadoop_path(self.spark, self.root)
         if not fs.exists(path):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.parquet(self.root)
-        return df.drop("batch_id") if "batch_id" in df.columns else df
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        return df.drop("batch_id")

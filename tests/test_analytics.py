@@ -125,8 +125,13 @@ def test_name_join_gives_same_rows_broadcast_or_shuffled(spark, conn, sf_dir):
     from connlens.sources.tables import read_host_names
 
     names = read_host_names(spark, sf_dir)
-    small = enrich.enrich_both_ends(conn, names)
-    # above the limit no broadcast is requested; the planner decides from sizes
-    large = enrich.enrich_both_ends(conn, names, broadcast_rows=0)
+    small = enrich.enrich_both_ends(conn, names).cache()
     assert small.count() == conn.count()
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = enrich.enrich_both_ends(conn, names)
+        assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        small.unpersist()
