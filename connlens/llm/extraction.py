@@ -40,7 +40,7 @@ _CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 _SCOPES = frozenset("article aside body div footer form header main nav ol section table td ul".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*+>|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S | re.I)
+    r"|<[!?][^>]*+>|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[/!?a-z][^<>]*+\Z", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Words in class, id and role that mark parts outside an article.
 _ASIDE = re.compile(r"\b(?:ad|ads|advert\w*|banner|breadcrumb\w*|comment\w*|consent|cookie\w*|dialog|disqus|footer|form|"

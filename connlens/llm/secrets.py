@@ -55,7 +55,7 @@ def trigram_query(pattern) -> tuple | None:
         if inner:
             needs.append(inner)
     flush()
-    return ("and", needs) if needs else None
+    return needs[0] if len(needs) == 1 else ("and", needs) if needs else None
 
 
 def _grams(query: tuple | None) -> set[str]:

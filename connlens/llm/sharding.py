@@ -50,8 +50,8 @@ def place_cells(loads: dict[int, int], shards: int, virtual_nodes: int = VIRTUAL
                 load_factor: float = LOAD_FACTOR) -> dict[int, int]:
     """The shard of every loaded cell.
 
-    Cells arrive in a fixed pseudo-random order.  A shard takes a cell while its
-    load is below the bound, so it exceeds the bound by less than one cell.
+    Cells arrive in a fixed pseudo-random order.  A shard takes a cell if at most
+    half of it exceeds the bound; a cell that fits nowhere goes to the emptiest shard.
     """
     ring = sorted((_point(shard, node), shard) for shard in range(shards) for node in range(virtual_nodes))
     points = [point for point, _ in ring]
@@ -60,8 +60,9 @@ def place_cells(loads: dict[int, int], shards: int, virtual_nodes: int = VIRTUAL
     placed = {}
     for cell in sorted(loads, key=lambda c: (_point(c), c)):
         at = bisect.bisect_left(points, cell)
-        shard = next(s for s in (ring[(at + k) % len(ring)][1] for k in range(len(ring)))
-                     if held[s] < bound)
+        clockwise = (ring[(at + k) % len(ring)][1] for k in range(len(ring)))
+        shard = next((s for s in clockwise if held[s] + loads[cell] / 2 < bound),
+                     min(range(shards), key=held.__getitem__))
         held[shard] += loads[cell]
         placed[cell] = shard
     return placed

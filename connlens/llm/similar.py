@@ -209,8 +209,8 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Group the distinct texts of ``docs`` by near-duplicate links.
 
     Returns one row per distinct text that is not null: ``key`` (see
-    ``text_key``), ``n_ngrams`` (size of its set) and ``component``, the smallest
-    id among all documents reachable by links.  Texts without words link with
+    ``text_key``), ``n_ngrams`` (size of its set), ``group`` (a number of the group)
+    and ``component``, the smallest id among all documents reachable by links.  Texts without words link with
     nothing and have a null ``component``: each such document stands alone, as
     do null texts.  Words are runs of anything but ASCII white space, with A-Z
     lower-cased.  Null ids never name a component unless all its ids are null.
@@ -255,7 +255,7 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                .withColumn("label", F.coalesce("label", "id")))
     smallest = members.groupBy("label").agg(F.min("doc").alias("component"))
     return stored(members.join(smallest, "label")
-                  .select("key", F.col("size").cast("long").alias("n_ngrams"),
+                  .select("key", F.col("size").cast("long").alias("n_ngrams"), F.col("label").alias("group"),
                           F.when(F.col("size") > 0, F.col("component")).alias("component")), "classes")
 
 
@@ -285,9 +285,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"),
                        text_key(text_col).alias("key"))
     kept = stored(rows.groupBy("doc", "key").agg(F.count(F.lit(1)).alias("copies"))
-                  .join(groups, "key").where("doc = component").groupBy("component")
-                  .agg(F.min(F.struct("key", "copies")).alias("best"))
-                  .select("best.*", F.col("component").alias("doc")), "kept")
+                  .join(groups, "key").where("doc = component").groupBy("group")
+                  .agg(F.min(F.struct("key", "copies", "doc")).alias("best")).select("best.*"), "kept")
     verdict = groups.select("key", F.lit(True).alias("grouped")).join(
         kept.where("copies = 1").select("key", F.col("doc").alias("kept_doc")), "key", "left")
     out = rows.join(verdict, "key", "left").where("grouped IS NULL OR doc = kept_doc")
