@@ -38,6 +38,8 @@ from connlens.sources.tables import read_table
 
 #: Buckets of the n-gram counts that set the rare-first order (two megabytes).
 COUNT_BUCKETS = 1 << 18
+#: Keys that a join may broadcast (about 30 MB); with more, both sides are shuffled.
+BROADCAST_KEYS = 1_000_000
 #: Earliest shared n-grams kept with each entry, so that most pairs meet only once.
 EARLY_NGRAMS = 32
 _BUCKET_SHIFT = np.uint64(64 - 18)
@@ -123,14 +125,19 @@ def _shared_ngrams(prefixes: DataFrame) -> DataFrame:
                   F.bit_xor(F.xxhash64("id")).alias("h1"),
                   F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("h2"))
              .where("n > 1"))
-    grams = (lists.groupBy("n", "h1", "h2")
-             .agg(F.min(F.struct("depth", "gram")).alias("first")).select("first.gram"))
-    kept = stored(entries.join(grams, "gram").select("gram", "id", "size", "pos"), "ngrams")
+    grams = stored(lists.groupBy("n", "h1", "h2")
+                   .agg(F.min(F.struct("depth", "gram")).alias("first")).select("first.gram"), "grams")
+    kept = stored(entries.join(_broadcast_if_small(grams), "gram").select("gram", "id", "size", "pos"), "ngrams")
     early = (kept.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "gram"))).alias("all"))
              .select("id", F.slice("all.gram", 1, EARLY_NGRAMS).alias("early")))
     return kept.join(early, "id")
 
 
+def _broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A stored column of numbers to filter a large table by, which then need not be shuffled."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _candidates(a: DataFrame, b: DataFrame, percent: int, first_only: bool) -> DataFrame:
     """Distinct pairs of different groups that share an n-gram and pass both filters.
 
@@ -225,9 +232,10 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = stored(_shared_ngrams(prefixes), "entries")
 
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = (distinct.select("id", "text").join(shared.select("id").distinct(), "id", "left_semi")
+    vertices = stored(shared.select(F.col("id").alias("v")).distinct(), "vertices")
+    texts = (distinct.select("id", "text")
+             .join(_broadcast_if_small(vertices), F.col("id") == F.col("v"), "left_semi")
              .repartition(width, "id").persist(StorageLevel.MEMORY_AND_DISK))
-    vertices = shared.select(F.col("id").alias("v")).distinct()
     tried = groups = None
     for step in ("common hubs", "hubs per n-gram", "all pairs between groups"):
         if groups is None:
