@@ -368,12 +368,12 @@ SELECT path AS source_file, line_no, line, reason FROM k WHERE reason IS NOT NUL
 
 LOAD_WHOLE_LOGS_SQL = f"""
 WITH k AS ({CLASSIFIED_LINES_SQL}),
-bad AS (SELECT file_id, line_no, line, reason FROM k WHERE reason IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) = 1),
-logs AS (SELECT c.file_id, count(*) FILTER (NOT starts_with(c.line, '#')) AS n FROM conn_lines c GROUP BY 1)
-SELECT l.file_id, b.file_id IS NULL AS loaded, CASE WHEN b.file_id IS NULL THEN n ELSE 0 END AS n_rows,
+bad AS (SELECT path, line_no, line, reason FROM k WHERE reason IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY path ORDER BY line_no) = 1),
+logs AS (SELECT file_id, path, count(*) FILTER (NOT starts_with(line, '#')) AS n FROM conn_lines GROUP BY ALL)
+SELECT l.file_id, b.path IS NULL AS loaded, CASE WHEN b.path IS NULL THEN n ELSE 0 END AS n_rows,
        b.line_no AS bad_line_no, b.line AS bad_line, b.reason
-FROM logs l LEFT JOIN bad b ON l.file_id = b.file_id
+FROM logs l LEFT JOIN bad b ON l.path = b.path
 """
 
 REJECTS_BY_FILE_SQL = f"""
