@@ -17,7 +17,7 @@ CASES = [
         "count_outgoing_by_port", "traffic_report", "period_traffic_report", "tcp_timeline",
         "latest_tcp_sql", "incoming_detail")
 ] + [
-    (ingest, n) for n in ("conn_ingest", "conn_rejects", "rejects_by_file", "conn_core_view")
+    (ingest, n) for n in ("conn_ingest", "conn_rejects", "load_whole_logs", "rejects_by_file", "conn_core_view")
 ] + [
     (quality, n) for n in (
         "host_name_map", "hostname_conflicts", "conn_time_labels", "direction_counts",
