@@ -10,9 +10,10 @@ similarity of at least ``percent`` / 100.  The join is exact:
   per hash bucket: any order gives the same links, a good one fewer candidates.
 * Prefix n-grams that occur once are dropped, and of n-grams found in exactly
   the same texts the first one is kept; pairs lose nothing by either.
-* Candidate pairs pass a length and a positional filter in the join, and in the
-  verification a suffix filter, before the sets are intersected.  Each pair is
-  verified once.
+* Candidate pairs pass a length and a positional filter in the join.  A parity
+  sketch of each set, about one bit for each n-gram, then bounds how far two sets
+  differ, so texts travel only for pairs that may well be similar.  A suffix filter
+  comes before the sets are intersected.  Each pair is verified once.
 
 A group of thousands of near copies holds millions of pairs, and the groups
 need few of them.  First every text is compared with a few hubs of each shared
@@ -88,26 +89,52 @@ def needed_overlap(size_a, size_b, percent: int):
     return -(-percent * (size_a + size_b) // (100 + percent))
 
 
+def parity_sketch(found: np.ndarray) -> bytes:
+    """One bit for each cell of hashes: whether the cell holds an odd number of them.
+
+    The number of cells is a power of two, at least 64 and at least the size of the set.
+    """
+    cells = 1 << max(6, (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound for the number of n-grams that only one of two sketched sets has.
+
+    Common n-grams cancel out, and each odd cell that remains holds a differing one.
+    """
+    if len(a) < len(b):
+        a, b = b, a
+    bits, width = int.from_bytes(a, "little"), 8 * len(a)
+    while width > 8 * len(b):
+        width //= 2
+        bits = (bits >> width) ^ (bits & ((1 << width) - 1))
+    return (bits ^ int.from_bytes(b, "little")).bit_count()
+
+
 def _prefixes(texts: DataFrame, counts: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Per text: the size of its n-gram set and the set's rarest-first prefix."""
+    """Per text: the size, rarest-first prefix and parity sketch of its n-gram set."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def prefix(batches):
         for batch in batches:
-            sizes, parts = [], []
+            sizes, parts, sketches = [], [], []
             for found in _sets(batch.column("text").to_pylist(), n):
                 length = len(found) - (-(-percent * len(found) // 100)) + 1 if len(found) else 0
                 order = np.lexsort((found, shared.value[(found >> _BUCKET_SHIFT).astype(np.int64)]))
                 sizes.append(len(found))
                 parts.append(found[order[:length]].view(np.int64))
+                sketches.append(parity_sketch(found))
             offsets = np.zeros(len(parts) + 1, dtype=np.int32)
             np.cumsum([len(p) for p in parts], out=offsets[1:])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))],
-                ["id", "size", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts))),
+                 pa.array(sketches, pa.binary())],
+                ["id", "size", "prefix", "sketch"])
 
-    return texts.select("id", "text").mapInArrow(prefix, "id long, size int, prefix array<long>")
+    return texts.select("id", "text").mapInArrow(prefix, "id long, size int, prefix array<long>, sketch binary")
 
 
 def _shared_ngrams(prefixes: DataFrame) -> DataFrame:
@@ -174,6 +201,21 @@ def _overlap_reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return int((both[1:] == both[:-1]).sum()) >= need
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches allow the similarity; no similar pair is lost."""
+    def compare(batches):
+        for batch in batches:
+            keep = [least_difference(a, b) <= size_a + size_b - 2 * needed_overlap(size_a, size_b, percent)
+                    for a, b, size_a, size_b in zip(*(batch.column(c).to_pylist() for c in
+                                                      ("sketch_a", "sketch_b", "size_a", "size_b")))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    a, b = (sketches.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"),
+                            F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    return (pairs.join(b, "b").join(a, "a").select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+            .mapInArrow(compare, "a long, b long"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Whether each pair is similar enough (column ``linked``), from the whole texts."""
     def verify(batches):
@@ -189,6 +231,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct(), "paired")
+    texts = texts.join(_broadcast_if_small(paired), F.col("id") == F.col("v"), "left_semi")
     return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long, linked boolean"))
@@ -233,9 +277,9 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vertices = stored(shared.select(F.col("id").alias("v")).distinct(), "vertices")
-    texts = (distinct.select("id", "text")
-             .join(_broadcast_if_small(vertices), F.col("id") == F.col("v"), "left_semi")
-             .repartition(width, "id").persist(StorageLevel.MEMORY_AND_DISK))
+    sketches = (prefixes.select("id", "size", "sketch")
+                .join(_broadcast_if_small(vertices), F.col("id") == F.col("v"), "left_semi")
+                .repartition(width, "id").persist(StorageLevel.MEMORY_AND_DISK))
     tried = groups = None
     for step in ("common hubs", "hubs per n-gram", "all pairs between groups"):
         if groups is None:
@@ -252,11 +296,12 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             pairs = _candidates(entries, hubs, percent, first_only=False)
         if tried is not None:
             pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        found = stored(_verified(pairs, texts, n, percent), "pairs")
+        pairs = stored(_plausible(pairs, sketches, percent), "plausible")
+        found = stored(_verified(pairs, distinct.select("id", "text"), n, percent), "pairs")
         tried = found if tried is None else tried.unionByName(found)
         links = tried.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
         groups = stored(connected_components(vertices, links), "groups")
-    texts.unpersist()
+    sketches.unpersist()
 
     members = (distinct.select("key", "doc", "id").join(prefixes.select("id", "size"), "id")
                .join(groups.withColumnRenamed("v", "id"), "id", "left")
