@@ -149,10 +149,9 @@ def _shared_ngrams(prefixes: DataFrame) -> DataFrame:
     entries = prefixes.select("id", "size", F.posexplode("prefix").alias("pos", "gram"))
     lists = (entries.groupBy("gram")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("pos").alias("depth"),
-                  F.bit_xor(F.xxhash64("id")).alias("h1"),
-                  F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("h2"))
+                  F.min("id").alias("first_id"), F.bit_xor(F.xxhash64("id")).alias("ids"))
              .where("n > 1"))
-    grams = stored(lists.groupBy("n", "h1", "h2")
+    grams = stored(lists.groupBy("n", "first_id", "ids")
                    .agg(F.min(F.struct("depth", "gram")).alias("first")).select("first.gram"), "grams")
     kept = stored(entries.join(_broadcast_if_small(grams), "gram").select("gram", "id", "size", "pos"), "ngrams")
     early = (kept.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "gram"))).alias("all"))
@@ -289,7 +288,7 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if step == "all pairs between groups":
             mixed = (entries.groupBy("gram").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
                      .where("_low != _high").select("gram"))
-            entries = entries.join(mixed, "gram", "left_semi")
+            entries = entries.join(_broadcast_if_small(stored(mixed, "mixed")), "gram", "left_semi")
             pairs = _candidates(entries, entries, percent, first_only=True)
         else:
             hubs = _hubs(entries, *((0, 3, False) if tried is None else (100, 8, True)))

@@ -86,6 +86,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(groups))
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(4)
+    hashes = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
+    for size_a, size_b, common in [(0, 0, 0), (1, 1, 1), (1, 1, 0), (64, 65, 60), (500, 520, 450), (500, 900, 100),
+                                   (900, 900, 900), (1, 1025, 1)]:
+        a, b = np.unique(hashes[:size_a]), np.unique(hashes[size_a - common:size_a - common + size_b])
+        bound = similar.least_difference(similar.parity_sketch(a), similar.parity_sketch(b))
+        differing = len(np.setxor1d(a, b))
+        assert bound == similar.least_difference(similar.parity_sketch(b), similar.parity_sketch(a))
+        assert bound <= differing and (bound > 0) == (differing > 0)
+
+
 def test_quality_counts_equal_brute_force(docs):
     got = {(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
            for r in quality.quality_report(docs).collect()}
