@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, against brute force, round trips and held-out rows."""
 
+import base64
 import hashlib
 import itertools
 import random
@@ -122,6 +123,21 @@ def test_compression_bands_refuse_repetition_and_noise():
     assert not judge(random.Random(1).randbytes(5000))
 
 
+def test_compression_limits_refuse_encoded_data_of_any_length():
+    """The base64 is made up from random bytes."""
+    compressor = quality.zstandard.ZstdCompressor(level=3)
+    judge = lambda text: quality.within_bands(len(text), *quality.compression(text.encode(), compressor))
+    encoded = lambda seed, n: base64.b64encode(random.Random(seed).randbytes(n)).decode()[:n]
+    for size in (200, 300, 450, 599, 600, 900, 1500, 2499, 4000, 5000, 9000):
+        for seed in range(20):
+            text = encoded(seed, size)
+            assert not judge(" ".join(text[k:k + size // 25 - 1] for k in range(0, size, size // 25)))
+    clean = prose(5, 1700)
+    assert judge(clean) and judge(clean[:4096 + 3000])
+    assert not judge(clean + encoded(1, 4 * len(clean)))  # long text, mostly encoded
+    assert not judge(clean[:4096] + encoded(2, 3500))  # encoded data in the last chunk only
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_hits_equal_brute_force_and_map_back(spark, docs, block_bytes):
     items = [(1, prose(5, 44)), (2, "Two-words!"), (2, "two words"), (3, None), (4, ""), (None, prose(6, 20)),
