@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from connlens.llm import words
 from connlens.llm.extraction import is_aside, leaf_blocks
 from connlens.llm.session import prepare_text_session
-from connlens.llm.training import FEATURES, features
+from connlens.llm.training import FEATURES, drawn, features
 from connlens.session import stored
 from connlens.sources.tables import read_table
 
-#: Documents of known language that word frequencies come from, at most about this many.
+#: Documents of known language that word frequencies come from, at most about this many,
+#: shared evenly by the languages.
 MAX_TRAINING_DOCS = 4000
+#: Documents that each language may have at least, however many languages there are.
+LEAST_TRAINING_DOCS = 20
 #: A text counts as this many independent words at most: neighbouring words repeat each other.
 TEXT_WORDS = 40
 #: Pages' worth of belief that a site gives its hosts, and the table its sites.
@@ -37,12 +40,30 @@ _DECLARED = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?\s*([a-z]{2,3})", re.I)
 def fit_words(rows: list[tuple[str | None, str]]) -> tuple[list[str], np.ndarray]:
     """Languages, and the log frequency of each hashed word in each of them."""
     languages = sorted({lang for _, lang in rows})
-    counts = np.full((len(languages), FEATURES), 0.5)
-    for lang, row in zip(languages, counts):
+    model = np.empty((len(languages), FEATURES), dtype=np.float32)
+    for lang, row in zip(languages, model):
+        counts = np.full(FEATURES, 0.5)
         texts = [words.to_bytes(text) for text, label in rows if label == lang]
         for _, hashes, _ in words.word_lists(texts, words.ALNUM_FOLDED):
-            row += np.bincount(features(hashes), minlength=FEATURES)
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+            counts += np.bincount(features(hashes), minlength=FEATURES)
+        row[:] = np.log(counts / counts.sum())
+    return languages, model
+
+
+def training_texts(documents: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> list[tuple[str, str]]:
+    """Distinct (text, lang) rows of every language in ``documents``, a bounded number of each.
+
+    Rows are drawn by a hash of their text, so the sample does not depend on row order.
+    A language with few texts gives all of them.
+    """
+    known = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()
+    if not sizes:
+        return []
+    each = max(LEAST_TRAINING_DOCS, max_docs // len(sizes))
+    # The counts are off by some percent, which must not cost a small language any text.
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, 1.0 if n <= 1.2 * each else each / n)])
+    return [tuple(r) for r in known.where(drawn("text", shares[F.col("lang")])).distinct().collect()]
 
 
 def page_text(page: str | None) -> str:
@@ -96,10 +117,7 @@ def page_languages(pages: DataFrame, documents: DataFrame,
     addresses, hosts and declarations are values of their own, and a page without
     text rests on the other evidence.
     """
-    known = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = min(1.0, max_training_docs / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    languages, model = fit_words([tuple(r) for r in drawn.limit(2 * max_training_docs).collect()])
+    languages, model = fit_words(training_texts(documents, max_training_docs))
     size = len(languages)
     if not size:
         return pages.select("page_id", "url", F.lit(None).cast("string").alias("lang"),

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 #: Word features are hashed to this many weights.
 FEATURES = 1 << 19
 _SHIFT = np.uint64(64 - 19)
+#: Samples are drawn by a hash in this range, so fine that the share may be tiny.
+_HASHES = 1 << 40
+
+
+def drawn(key: str, share: float | Column) -> Column:
+    """Whether the hash of a row's ``key`` puts it into a sample of this share of all keys."""
+    return F.pmod(F.xxhash64(key), F.lit(_HASHES)) < F.lit(share) * float(_HASHES)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, max_rows: int,
@@ -23,9 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, max_rows:
              .where("_id IS NOT NULL AND label IS NOT NULL").groupBy("_id").agg(F.max("label").alias("label")))
     total = known.count()
     share = min(1.0, max_rows / max(1, total))
-    drawn = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(drawn), "_id").orderBy(F.xxhash64("_id", "text"))
+            .join(F.broadcast(known.where(drawn("_id", share))), "_id").orderBy(F.xxhash64("_id", "text"))
             .limit(2 * max_rows).select("text", "label").collect())
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from connlens.llm import (archives, contamination, extraction, language, mixing, quality, secrets, sharding,
-                          similar, toxicity)
+                          similar, toxicity, training)
 from connlens.llm.session import prepare_text_session
 
 DOCS = "doc_id long, text string, lang string, row string, key string"
@@ -288,6 +288,25 @@ def test_page_language_uses_text_then_host(spark):
     assert all(r.lang == r.url.split(".")[1] for r in got if r.url)
 
 
+def test_pages_of_a_rare_language_are_identified(spark):
+    prepare_text_session(spark)
+    words = {"en": "the cat and a dog went home early".split(), "de": "die katze und ein hund gingen heim".split()}
+    said = lambda lang, k: " ".join(random.Random(k).choices(words[lang], k=30))
+    known = spark.createDataFrame([(said("en", k), "en") for k in range(3000)] + [(said("de", k), "de") for k in range(3)],
+                                  "text string, lang string")
+    pages = spark.createDataFrame([(k, f"http://{lang}.example/{k}", f"<p>{said(lang, k + 5000)}</p>")
+                                   for lang in words for k in range(20)], "page_id long, url string, html string")
+    got = language.page_languages(pages, known, max_training_docs=60).collect()
+    assert len(got) == 40 and all(r.lang == r.url[7:9] for r in got)
+    assert len(language.training_texts(known, 60)) < 120
+
+
+def test_labelled_sample_of_a_huge_table_is_not_empty(spark):
+    ids = spark.range(12_000_000).withColumnRenamed("id", "doc_id")
+    rows = training.labelled_sample(ids.withColumn("text", F.col("doc_id").cast("string")), ids, F.lit(1), 10)
+    assert 0 < len(rows) <= 20
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int, domain string")
     items = spark.createDataFrame([], "item_id long, text string")
