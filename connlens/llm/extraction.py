@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.llm.session import prepare_text_session
-from connlens.llm.training import Adam
+from connlens.llm.training import Adam, drawn
 from connlens.sources.tables import read_table
 
 #: Pages of the table that the model learns from, at most about this many.
@@ -253,8 +253,7 @@ def main_text(page: str | None, model: ChainModel) -> str:
 def training_pages(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> list[str | None]:
     """A bounded sample of pages, drawn by a hash of their content."""
     share = min(1.0, max_pages / max(1, pages.count()))
-    drawn = pages.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return [row[0] for row in drawn.select("html").limit(2 * max_pages).collect()]
+    return [row[0] for row in pages.where(drawn("html", share)).select("html").limit(2 * max_pages).collect()]
 
 
 def article_text(pages: DataFrame, html_col: str = "html") -> Column:

@@ -275,6 +275,11 @@ def test_main_text_of_unseen_layouts():
     assert extraction.main_text(None, model) == extraction.main_text("<p", model) == ""
 
 
+def test_training_pages_of_a_huge_table_are_not_empty(spark):
+    pages = spark.range(12_000_000).select(F.col("id").cast("string").alias("html"))
+    assert 0 < len(extraction.training_pages(pages, 10)) <= 20
+
+
 def test_page_language_uses_text_then_host(spark):
     prepare_text_session(spark)
     words = {"en": "the cat and a dog went home early".split(), "de": "die katze und ein hund gingen heim".split()}
