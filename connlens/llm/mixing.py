@@ -26,7 +26,9 @@ from connlens.sources.tables import read_table
 
 #: Share of all words that each domain should have in the mix.
 TARGET_SHARES = {"prose": 0.84, "noise": 0.10, "toxic": 0.06}
-#: Words of the mix for each word of the corpus.
+#: Domains that are never thinned out: the mix grows until their share holds all their words.
+WHOLE_DOMAINS = ("prose",)
+#: Words of the mix for each word of the corpus, or for each that the whole domains ask for if these are more.
 TOTAL_FACTOR = 1.05
 MAX_TRAINING_DOCS = 4000
 ROUNDS = 80
@@ -142,15 +144,20 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERA
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], total_factor: float = 1.0,
                  id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain",
-                 max_training_docs: int = MAX_TRAINING_DOCS) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
+                 max_training_docs: int = MAX_TRAINING_DOCS,
+                 whole: tuple[str, ...] = WHOLE_DOMAINS) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
     """Fit classifier and rates; returns the domains, the classifier and the steps."""
     domains = sorted(shares)
     model = fit_domains(labelled_sample(docs, labelled, F.col(domain_col), max_training_docs, id_col, text_col),
                         domains)
     members = stored(docs.select(domain_posteriors(docs, model, text_col).alias("m")).select("m.*"), "domains")
-    words_in_all = members.agg(F.sum("n_words")).first()[0] or 0
     weights = np.array([shares[d] for d in domains])
-    return domains, model, fit_rates(members, weights / weights.sum() * words_in_all * total_factor)
+    weights = weights / weights.sum()
+    held = members.agg(F.sum("n_words"), *[F.sum(F.col("n_words") * F.col("domains")[i])
+                                           for i in range(len(domains))]).first()
+    total = max([held[0] or 0, *[(held[i + 1] or 0) / weights[i] for i, d in enumerate(domains)
+                                 if d in whole and weights[i] > 0]])
+    return domains, model, fit_rates(members, weights * total * total_factor)
 
 
 def mixing_report(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] = TARGET_SHARES,

@@ -212,6 +212,18 @@ def test_rates_meet_targets(spark):
     assert np.allclose(met, targets, rtol=1e-4) and rated.where("rate < 0").count() == 0
 
 
+def test_mix_of_mostly_prose_keeps_all_prose(spark):
+    prepare_text_session(spark)
+    kinds = ["prose"] * 380 + ["noise"] * 10 + ["toxic"] * 10
+    rows = [(k, " ".join(f"{kind}{random.Random(k * 100 + j).randrange(40)}" for j in range(100)), kind)
+            for k, kind in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    got = mixing.mixing_report(table.select("doc_id", "text"), table.select("doc_id", "domain")).collect()
+    assert len(got) == 400 and all(r.copies >= 1 for r in got if kinds[r.doc_id] == "prose")
+    total = sum(r.rate * r.n_words for r in got)
+    assert abs(sum(r.rate * r.n_words * r.p_prose for r in got) / total - mixing.TARGET_SHARES["prose"]) < 1e-3
+
+
 def test_secrets_equal_plain_search(docs):
     # made-up credentials
     texts = ["password = 'abcdefghijkl'", "API_KEY:aaaaaaaaaaaa/b ü token=short", "AKIAABCDEFGHIJKLMN AKIA12",
