@@ -201,9 +201,12 @@ def seven_panel_report(tcp: DataFrame, host_names: DataFrame | None,
     ``tcp`` must already hold only the TCP rows (ts, uid, endpoints, proto);
     callers persist it so the input is read once for all panels.
     """
+    return assemble_report(_latest_panels(tcp, local_ip, n), _top_panels(tcp, local_ip, k), host_names, as_of)
+
+
+def assemble_report(latest: DataFrame, tops: DataFrame, host_names: DataFrame | None, as_of=None) -> DataFrame:
+    """The report table from its ranked panels: names added, columns aligned, one stamp."""
     stamp = report_stamp(as_of)
-    latest = _latest_panels(tcp, local_ip, n)
-    tops = _top_panels(tcp, local_ip, k)
     if host_names is not None:
         # at most 4 * k rows, so both sides of the name lookup are bounded;
         # port rows have no address and keep a NULL name

@@ -2,14 +2,13 @@
 
 Two kinds of input:
 
-* shipped log lines (rows file_id, path, line_no, line) in landing files, any
-  number of them per log, taken in arrival order (``maxFilesPerTrigger``); and
+* shipped logs, as text or as tables of their lines (see ``logs``), taken in
+  the order in which they land (``maxFilesPerTrigger``); and
 * typed connection records (conn_log rows), in any order.
 
-Line jobs run each micro-batch through ``foreachBatch``: a ledger of the
-lines already taken (kept beside the checkpoint) drops what lands a second
-time, so re-shipped logs count once, and every write is keyed by the batch id so a replayed
-batch rewrites the same output.  Counting jobs over connection records use
+Line jobs run each micro-batch through ``foreachBatch``: what was taken before
+is kept beside the checkpoint, so re-shipped logs count once, and every write is
+keyed by the batch id so a replayed batch rewrites the same output.  Counting jobs over connection records use
 Spark's own state store where the state has a natural bound, and versioned
 tables where a hot key would otherwise pile up in one state row.
 
@@ -21,6 +20,8 @@ point resumes from it without losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,32 +30,25 @@ from connlens.config import LOCAL_IP
 from connlens.functions import direction as D
 from connlens.functions.timefmt import time_label, utc_day, utc_hour
 from connlens.operators import archive
-from connlens.operators.ranking import top_n
+from connlens.operators.ranking import newest_first, number_rows, top_n
 from connlens.operators.sessions import session_buckets, sessions_from_buckets
+from connlens.plans.reports import ENDPOINT_COLUMNS, LATEST_TIE_BREAK, REPORT_COLUMNS, assemble_report
 from connlens.session import shuffle_partitions, stored
-from connlens.sources.ingest import classify_lines, rejected_rows, typed_rows
-from connlens.sources.tables import CONN_LINES_SCHEMA, CONN_LOG_SCHEMA
+from connlens.sources.ingest import classify_lines, rejected_rows, typed_columns, typed_rows
+from connlens.sources.tables import CONN_LOG_SCHEMA
+from connlens.streaming.logs import LineTables, TextLogs
 from connlens.streaming.state import BatchLog, VersionedTable
 
 PANEL_KEY_SCHEMA = "panel string, ip string, port int, n_conn bigint"
 TOP_OUTPUT_SCHEMA = "panel string, row_no bigint, key string, n_conn bigint"
 LATEST_SCHEMA = ("panel string, ts timestamp, uid string, orig_h string, orig_p int, "
                  "resp_h string, resp_p int, proto string")
-LEDGER_SCHEMA = "path string, first_line bigint, last_line bigint"
-
+REPORT_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in REPORT_COLUMNS)
 
 # ---------------------------------------------------------------------------
 # Sources
 
 
-def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Shipped log lines from landing files, oldest landing first."""
-    return (spark.readStream.schema(CONN_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("maxFileAge", "3650d")
-            .parquet(landing_dir))
-
-
 def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Typed connection records from landing files."""
     return (spark.readStream.schema(CONN_LOG_SCHEMA)
@@ -78,26 +72,6 @@ def _start(spark: SparkSession, df_or_writer, checkpoint: str, trigger: dict | N
         return writer.start()
 
 
-def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root: str) -> DataFrame:
-    """The batch's lines minus those taken before, each line of a log once.
-
-    A line is known by its log's path and its number, so a log may land in any
-    number of files, in one batch or over several, and landing again adds nothing.
-    The ledger keeps the taken line numbers as runs, which is one row for a log that
-    landed whole; each batch adds its own runs and rewrites none.
-    """
-    ledger = BatchLog(spark, ledger_root, LEDGER_SCHEMA)
-    lines = batch.dropDuplicates(["path", "line_no"])
-    seen = (ledger.read(before=batch_id)
-            .join(batch.select("path").distinct(), "path", "left_semi").withColumnRenamed("path", "_path"))
-    fresh = stored(lines.join(seen, (F.col("path") == F.col("_path")) & F.col("line_no").between(
-        F.col("first_line"), F.col("last_line")), "left_anti"), "lines")
-    run = F.col("line_no") - F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
-    ledger.write(batch_id, fresh.select("path", "line_no", run.alias("_run")).groupBy("path", "_run")
-                 .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("_run"))
-    return fresh
-
-
 # ---------------------------------------------------------------------------
 # Ingest and quarantine
 
@@ -105,20 +79,20 @@ def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root:
 def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, conn_dir: str,
                         quarantine_dir: str | None = None, trigger: dict | None = None,
                         max_files_per_trigger: int = 100,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
     """Type newly arrived lines into ``conn_dir``; rejects go to ``quarantine_dir``.
 
     Exactly once: rows are written under their batch id (a replay
-    overwrites), and the file ledger keeps re-shipped files out.
+    overwrites), and lines of re-shipped logs are left out.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(new_lines(spark, batch, batch_id, f"{state_dir}/ledger"))
+        classified = classify_lines(source.new_lines(spark, batch, batch_id, f"{state_dir}/ledger"))
         if conn_dir:
             BatchLog(spark, conn_dir, "").write(batch_id, typed_rows(classified))
         if quarantine_dir:
             BatchLog(spark, quarantine_dir, "").write(batch_id, rejected_rows(classified))
 
-    src = lines_stream(spark, landing_dir, max_files_per_trigger)
+    src = source.stream(spark, landing_dir, max_files_per_trigger)
     return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
@@ -126,10 +100,10 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             quarantine_dir: str, trigger: dict | None = None,
                             max_files_per_trigger: int = 100,
-                            state_partitions: int | None = None) -> StreamingQuery:
+                            state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
     """Append every malformed line (with its reason) to ``quarantine_dir``."""
     return start_ingest_stream(spark, landing_dir, state_dir, "", quarantine_dir, trigger,
-                               max_files_per_trigger, state_partitions)
+                               max_files_per_trigger, state_partitions, source)
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -138,7 +112,7 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Top counts and latest lists from shipped lines
+# Reports from shipped logs
 
 
 def _panel_keys(tcp: DataFrame, local_ip: str) -> DataFrame:
@@ -157,38 +131,70 @@ def _panel_keys(tcp: DataFrame, local_ip: str) -> DataFrame:
     return tcp.select(F.explode(pairs).alias("p")).select("p.panel", "p.ip", "p.port")
 
 
+class RunningReport:
+    """What the panels need of all logs so far: a count for each host and port, and the newest rows.
+
+    Both are versioned by micro-batch.  Counts have one small row per panel and key and no
+    lateness limit.  Of the newest rows at most ``n`` are kept for each direction; each batch
+    ranks them together with its own, so an old log displaces nothing and a late newer
+    row always enters.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, source, local_ip: str, latest_dir: str | None = None):
+        self.spark, self.source, self.local_ip = spark, source, local_ip
+        self.taken = f"{state_dir}/ledger"
+        self.totals = VersionedTable(spark, f"{state_dir}/totals", PANEL_KEY_SCHEMA)
+        self.newest = VersionedTable(spark, latest_dir or f"{state_dir}/latest", LATEST_SCHEMA)
+
+    def new_tcp(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The TCP rows of the batch's new lines, without the columns that no panel shows."""
+        lines = classify_lines(self.source.new_lines(self.spark, batch, batch_id, self.taken))
+        return (lines.where(F.col("kind") == "data").select(*typed_columns(("ts", "uid", *ENDPOINT_COLUMNS)))
+                .where(D.is_proto("tcp")))
+
+    def counted(self, tcp: DataFrame, batch_id: int) -> DataFrame:
+        """The counts with the batch's rows added."""
+        delta = _panel_keys(tcp, self.local_ip).groupBy("panel", "ip", "port").agg(F.count(F.lit(1)).alias("n_conn"))
+        return self.totals.write(batch_id, self.totals.latest_before(batch_id).unionByName(delta)
+                                 .groupBy("panel", "ip", "port").agg(F.sum("n_conn").cast("bigint").alias("n_conn")))
+
+    def ranked(self, tcp: DataFrame, batch_id: int, n: int) -> DataFrame:
+        """The newest rows of each direction, with the batch's among them."""
+        tagged = tcp.select(F.explode(D.direction_tags(self.local_ip)).alias("direction"), "ts", "uid",
+                            *ENDPOINT_COLUMNS)
+        rows = tagged.select(F.concat(F.lit("latest_"), "direction").alias("panel"), "ts", "uid", *ENDPOINT_COLUMNS)
+        pool = self.newest.latest_before(batch_id).unionByName(rows)
+        return self.newest.write(batch_id, top_n(pool, newest_first(*LATEST_TIE_BREAK), n, "_r", partition_by=["panel"]).drop("_r"))
+
+
+def _top_rows(totals: DataFrame, k: int) -> DataFrame:
+    return top_n(totals, [F.col("n_conn").desc(), F.col("ip"), F.col("port")], k, partition_by=["panel"])
+
+
 def rank_top_panels(totals: DataFrame, k: int = 10) -> DataFrame:
     """Rank running totals into the four top-``k`` panels (key as text)."""
-    ranked = top_n(totals, [F.col("n_conn").desc(), F.col("ip"), F.col("port")], k,
-                   partition_by=["panel"])
-    return ranked.select("panel", "row_no", F.coalesce("ip", F.col("port").cast("string"))
-                         .alias("key"), "n_conn")
+    return _top_rows(totals, k).select("panel", "row_no", F.coalesce("ip", F.col("port").cast("string"))
+                                       .alias("key"), "n_conn")
+
+
+def _numbered_latest(newest: DataFrame) -> DataFrame:
+    return (number_rows(newest, newest_first(*LATEST_TIE_BREAK), partition_by=["panel"])
+            .select("panel", "row_no", "ts", "uid", time_label("ts").alias("time_label"), *ENDPOINT_COLUMNS))
 
 
 def start_top_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             out_dir: str, local_ip: str = LOCAL_IP, k: int = 10,
                             trigger: dict | None = None,
                             max_files_per_trigger: int = 100,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the four top-``k`` count panels current; republished every batch.
-
-    State: running counts per (panel, key), one small row per host or port,
-    versioned by batch id.  No lateness limit: every accepted row counts.
-    """
-    totals = VersionedTable(spark, f"{state_dir}/totals", PANEL_KEY_SCHEMA)
+                            state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
+    """Keep the four top-``k`` count panels current; republished every batch."""
+    report = RunningReport(spark, state_dir, source, local_ip)
     panels = VersionedTable(spark, out_dir, TOP_OUTPUT_SCHEMA)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(spark, batch, batch_id, f"{state_dir}/ledger")
-        tcp = typed_rows(classify_lines(fresh)).where(D.is_proto("tcp"))
-        delta = (_panel_keys(tcp, local_ip).groupBy("panel", "ip", "port")
-                 .agg(F.count(F.lit(1)).alias("n_conn")))
-        merged = (totals.latest_before(batch_id).unionByName(delta)
-                  .groupBy("panel", "ip", "port").agg(F.sum("n_conn").cast("bigint").alias("n_conn")))
-        current = totals.write(batch_id, merged)
-        panels.write(batch_id, rank_top_panels(current, k))
-
-    src = lines_stream(spark, landing_dir, max_files_per_trigger)
+        panels.write(batch_id, rank_top_panels(report.counted(report.new_tcp(batch, batch_id), batch_id), k))
+
+    src = source.stream(spark, landing_dir, max_files_per_trigger)
     return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
@@ -201,40 +207,53 @@ def read_versioned(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 def start_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                         local_ip: str = LOCAL_IP, n: int = 50, trigger: dict | None = None,
                         max_files_per_trigger: int = 100,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the three newest-``n`` lists current (state: at most 3n rows).
-
-    Event time may go backwards between files: each batch re-ranks the
-    kept rows together with the new ones, so an old file cannot displace
-    newer rows and a late newer row always enters.
-    """
-    kept = VersionedTable(spark, out_dir, LATEST_SCHEMA)
-    order = [F.col("ts").desc(), "uid", "orig_h", "orig_p", "resp_h", "resp_p"]
+                        state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
+    """Keep the three newest-``n`` lists current (state: at most 3n rows)."""
+    report = RunningReport(spark, state_dir, source, local_ip, latest_dir=out_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(spark, batch, batch_id, f"{state_dir}/ledger")
-        tcp = typed_rows(classify_lines(fresh)).where(D.is_proto("tcp"))
-        tagged = tcp.select(F.explode(D.direction_tags(local_ip)).alias("direction"), "ts",
-                            "uid", "orig_h", "orig_p", "resp_h", "resp_p", "proto")
-        rows = tagged.select(F.concat(F.lit("latest_"), "direction").alias("panel"),
-                             *[c for c in tagged.columns if c != "direction"])
-        pool = kept.latest_before(batch_id).unionByName(rows)
-        best = top_n(pool, order, n, "_r", partition_by=["panel"]).drop("_r")
-        kept.write(batch_id, best)
-
-    src = lines_stream(spark, landing_dir, max_files_per_trigger)
+        report.ranked(report.new_tcp(batch, batch_id), batch_id, n)
+
+    src = source.stream(spark, landing_dir, max_files_per_trigger)
     return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
                   state_partitions)
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The published newest-``n`` lists, numbered within each panel."""
-    kept = read_versioned(spark, out_dir, LATEST_SCHEMA)
-    order = [F.col("ts").desc(), "uid", "orig_h", "orig_p", "resp_h", "resp_p"]
-    ranked = kept.withColumn("row_no", F.row_number().over(
-        Window.partitionBy("panel").orderBy(*order)).cast("bigint"))
-    return ranked.select("panel", "row_no", "ts", "uid", time_label("ts").alias("time_label"),
-                         "orig_h", "orig_p", "resp_h", "resp_p", "proto")
+    return _numbered_latest(read_versioned(spark, out_dir, LATEST_SCHEMA))
+
+
+def start_live_report(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
+                      host_names: Callable[[], DataFrame] | None = None, local_ip: str = LOCAL_IP, n: int = 50,
+                      k: int = 10, every: str | None = "90 seconds", max_files_per_trigger: int = 1000,
+                      state_partitions: int | None = None, source=TextLogs()) -> StreamingQuery:
+    """Keep the seven-panel report current while logs land; see ``read_live_report``.
+
+    Each micro-batch publishes all panels as one version, which readers see whole or not at
+    all, so the panels always cover the same logs.  ``host_names`` is called for every
+    version and returns the lookup as it then is.  With ``every`` set to None the job takes
+    what has landed and ends.
+    """
+    report = RunningReport(spark, state_dir, source, local_ip)
+    published = VersionedTable(spark, out_dir, REPORT_SCHEMA)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # Both parts of the report read the batch's few columns; its text is read once.
+        tcp = stored(report.new_tcp(batch, batch_id), "tcp")
+        latest, totals = report.ranked(tcp, batch_id, n), report.counted(tcp, batch_id)
+        published.write(batch_id, assemble_report(_numbered_latest(latest), _top_rows(totals, k),
+                                                  host_names() if host_names else None).coalesce(1))
+
+    trigger = {"processingTime": every} if every else None
+    src = source.stream(spark, landing_dir, max_files_per_trigger)
+    return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,
+                  state_partitions)
+
+
+def read_live_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The seven panels as last published, keyed by panel and row_no."""
+    return read_versioned(spark, out_dir, REPORT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -4,7 +4,8 @@ Structured Streaming replays a micro-batch (same id, same data) after a
 failure.  State written by ``foreachBatch`` is therefore versioned by batch
 id: batch N reads the newest version older than N and writes version N with
 overwrite, so a replay rebuilds exactly the same version and nothing is
-counted twice.  Listing uses the Hadoop FileSystem of the path, so the same
+counted twice.  A write that was cut off leaves a folder without its success
+marker, which no reader looks at.  Listing uses the Hadoop FileSystem of the path, so the same
 code works on local disks, HDFS or object stores.
 """
 
@@ -16,30 +17,38 @@ from pyspark.sql import functions as F
 from connlens.session import hadoop_path
 
 VERSION_PREFIX = "v="
+#: Newest versions of a table that a running job keeps.
+KEPT_VERSIONS = 20
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the complete versions stored under ``root``."""
+def _numbered_folders(spark: SparkSession, root: str, prefix: str) -> tuple[list[int], list[int]]:
+    """Numbers of the finished and of the unfinished folders ``<prefix><number>`` under ``root``."""
     fs, path = hadoop_path(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
+    finished, unfinished = [], []
+    for status in fs.listStatus(path) if fs.exists(path) else ():
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            done = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+        if status.isDirectory() and name.startswith(prefix):
+            done = fs.exists(status.getPath().suffix("/_SUCCESS"))
+            (finished if done else unfinished).append(int(name[len(prefix):]))
+    return sorted(finished), unfinished
+
+
+def list_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the complete versions stored under ``root``."""
+    return _numbered_folders(spark, root, VERSION_PREFIX)[0]
 
 
 class VersionedTable:
-    """A table rewritten once per micro-batch, readable as of any batch."""
+    """A table rewritten once per micro-batch, readable as of any recent batch.
+
+    While a job runs it removes the oldest versions that it has written itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: list[str] = []
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{batch_id:020d}"
@@ -54,12 +63,21 @@ class VersionedTable:
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Write version ``batch_id`` (overwriting a replayed one) and return it."""
-        df.write.mode("overwrite").parquet(self.path(batch_id))
-        return self.spark.read.schema(self.schema).parquet(self.path(batch_id))
+        path = self.path(batch_id)
+        df.write.mode("overwrite").parquet(path)
+        if path not in self._written:
+            self._written.append(path)
+        while len(self._written) > KEPT_VERSIONS:
+            fs, oldest = hadoop_path(self.spark, self._written.pop(0))
+            fs.delete(oldest, True)
+        return self.spark.read.schema(self.schema).parquet(path)
 
 
 class BatchLog:
-    """Rows appended per micro-batch under ``batch_id=<id>``; replays overwrite."""
+    """Rows appended per micro-batch under ``batch_id=<id>``; replays overwrite.
+
+    An empty ``schema`` is taken from the stored rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
@@ -70,11 +88,14 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id:020d}")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Rows of all batches, or of those before one (the batch id column dropped)."""
-        fs, path = hadoop_path(self.spark, self.root)
-        if not fs.exists(path):
+        """Rows of all finished batches, or of those before one (the batch id column dropped)."""
+        finished, unfinished = _numbered_folders(self.spark, self.root, "batch_id=")
+        if not finished:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(self.root)
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint") if self.schema else self.spark.read
+        df = reader.parquet(self.root)
+        if unfinished:
+            df = df.where(~F.col("batch_id").isin(unfinished))
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         return df.drop("batch_id")
