@@ -131,6 +131,45 @@ def _breadth_first(spark, source: str, edges: DataFrame) -> DataFrame:
     return state.df.select("v", "hops")
 
 
+def earliest_arrivals(source: str, edges: DataFrame) -> DataFrame:
+    """When something that starts at ``source`` first reaches every vertex: (v, at, via).
+
+    ``edges``: timed, directed (src, dst, at), repeated or not.  An edge passes it on if its
+    ``src`` was reached strictly before ``at``.  ``via`` is the smallest ``src`` that it came
+    from at that time; ``at`` and ``via`` are null for the source.  A round extends all
+    paths by one edge and goes on only from vertices that were reached earlier than
+    known, so there are about as many rounds as the longest of the first paths has edges.
+    """
+    spark = edges.sparkSession
+    edges = stored(edges.where((F.col("src") != F.col("dst")) & (F.col("dst") != F.lit(source)))
+                   .select("src", "dst", "at").distinct(), "edges")
+    with shuffle_partitions(spark, partitions_for_rows(spark, edges.count())):
+        reached = _spread(spark, source, edges)
+        before = reached.select(F.col("v").alias("src"), F.col("at").alias("src_at"))
+        via = (edges.join(reached.select(F.col("v").alias("dst"), "at"), ["dst", "at"]).join(before, "src")
+               .where("src_at IS NULL OR src_at < at").groupBy(F.col("dst").alias("v")).agg(F.min("src").alias("via")))
+        return stored(reached.join(via, "v", "left").select("v", "at", "via"), "arrivals")
+
+
+def _spread(spark, source: str, edges: DataFrame) -> DataFrame:
+    at = edges.schema["at"].dataType.simpleString()
+    state = _RoundState(spark.createDataFrame([(source, None, True)], f"v string, at {at}, moved boolean"))
+    while True:
+        moved = state.df.where("moved").select(F.col("v").alias("src"), F.col("at").alias("since"))
+        found = (edges.join(moved, "src").where("since IS NULL OR at > since")
+                 .groupBy(F.col("dst").alias("v")).agg(F.min("at").alias("at"))
+                 .select("v", "at", F.lit(True).alias("new")))
+        known = state.df.select("v", "at", F.lit(False).alias("new"))
+        # A null time is the source's own and stays the smallest; on a tie the known row stays.
+        nxt = (known.unionByName(found).groupBy("v").agg(F.min(F.struct("at", "new")).alias("first"))
+               .select("v", "first.at", F.col("first.new").alias("moved")))
+        old = state.advance(nxt)
+        more = state.df.where("moved").count()
+        state.release(old)
+        if not more:
+            return state.df.select("v", "at")
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """Stationary PageRank; dangling vertices spread their rank over all vertices.

@@ -40,6 +40,18 @@ def reachable_from_local(conn: DataFrame, local_ip: str = LOCAL_IP) -> DataFrame
                                                        F.col("hops").cast("int"))
 
 
+def compromise_spread(conn: DataFrame, local_ip: str = LOCAL_IP) -> DataFrame:
+    """Hosts that an infection of ``local_ip`` could have reached, when first, and from which host.
+
+    It passes from originator to responder with every completed TCP connection that
+    starts after the originator was infected.  ``local_ip`` has neither time nor origin.
+    """
+    edges = _completed_tcp(conn).select(F.col("orig_h").alias("src"), F.col("resp_h").alias("dst"),
+                                        F.col("ts").alias("at"))
+    return graph.earliest_arrivals(local_ip, edges).select(
+        F.col("v").alias("ip"), F.col("at").alias("infected_at"), F.col("via").alias("from_ip"))
+
+
 def host_rank(conn: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every host in the TCP connection graph (ranks sum to 1)."""
     tcp = conn.where(D.is_proto("tcp")).select("orig_h", "resp_h")
@@ -65,6 +77,11 @@ def reachable_from_local_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachable_from_local(_conn(spark, data_dir))
 
 
+def compromise_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that an infection of the monitored host could have reached, and when."""
+    return compromise_spread(_conn(spark, data_dir))
+
+
 def host_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every host in the TCP connection graph (ranks sum to 1)."""
     return host_rank(_conn(spark, data_dir))

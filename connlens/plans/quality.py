@@ -7,11 +7,14 @@ the data and survives hot keys through map-side partial aggregation.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from connlens.config import LOCAL_IP, LOG_FIELD_HEADER_NAMES
 from connlens.functions import direction as D
+from connlens.functions.pseudonyms import pseudonym
 from connlens.functions.timefmt import (
     epoch_millis,
     header_time,
@@ -178,6 +181,11 @@ def log_file_headers(lines: DataFrame) -> DataFrame:
         F.col("_last.c").alias("closed"))
 
 
+def anonymized_log(conn: DataFrame, key: str) -> DataFrame:
+    """A copy of the log to share: both addresses replaced by their pseudonyms under ``key``."""
+    return conn.withColumns({end: pseudonym(end, key) for end in ("orig_h", "resp_h")})
+
+
 def first_announcements(log_files: DataFrame) -> DataFrame:
     """One row per file_id: the announcement with the earliest arrival.
 
@@ -280,6 +288,11 @@ def conn_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_both_ends(_conn(spark, data_dir), read_host_names(spark, data_dir))
 
 
+def anonymized_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connection records under pseudonyms, with a new key for this copy that is not kept."""
+    return anonymized_log(_conn(spark, data_dir), secrets.token_hex(32))
+
+
 def unresolved_top_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``k`` busiest incoming TCP sources with no host name."""
     return unresolved_top_sources(_conn(spark, data_dir), read_host_names(spark, data_dir))

@@ -38,6 +38,11 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     return _numbered_folders(spark, root, VERSION_PREFIX)[0]
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids whose rows a ``BatchLog`` under ``root`` holds completely."""
+    return _numbered_folders(spark, root, "batch_id=")[0]
+
+
 class VersionedTable:
     """A table rewritten once per micro-batch, readable as of any recent batch.
 
@@ -87,13 +92,15 @@ class BatchLog:
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id:020d}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Rows of all finished batches, or of those before one (the batch id column dropped)."""
+    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame:
+        """Rows of all finished batches, of those before one, or of ``only`` some (the batch id column dropped)."""
         finished, unfinished = _numbered_folders(self.spark, self.root, "batch_id=")
         if not finished:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint") if self.schema else self.spark.read
         df = reader.parquet(self.root)
+        if only is not None:
+            df = df.where(F.col("batch_id").isin(only))
         if unfinished:
             df = df.where(~F.col("batch_id").isin(unfinished))
         if before is not None:

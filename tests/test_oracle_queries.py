@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same, duck
 
-from connlens.plans import behaviour, building_blocks, graphs, quality, reports
+from connlens.plans import accounts, behaviour, building_blocks, exposure, graphs, quality, reports, shipping
 from connlens.sources import ingest
 
 CASES = [
@@ -36,6 +36,9 @@ CASES = [
         "host_first_seen", "service_port_mismatch")
 ] + [
     (graphs, n) for n in ("host_components", "reachable_from_local")
+] + [
+    (exposure, "server_peak_load"), (exposure, "access_after_failures"), (accounts, "traffic_accounts"),
+    (shipping, "shipping_audit")
 ] + [
     (building_blocks, n) for n in (
         "log_scan", "log_skip_comments", "log_split_fields", "trim_fields", "conn_typed",
