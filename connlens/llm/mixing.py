@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from connlens.llm import words
 from connlens.llm.session import prepare_text_session
-from connlens.llm.training import FEATURES, Adam, features, frequent, labelled_sample
+from connlens.llm.training import FEATURES, Adam, features, labelled_sample
 from connlens.session import stored
 from connlens.sources.tables import read_table
 
@@ -63,33 +63,55 @@ def _posteriors(model: np.ndarray, index: np.ndarray, doc: np.ndarray, distinct:
     return chance / chance.sum(axis=1, keepdims=True)
 
 
+def word_set(text: str) -> Column:
+    """The distinct word features of a text column, as an array."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sizes, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+            for _, index, _, _, distinct in _word_features(batch.to_pylist()):
+                sizes.append(distinct)
+                found.append(index)
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                           pa.array(np.concatenate(found), pa.int32()))
+
+    return F.arrow_udf(run, "array<int>")(F.col(text))
+
+
 def fit_domains(rows: list, domains: list[str], rounds: int = ROUNDS) -> np.ndarray:
-    """Softmax regression on words from (text, domain) rows: one row of weights a domain."""
-    model = np.zeros((len(domains), FEATURES + 1))
+    """Softmax regression on words from (``word_set``, domain) rows: one row of weights a domain.
+
+    Words of few documents keep the weight zero, so only the others are held while fitting.
+    """
+    model = np.zeros((len(domains), FEATURES + 1), dtype=np.float32)
     rows = [row for row in rows if row[1] in domains]
     if not rows:
         return model
-    parts = [(i, d + first, n) for first, i, d, _, n in _word_features([text for text, _ in rows])]
-    index, doc, distinct = map(np.concatenate, zip(*parts))
+    distinct = np.array([len(found) for found, _ in rows])
+    index = np.concatenate([np.array(found, dtype=np.int64) for found, _ in rows])
+    doc = np.repeat(np.arange(len(rows)), distinct)
     truth = np.array([[label == d for d in domains] for _, label in rows], dtype=float)
-    known = frequent(index, doc, MIN_DOCS_PER_WORD)
-    index, doc = index[known[index]], doc[known[index]]
-    model[:, -1] = np.log(truth.mean(axis=0) + 1e-6)
+    known = np.flatnonzero(np.bincount(index, minlength=FEATURES) >= MIN_DOCS_PER_WORD)
+    place = np.searchsorted(known, index)
+    kept = np.isin(index, known)
+    index, doc = place[kept], doc[kept]
+    weights = np.zeros((len(domains), len(known) + 1))
+    weights[:, -1] = np.log(truth.mean(axis=0) + 1e-6)
     scale = 1 / np.sqrt(np.maximum(distinct, 1))
-    adam = Adam(model, 0.3)
+    adam = Adam(weights, 0.3)
     for _ in range(rounds):
-        error = _posteriors(model, index, doc, distinct) - truth
-        gradient = PENALTY * np.sign(model)
+        error = _posteriors(weights, index, doc, distinct) - truth
+        gradient = PENALTY * np.sign(weights)
         for k in range(len(domains)):
-            gradient[k] += np.bincount(index, weights=(error[:, k] * scale)[doc], minlength=FEATURES + 1)
+            gradient[k] += np.bincount(index, weights=(error[:, k] * scale)[doc], minlength=len(known) + 1)
             gradient[k, -1] = error[:, k].sum()
         adam.step(gradient)
+    model[:, known], model[:, -1] = weights[:, :-1], weights[:, -1]
     return model
 
 
 def domain_posteriors(docs: DataFrame, model: np.ndarray, text_col: str = "text") -> Column:
     """A struct column: ``n_words``, and ``domains``, the probability of each domain."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -145,11 +167,16 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERA
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], total_factor: float = 1.0,
                  id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain",
                  max_training_docs: int = MAX_TRAINING_DOCS,
-                 whole: tuple[str, ...] = WHOLE_DOMAINS) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
-    """Fit classifier and rates; returns the domains, the classifier and the steps."""
+                 whole: tuple[str, ...] = WHOLE_DOMAINS,
+                 repeat_all: bool = True) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
+    """Fit classifier and rates; returns the domains, the classifier and the steps.
+
+    Without ``repeat_all`` only the ``whole`` domains may grow: another one that lacks words
+    for its share keeps those it has.
+    """
     domains = sorted(shares)
-    model = fit_domains(labelled_sample(docs, labelled, F.col(domain_col), max_training_docs, id_col, text_col),
-                        domains)
+    model = fit_domains(labelled_sample(docs, labelled, F.col(domain_col), max_training_docs, id_col, text_col,
+                                        content=word_set), domains)
     members = stored(docs.select(domain_posteriors(docs, model, text_col).alias("m")).select("m.*"), "domains")
     weights = np.array([shares[d] for d in domains])
     weights = weights / weights.sum()
@@ -157,7 +184,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
                                            for i in range(len(domains))]).first()
     total = max([held[0] or 0, *[(held[i + 1] or 0) / weights[i] for i, d in enumerate(domains)
                                  if d in whole and weights[i] > 0]])
-    return domains, model, fit_rates(members, weights * total * total_factor)
+    targets = weights * total * total_factor
+    if not repeat_all:
+        targets = np.array([t if d in whole else min(t, held[i + 1] or 0) for i, (d, t) in enumerate(zip(domains, targets))])
+    return domains, model, fit_rates(members, targets)
 
 
 def mixing_report(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] = TARGET_SHARES,
@@ -179,8 +209,12 @@ def copies(rate: Column, *key: str) -> Column:
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] = TARGET_SHARES,
         total_factor: float = TOTAL_FACTOR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, each as often as its rate asks, with all their columns."""
-    _, model, steps = mixing_rates(docs, labelled, shares, total_factor, id_col, text_col)
+    """The rows of ``docs``, each as often as its rate asks, with all their columns.
+
+    Noise and toxic text are thinned out where they exceed their share, but never repeated.
+    Null and empty texts have no words; they get the rate of the classifier's prior.
+    """
+    _, model, steps = mixing_rates(docs, labelled, shares, total_factor, id_col, text_col, repeat_all=False)
     rows = docs.select(F.struct("*").alias("row"), domain_posteriors(docs, model, text_col).alias("m"))
     count = copies(document_rate("m.domains", steps), f"row.{id_col}", f"row.{text_col}")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), count))).select("row.*")

@@ -254,6 +254,18 @@ def _hubs(entries: DataFrame, salt: int, count: int, per_gram: bool) -> DataFram
             .select("gram", "hub.*"))
 
 
+def _united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Unite groups (v, label) that new links connect; only groups with new links are looked at."""
+    label = {end: groups.select(F.col("v").alias(end), F.col("label").alias(f"{end}_label")) for end in ("src", "dst")}
+    between = stored(links.join(label["src"], "src").join(label["dst"], "dst")
+                     .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).distinct(), "between")
+    if between.isEmpty():
+        return groups
+    ends = between.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
+    merged = connected_components(ends, between).select(F.col("v").alias("label"), F.col("label").alias("_new"))
+    return stored(groups.join(merged, "label", "left").select("v", F.coalesce("_new", "label").alias("label")), "groups")
+
+
 def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         n: int = 5, percent: int = 75) -> DataFrame:
     """Group the distinct texts of ``docs`` by near-duplicate links.
@@ -298,8 +310,9 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = stored(_plausible(pairs, sketches, percent), "plausible")
         found = stored(_verified(pairs, distinct.select("id", "text"), n, percent), "pairs")
         tried = found if tried is None else tried.unionByName(found)
-        links = tried.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        groups = stored(connected_components(vertices, links), "groups")
+        links = found.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        groups = (stored(connected_components(vertices, links), "groups") if groups is None
+                  else _united(groups, links))
     sketches.unpersist()
 
     members = (distinct.select("key", "doc", "id").join(prefixes.select("id", "size"), "id")
