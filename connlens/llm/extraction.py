@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,12 +44,14 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*+>|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[/!?a-z][^<>]*+\Z", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Words in class, id and role that mark parts outside an article.
-_ASIDE = re.compile(r"\b(?:ad|ads|advert\w*|banner|breadcrumb\w*|comment\w*|consent|cookie\w*|dialog|disqus|footer|form|"
-                    r"header|login|masthead|menu\w*|modal|nav\w*|newsletter|notice\w*|pager|pagination|popup|promo\w*|"
-                    r"recommend\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-                    r"toolbar|widget)\b", re.I)
+_ASIDE = re.compile(r"\b(?:ad|ads|advert\w*|banner|breadcrumb\w*|comment\w*|consent|cookie\w*|dialog|discussion\w*|disqus|feedback|"
+                    r"footer|form|gdpr|guestbook|header|login|masthead|menu\w*|modal|nav\w*|newsletter|notice\w*|pager|"
+                    r"pagination|popup|privacy|promo\w*|reader\w*|recommend\w*|related|repl(?:y|ies)|responses?|search|"
+                    r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|talkback|toolbar|widget)\b", re.I)
 _ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav option select".split())
 _MAIN_TAGS = frozenset(["article", "main"])
+_TAG_START = re.compile(r"<[/!?a-z]", re.I)
+_PART = re.compile(r"\bpart=([01])")
 
 #: Made-up pages whose parts say what they are in ``part``.
 LABELLED_PAGES = (
@@ -67,45 +70,92 @@ LABELLED_PAGES = (
 )
 
 
+class Element:
+    """An open or closed element: what blocks below it need to know, and how much text it holds."""
+
+    __slots__ = ("tag", "names", "part", "above", "tags", "main", "linked", "size", "_aside")
+
+    def __init__(self, tag: str, names: str, part: str, above: Element | None):
+        self.tag, self.names, self.above = tag, names, above
+        self.part = part or (above.part if above else "")
+        tags = above.tags if above else frozenset()
+        self.tags = tags if tag in tags or tag not in _BLOCKS else tags | {tag}
+        self.main = tag in _MAIN_TAGS or bool(above and above.main)
+        self.linked = tag == "a" or bool(above and above.linked)
+        self.size, self._aside = 0, None
+
+    def aside(self, whole: int) -> bool:
+        """Whether this or an element above marks a part outside the article, on a page of so much text.
+
+        A form around most of the page is only its wrapper.
+        """
+        chain, element = [], self
+        while element is not None and element._aside is None:
+            chain.append(element)
+            element = element.above
+        known = element is not None and element._aside
+        for element in reversed(chain):
+            tag = element.tag in _ASIDE_TAGS and not (element.tag == "form" and 2 * element.size > whole)
+            known = known or tag or bool(element.names and _ASIDE.search(element.names.replace("_", " ")))
+            element._aside = known
+        return known
+
+
 @dataclass
 class Block:
-    """A leaf block: its text, its ancestors as (tag, names, part), and how much of it is links."""
+    """A leaf block: its text, the element around it, and how much of it is links."""
 
     text: str
-    ancestors: list[tuple[str, str, str]]
+    element: Element | None
     links: float
+    aside: bool = False
 
 
-def leaf_blocks(page: str | None) -> list[Block]:
-    """Blocks of text in page order: references decoded, white space collapsed."""
+def leaf_blocks(page: str | None, labelled: bool = False) -> list[Block]:
+    """Blocks of text in page order: references decoded, white space collapsed.
+
+    Takes time linear in the page, however it is nested or broken off.  Only in ``labelled``
+    pages does the attribute ``part`` mean anything.
+    """
     page = page or ""
+    # A tag that the page breaks off in is no text; without a ">" after it, none can be complete.
+    end = page.rfind(">") + 1
+    broken = _TAG_START.search(page, end)
     blocks: list[Block] = []
-    stack: list[tuple[str, str, str]] = []
+    stack: list[Element] = []
+    open_tags: Counter[str] = Counter()
     pieces: list[str] = []
-    above: list[tuple[str, str, str]] = []
-    linked = 0
+    around: Element | None = None
+    linked = whole = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, whole
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, above, min(1.0, linked / len(text))))
+            blocks.append(Block(text, around, min(1.0, linked / len(text))))
+            whole += len(text)
+            if around:
+                around.size += len(text)
         pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
-        nonlocal above, linked
-        if not text:
-            return
+        nonlocal around, linked
         if text.strip():
-            if not any(map(str.strip, pieces)):
-                above = list(stack)
-            if any(entry[0] == "a" for entry in stack):
+            if not linked and not any(map(str.strip, pieces)):
+                around = stack[-1] if stack else None
+            if stack and stack[-1].linked:
                 linked += len(text.strip())
-        pieces.append(text)
+        if text:
+            pieces.append(text)
+
+    def close(size: int) -> None:
+        while len(stack) > size:
+            open_tags[stack.pop().tag] -= 1
 
+    elements: list[Element] = []
     at = 0
-    for match in _TOKEN.finditer(page):
+    for match in _TOKEN.finditer(page, 0, end):
         add(page[at:match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
@@ -116,48 +166,50 @@ def leaf_blocks(page: str | None) -> list[Block]:
         elif tag == "br":
             pieces.append(" ")
         if match[2]:
-            if any(entry[0] == tag for entry in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if open_tags[tag] > 0:
+                size = len(stack) - 1
+                while stack[size].tag != tag:
+                    size -= 1
+                close(size)
             continue
-        for k in range(len(stack) - 1, -1, -1) if tag in _CLOSES_ITSELF else ():
-            if stack[k][0] in _CLOSES_ITSELF[tag]:
-                del stack[k:]
-                break
-            if stack[k][0] in _SCOPES:
-                break
+        closes = _CLOSES_ITSELF.get(tag, ())
+        if any(open_tags[other] > 0 for other in closes):
+            for k in range(len(stack) - 1, -1, -1):
+                if stack[k].tag in closes:
+                    close(k)
+                    break
+                if stack[k].tag in _SCOPES:
+                    break
         if tag not in _VOID and not match[4].endswith("/"):
             names = " ".join(_NAMES.findall(match[4])) if match[4] else ""
-            part = re.search(r"\bpart=(\w)", match[4]) if "part=" in match[4] else None
-            stack.append((tag, names, part[1] if part else ""))
-    add(page[at:])
+            part = _PART.search(match[4]) if labelled else None
+            stack.append(Element(tag, names, part[1] if part else "", stack[-1] if stack else None))
+            open_tags[tag] += 1
+            elements.append(stack[-1])
+    if at <= end:
+        add(page[at:broken.start() if broken else len(page)])
     flush()
+    for element in reversed(elements):
+        if element.above:
+            element.above.size += element.size
+    for block in blocks:
+        block.aside = bool(block.element and block.element.aside(whole))
     return blocks
 
 
-def is_aside(entry: tuple[str, str, str]) -> bool:
-    """Whether an ancestor marks a part outside the article."""
-    return entry[0] in _ASIDE_TAGS or bool(entry[1] and _ASIDE.search(entry[1].replace("_", " ")))
-
-
 def block_features(block: Block, hide_main: bool = False) -> list[str]:
     """Names of the features that a block has."""
-    tags = {entry[0] for entry in block.ancestors}
-    aside = any(map(is_aside, block.ancestors))
-    main = bool(tags & _MAIN_TAGS) and not hide_main
-    out = ["bias", f"aside={aside}", f"place={main},{aside}", f"length={min(len(block.text) // 40, 5)}",
+    tags = block.element.tags if block.element else frozenset()
+    main = bool(block.element and block.element.main) and not hide_main
+    out = ["bias", f"aside={block.aside}", f"place={main},{block.aside}", f"length={min(len(block.text) // 40, 5)}",
            f"links={int(block.links * 4)}", f"stop={block.text[-1] in '.!?…:;'}"]
     return out + [f"in={tag}" for tag in tags - _MAIN_TAGS] + ["copyright"] * (block.text[0] == "©")
 
 
 def own_labels(blocks: list[Block]) -> list[int]:
     """What a page says itself: the nearest ``part``, or an article tag and nothing set aside."""
-    labels = []
-    for block in blocks:
-        parts = [entry[2] for entry in block.ancestors if entry[2]]
-        labels.append(int(parts[-1]) if parts else int(
-            any(entry[0] in _MAIN_TAGS for entry in block.ancestors) and not any(map(is_aside, block.ancestors))))
-    return labels
+    return [int(block.element.part) if block.element and block.element.part
+            else int(bool(block.element and block.element.main) and not block.aside) for block in blocks]
 
 
 class ChainModel:
@@ -232,7 +284,7 @@ def learn(pages: list[str | None], max_blocks: int = 400) -> ChainModel:
     """
     samples = []
     for page in LABELLED_PAGES:
-        blocks = leaf_blocks(page)
+        blocks = leaf_blocks(page, labelled=True)
         for hide in (False, True):
             samples += [([block_features(b, hide) for b in blocks], own_labels(blocks))] * 10
     for page in pages:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.llm import words
-from connlens.llm.extraction import is_aside, leaf_blocks
+from connlens.llm.extraction import leaf_blocks
 from connlens.llm.session import prepare_text_session
 from connlens.llm.training import FEATURES, drawn, features
 from connlens.session import stored
@@ -37,17 +37,28 @@ SMOOTHING = 5.0
 _DECLARED = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?\s*([a-z]{2,3})", re.I)
 
 
-def fit_words(rows: list[tuple[str | None, str]]) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log frequency of each hashed word in each of them."""
+class WordModel:
+    """Log frequencies of hashed words in each language; words of no sample share one row."""
+
+    def __init__(self, languages: list[str], counts: np.ndarray):
+        seen = np.flatnonzero(counts.any(axis=0))
+        self.languages = languages
+        self.place = np.full(FEATURES, len(seen), dtype=np.int32)
+        self.place[seen] = np.arange(len(seen))
+        known = np.append(counts[:, seen], np.zeros((len(languages), 1)), axis=1) + 0.5
+        totals = counts.sum(axis=1, keepdims=True) + 0.5 * FEATURES
+        self.logs = np.log(known / totals).T.astype(np.float32)
+
+
+def fit_words(rows: list[tuple[str | None, str]]) -> WordModel:
+    """Learn words from (text, language) rows."""
     languages = sorted({lang for _, lang in rows})
-    model = np.empty((len(languages), FEATURES), dtype=np.float32)
-    for lang, row in zip(languages, model):
-        counts = np.full(FEATURES, 0.5)
+    counts = np.zeros((len(languages), FEATURES), dtype=np.float32)
+    for lang, row in zip(languages, counts):
         texts = [words.to_bytes(text) for text, label in rows if label == lang]
         for _, hashes, _ in words.word_lists(texts, words.ALNUM_FOLDED):
-            counts += np.bincount(features(hashes), minlength=FEATURES)
-        row[:] = np.log(counts / counts.sum())
-    return languages, model
+            row += np.bincount(features(hashes), minlength=FEATURES)
+    return WordModel(languages, counts)
 
 
 def training_texts(documents: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> list[tuple[str, str]]:
@@ -69,39 +80,37 @@ def training_texts(documents: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> l
 def page_text(page: str | None) -> str:
     """Text of a page outside menus, footers and the like; all of it if nothing else is left."""
     blocks = leaf_blocks(page)
-    own = [b.text for b in blocks if not any(map(is_aside, b.ancestors))]
+    own = [b.text for b in blocks if not b.aside]
     return "\n".join(own or [b.text for b in blocks])
 
 
-def text_log_likelihood(texts: list[str], model: np.ndarray) -> np.ndarray:
+def text_log_likelihood(texts: list[str], model: WordModel) -> np.ndarray:
     """Log likelihood of each text in each language, as of at most ``TEXT_WORDS`` words."""
     out = []
     for _, hashes, offsets in words.word_lists([words.to_bytes(t) for t in texts], words.ALNUM_FOLDED):
-        index = features(hashes)
+        index = model.place[features(hashes)]
         for a, b in zip(offsets[:-1], offsets[1:]):
-            out.append(model[:, index[a:b]].sum(axis=1) * min(1.0, TEXT_WORDS / max(1, b - a)))
-    return np.array(out).reshape(-1, len(model))
+            out.append(model.logs[index[a:b]].sum(axis=0) * min(1.0, TEXT_WORDS / max(1, b - a)))
+    return np.array(out, dtype=float).reshape(-1, len(model.languages))
+
+
+def normalised(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from log scores, a row for each page."""
+    parts = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return parts / parts.sum(axis=1, keepdims=True)
 
 
 def page_evidence(html: Column, model) -> Column:
-    """A struct column: the ``declared`` language and the ``text`` log likelihoods of a page."""
+    """A struct column: ``declared`` language, ``text`` log likelihoods, and ``belief`` from the text alone."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             pages = batch.to_pylist()
             declared = [m[1].lower() if (m := _DECLARED.search(p or "")) else "" for p in pages]
-            text = text_log_likelihood([page_text(p) for p in pages], model.value).astype(float)
-            yield pa.StructArray.from_arrays(
-                [pa.array(declared, pa.string()), pa.array(text.tolist(), pa.list_(pa.float64()))],
-                ["declared", "text"])
-
-    return F.arrow_udf(run, "struct<declared: string, text: array<double>>")(html)
-
+            text = text_log_likelihood([page_text(p) for p in pages], model.value)
+            lists = [pa.array(rows.tolist(), pa.list_(pa.float64())) for rows in (text, normalised(text))]
+            yield pa.StructArray.from_arrays([pa.array(declared, pa.string()), *lists], ["declared", "text", "belief"])
 
-def normalised(scores: list[Column]) -> Column:
-    """Probabilities from log scores."""
-    top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    parts = [F.exp(score - top) for score in scores]
-    return F.array(*[part / sum(parts[1:], parts[0]) for part in parts])
+    return F.arrow_udf(run, "struct<declared: string, text: array<double>, belief: array<double>>")(html)
 
 
 def _sums(pages: DataFrame, key: str, size: int) -> DataFrame:
@@ -109,6 +118,32 @@ def _sums(pages: DataFrame, key: str, size: int) -> DataFrame:
     return pages.groupBy(key).agg(F.array(*[F.sum(F.col("belief")[i]) for i in range(size)]).alias(f"by_{key}"))
 
 
+def fused(total: np.ndarray, languages: list[str]) -> Column:
+    """A struct column: the most likely ``lang`` of a page and its ``probability``, from all evidence.
+
+    What the other pages of a host say is smoothed by its site, and that by all pages.  A
+    page never counts as evidence for itself.
+    """
+    base, size = total / total.sum(), len(total)
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            text, own, host, site, suffix, declared = (
+                column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size) for column in batch)
+            others = lambda pages: np.maximum(pages - own, 0.0)
+            count = lambda pages: pages.sum(axis=1, keepdims=True) - 1 + SMOOTHING
+            prior = (others(site) + SMOOTHING * base) / count(site)
+            prior = (others(host) + SMOOTHING * prior) / count(host)
+            told = sum(np.log((others(pages) + 1.0) / (total + size)) for pages in (suffix, declared))
+            chance = normalised(np.log(prior) + text + told)
+            best = chance.argmax(axis=1)
+            yield pa.StructArray.from_arrays([pa.array([languages[k] for k in best], pa.string()),
+                                              pa.array(chance.max(axis=1))], ["lang", "probability"])
+
+    return F.arrow_udf(run, "struct<lang: string, probability: double>")(
+        "text", "belief", "by_host", "by_site", "by_suffix", "by_declared")
+
+
 def page_languages(pages: DataFrame, documents: DataFrame,
                    max_training_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
     """The most likely language of every page, and its probability.
@@ -117,8 +152,8 @@ def page_languages(pages: DataFrame, documents: DataFrame,
     addresses, hosts and declarations are values of their own, and a page without
     text rests on the other evidence.
     """
-    languages, model = fit_words(training_texts(documents, max_training_docs))
-    size = len(languages)
+    model = fit_words(training_texts(documents, max_training_docs))
+    size = len(model.languages)
     if not size:
         return pages.select("page_id", "url", F.lit(None).cast("string").alias("lang"),
                             F.lit(None).cast("double").alias("probability"),
@@ -129,32 +164,15 @@ def page_languages(pages: DataFrame, documents: DataFrame,
         pages.select("page_id", "url", host.alias("host"),
                      page_evidence(F.col("html"), pages.sparkSession.sparkContext.broadcast(model)).alias("e"))
         .select("page_id", "url", "host", F.substring_index("host", ".", -2).alias("site"),
-                F.substring_index("host", ".", -1).alias("suffix"), "e.*")
-        .withColumn("belief", normalised([F.col("text")[i] for i in range(size)])), "evidence")
+                F.substring_index("host", ".", -1).alias("suffix"), "e.*"), "evidence")
 
     everything = rows.agg(*[F.sum(F.col("belief")[i]) for i in range(size)]).first()
     total = np.array([x or 0.0 for x in everything]) + 1.0
-    base = total / total.sum()
     out = rows
     for key in ("host", "site", "suffix", "declared"):
         out = out.join(_sums(rows, key, size), key)
-
-    def belief_of(i: int) -> Column:
-        own = F.col("belief")[i]
-        pages_of = lambda key: F.aggregate(f"by_{key}", F.lit(0.0), lambda a, b: a + b)
-        site = ((F.greatest(F.col("by_site")[i] - own, F.lit(0.0)) + SMOOTHING * float(base[i]))
-                / (pages_of("site") - 1 + SMOOTHING))
-        prior = ((F.greatest(F.col("by_host")[i] - own, F.lit(0.0)) + SMOOTHING * site)
-                 / (pages_of("host") - 1 + SMOOTHING))
-        told = [F.log((F.greatest(F.col(f"by_{key}")[i] - own, F.lit(0.0)) + 1.0) / float(total[i] + size))
-                for key in ("suffix", "declared")]
-        return F.log(prior) + F.col("text")[i] + told[0] + told[1]
-
-    names = F.array(*[F.lit(lang) for lang in languages])
-    return (out.withColumn("p", normalised([belief_of(i) for i in range(size)]))
-            .select("page_id", "url",
-                    F.element_at(names, F.array_position("p", F.array_max("p")).cast("int")).alias("lang"),
-                    F.array_max("p").alias("probability"), F.nullif("declared", F.lit("")).alias("declared")))
+    return (out.withColumn("best", fused(total, model.languages))
+            .select("page_id", "url", "best.lang", "best.probability", F.nullif("declared", F.lit("")).alias("declared")))
 
 
 def page_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
