@@ -16,9 +16,9 @@ from connlens.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base rules and the compression bands."""
+    """Documents that pass the base rules and the compression limits, which follow those labelled good."""
     prepare_text_session(spark)
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, good=quality.known_good(read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
