@@ -6,9 +6,10 @@ remaining columns only break exact ties, so the choice is a total order and
 merging is commutative, associative and idempotent: batch order and replays
 cannot change the archive.
 
-The archive is stored partitioned by a hash bucket of uid.  A merge reads only
-the buckets the batch touches (partition pruning), picks winners with one
-aggregation, stores the result apart from the files it replaces, and overwrites just those buckets (dynamic partition overwrite).
+The archive is stored in hash buckets of uid.  A merge reads only the buckets that the
+batch touches, picks winners with one aggregation, and writes these buckets anew in a
+folder of its own.  Readers take each bucket from the newest merge that is complete,
+so a merge that is cut off changes nothing and loses nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.session import hadoop_path, stored
+from connlens.session import hadoop_path
+from connlens.sources.tables import CONN_LOG_SCHEMA
+from connlens.streaming.state import batch_path, finished_batches
 
 BUCKET_COL = "uid_bucket"
 DEFAULT_BUCKETS = 64
@@ -36,36 +39,39 @@ def with_bucket(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return rows.withColumn(BUCKET_COL, F.pmod(F.xxhash64("uid"), F.lit(buckets)).cast("int"))
 
 
-def archive_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a merge has written the archive, on whatever file system it is."""
-    fs, root = hadoop_path(spark, path)
-    return fs.exists(root) and any(status.getPath().getName().startswith(BUCKET_COL)
-                                   for status in fs.listStatus(root))
+def _bucket_paths(spark: SparkSession, root: str) -> tuple[dict[int, str], int]:
+    """Where the newest complete version of each bucket is, and the number of the next merge."""
+    fs, _ = hadoop_path(spark, root)
+    merges = finished_batches(spark, root)
+    newest = {}
+    for merge in merges:
+        folder = batch_path(root, merge)
+        for status in fs.listStatus(hadoop_path(spark, folder)[1]):
+            name = status.getPath().getName()
+            if name.startswith(f"{BUCKET_COL}="):
+                newest[int(name.split("=")[1])] = f"{folder}/{name}"
+    return newest, max(merges, default=-1) + 1
 
 
 def merge_into_archive(spark: SparkSession, archive_path: str, batch: DataFrame,
                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``batch`` (conn_log-shaped rows) into the archive at ``archive_path``.
 
-    Several tasks write each bucket.  Only a merge that replaces buckets it has
-    read needs a stored copy in between; the first one writes its rows directly.
+    Several tasks write each bucket.  Merges into one archive must not overlap in time.
     """
     incoming = with_bucket(batch, buckets)
-    if archive_exists(spark, archive_path):
+    newest, number = _bucket_paths(spark, archive_path)
+    if newest:
         touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-        if not touched:
-            return
-        current = (spark.read.parquet(archive_path)
-                   .where(F.col(BUCKET_COL).isin(touched))
-                   .select(*incoming.columns))
-        merged = stored(with_bucket(winners_per_uid(current.unionByName(incoming)), buckets), "merge")
-    else:
-        merged = with_bucket(winners_per_uid(incoming), buckets)
+        paths = [newest[bucket] for bucket in touched if bucket in newest]
+        if paths:
+            incoming = with_bucket(spark.read.schema(batch.schema).parquet(*paths), buckets).unionByName(incoming)
     part = F.pmod(F.xxhash64(F.lit(1), "uid"), F.lit(TASKS_PER_BUCKET))
-    (merged.repartition(F.col(BUCKET_COL), part).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(archive_path))
+    (with_bucket(winners_per_uid(incoming), buckets).repartition(F.col(BUCKET_COL), part)
+     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(batch_path(archive_path, number)))
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    return spark.read.parquet(archive_path).drop(BUCKET_COL)
+    """The archive's rows, one per uid."""
+    newest, _ = _bucket_paths(spark, archive_path)
+    return spark.read.parquet(*newest.values()) if newest else spark.createDataFrame([], CONN_LOG_SCHEMA)

@@ -38,6 +38,11 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     return _numbered_folders(spark, root, VERSION_PREFIX)[0]
 
 
+def batch_path(root: str, batch_id: int) -> str:
+    """The folder of one batch under ``root``."""
+    return f"{root.rstrip('/')}/batch_id={batch_id:020d}"
+
+
 def finished_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids whose rows a ``BatchLog`` under ``root`` holds completely."""
     return _numbered_folders(spark, root, "batch_id=")[0]
@@ -90,7 +95,7 @@ class BatchLog:
         self.schema = schema
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id:020d}")
+        df.write.mode("overwrite").parquet(batch_path(self.root, batch_id))
 
     def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame:
         """Rows of all finished batches, of those before one, or of ``only`` some (the batch id column dropped)."""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from connlens.operators import archive, graph, ranking
 from connlens.plans import reports
-from connlens.session import fresh_folder
+from connlens.session import fresh_folder, hadoop_path
 from connlens.sources import ingest
 from connlens.streaming import jobs
+from connlens.streaming.state import batch_path
 
 LINES = "file_id bigint, path string, line_no bigint, line string"
 
@@ -49,6 +50,31 @@ def test_archive_keeps_earlier_merges_on_any_file_system(spark, conn_rows):
         assert archive.read_archive(spark, path).count() == conn_rows.select("uid").distinct().count()
 
 
+def test_a_merge_that_was_cut_off_loses_nothing(spark, conn_rows):
+    path = f"{fresh_folder(spark, 'archive')}/a"
+    first, second = conn_rows.where("orig_p % 2 = 0"), conn_rows.where("orig_p % 2 = 1")
+    assert archive.read_archive(spark, path).count() == 0
+    archive.merge_into_archive(spark, path, first)
+    before = archive.read_archive(spark, path).count()
+    archive.merge_into_archive(spark, path, second)
+    whole = archive.read_archive(spark, path).count()
+    # As if the machine had gone away before the second merge was complete.
+    fs, marker = hadoop_path(spark, batch_path(path, 1) + "/_SUCCESS")
+    fs.delete(marker, False)
+    assert archive.read_archive(spark, path).count() == before < whole
+    archive.merge_into_archive(spark, path, second)
+    assert archive.read_archive(spark, path).count() == whole == conn_rows.select("uid").distinct().count()
+
+
+def test_service_model_takes_hundreds_of_services(spark, conn_rows):
+    from connlens.plans import learning
+
+    port = F.pmod(F.xxhash64("uid"), F.lit(900)).cast("int")
+    rows = conn_rows.limit(1500).withColumn("resp_p", port).withColumn("service", F.concat(F.lit("s"), port.cast("string")))
+    _, labels, _ = learning.fit_service_model(rows.cache())
+    assert len(labels) > 256
+
+
 @pytest.fixture(scope="module")
 def conn_rows(spark, small_dir):
     from connlens.sources.tables import read_conn_log
