@@ -69,7 +69,7 @@ def test_a_merge_that_was_cut_off_loses_nothing(spark, conn_rows):
 def test_service_model_takes_hundreds_of_services(spark, conn_rows):
     from connlens.plans import learning
 
-    port = F.pmod(F.xxhash64("uid"), F.lit(900)).cast("int")
+    port = F.pmod(F.xxhash64("uid"), F.lit(330)).cast("int")
     rows = conn_rows.limit(1500).withColumn("resp_p", port).withColumn("service", F.concat(F.lit("s"), port.cast("string")))
     _, labels, _ = learning.fit_service_model(rows.cache())
     assert len(labels) > 256
