@@ -1,20 +1,25 @@
 """Find benchmark passages in documents with one Aho-Corasick automaton.
 
 Benchmark texts (questions and answers) and documents are normalised alike:
-A-Z in lower case, words of letters, digits and characters beyond ASCII, one
-space between words.  Every window of consecutive benchmark words becomes a
-pattern, and each document is scanned once for all of them.  Normalising keeps
-one byte per byte until words are joined, so a hit leads back to its place in the
-original text.
+A-Z in lower case, words of letters, digits and characters beyond ASCII.  A
+document is hit where ``WINDOW`` consecutive words of an item occur in it, or a whole
+shorter item.
+
+The automaton reads words as numbers of a few letters, and holds each item once, cut into
+blocks of ``BLOCK`` words.  Every window covers a whole block, so each occurrence of a
+window shows up as a block; the words beside the block then tell how far the item goes
+on.  That takes about 40 bytes of memory per byte of benchmark.  Words are compared by
+their 64-bit hashes, and lead back to their places in the original text.
 
 The automaton travels to every task.  Benchmarks beyond ``max_pattern_bytes`` are
-cut into blocks below it, and the documents pass one automaton per block; the
+cut into parts below it, and the documents pass one automaton per part; the
 results are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -27,7 +32,14 @@ from connlens.llm.session import prepare_text_session
 from connlens.sources.tables import read_table
 
 WINDOW = 13
-MAX_PATTERN_BYTES = 32 << 20
+#: The longest blocks of which every window holds a whole one, wherever it starts.
+BLOCK = (WINDOW + 1) // 2
+#: Words beside a block that a window with this block can reach.
+REACH = WINDOW - BLOCK
+MAX_PATTERN_BYTES = 16 << 20  # at most 2**23 words, within the numbers that 4 letters spell
+
+#: Pairs of a block in a text and its place in the benchmark that are compared at once.
+PAIRS = 1 << 20
 
 _RUN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int64()),
                   ("first_word", pa.int64())])
@@ -35,70 +47,130 @@ _TYPE = ("struct<n_words: long, runs: array<struct<start: long, end: long, n_wor
          "first_word: long>>, items: array<string>>")
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Normalised words of a text as UTF-8."""
-    return words.to_bytes(text).translate(words.ALNUM_FOLDED).split()
-
-
-def build_automaton(items: list[tuple[str, str | None]], window: int = WINDOW) -> ahocorasick.Automaton:
-    """An automaton over all windows; a shorter item is one window, an empty one none."""
-    owners: dict[str, tuple[int, set[str]]] = {}
-    for item_id, text in items:
-        found = split_words(text)
-        for k in range(max(1, len(found) - window + 1) if found else 0):
-            part = found[k:k + window]
-            key = (b" " + b" ".join(part) + b" ").decode("latin-1")
-            owners.setdefault(key, (len(part), set()))[1].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for key, (length, ids) in owners.items():
-        automaton.add_word(key, (length, tuple(i for i in ids if i is not None)))
-    if owners:
-        automaton.make_automaton()
-    return automaton
-
-
-def _runs(raw: bytes, hit: np.ndarray) -> list[dict]:
-    """Runs of hit words as code point ranges of the original text."""
-    _, starts, ends = words.word_hashes(raw.translate(words.ALNUM_FOLDED))
-    points = np.zeros(len(raw) + 1, dtype=np.int64)
-    np.cumsum((np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80, out=points[1:])
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
-    return [{"start": int(points[starts[a]]), "end": int(points[ends[b - 1]]), "n_words": int(b - a),
-             "first_word": int(a)} for a, b in zip(edges[::2], edges[1::2])]
-
-
-def scan(text: str | None, automaton: ahocorasick.Automaton, before: dict | None = None) -> dict:
-    """Hit words and items of one text, joined with what an earlier block found."""
+#: Letters that spell a word's number, of 6 bits each: few enough children for every node.
+LETTERS = 4
+
+
+def _spell(numbers: np.ndarray) -> str:
+    """Word numbers as text, ``LETTERS`` characters each."""
+    shifts = 6 * np.arange(LETTERS)
+    return ((numbers[:, None] >> shifts) & 63).astype(np.uint8).tobytes().decode("latin-1")
+
+
+class Passages:
+    """Benchmark items as word numbers, and the automaton over their blocks."""
+
+    def __init__(self, items: list[tuple[str | None, str | None]]):
+        texts = [words.word_hashes(words.to_bytes(text).translate(words.ALNUM_FOLDED))[0] for _, text in items]
+        self.ids = [item_id for item_id, _ in items]
+        self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        self.vocabulary = np.unique(np.concatenate([*texts, np.empty(0, np.uint64)]))
+        # Items lie one after the other, with gaps that equal no word (-1).
+        gap = np.full(WINDOW, -1, dtype=np.int64)
+        self.first = WINDOW + np.cumsum(np.append(0, self.sizes + WINDOW))[:-1]
+        self.stream = np.concatenate([gap, *(part for t in texts for part in (self.number(t), gap))])
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_search"}
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers from 1 of words that the benchmark has; 0 for all others."""
+        if not len(self.vocabulary):
+            return np.zeros(len(hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[at] == hashes, at + 1, 0)
+
+    @cached_property
+    def _search(self) -> tuple[ahocorasick.Automaton, list[tuple[int, np.ndarray]]]:
+        """The automaton, and for each of its patterns the length and all places; built once a process."""
+        places: dict[str, list[int]] = {}
+        stream = _spell(self.stream)
+        for first, size in zip(self.first.tolist(), self.sizes.tolist()):
+            length = size if size < WINDOW else BLOCK
+            for at in range(first, first + size - length + 1, length) if size else ():
+                places.setdefault(stream[LETTERS * at:LETTERS * (at + length)], []).append(at)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for k, key in enumerate(places):
+            automaton.add_word(key, k)
+        if places:
+            automaton.make_automaton()
+        return automaton, [(len(key) // LETTERS, np.array(at)) for key, at in places.items()]
+
+    def _blocks(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """First word and pattern of every block that occurs in ``text``."""
+        automaton, patterns = self._search
+        if not patterns:
+            return
+        for last, k in automaton.iter(_spell(text)):
+            end, between = divmod(last + 1, LETTERS)
+            if not between:  # else the letters of two words only look like another
+                yield end - patterns[k][0], k
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, set[str]]:
+        """Which words of a text lie in a window, and the ids of the items they belong to."""
+        numbers = self.number(hashes)
+        text, edges = None, None
+        items: set[int] = set()
+        batch, size = [], 0
+        for first, k in self._blocks(numbers):
+            if text is None:
+                text = np.pad(numbers, WINDOW)
+                edges = np.zeros(len(text) + 1, dtype=np.int64)
+            batch.append((first + WINDOW, k))
+            size += len(self._search[1][k][1])
+            if size >= PAIRS:
+                items |= self._extend(text, batch, edges)
+                batch, size = [], 0
+        if text is None:
+            return np.zeros(len(numbers), dtype=bool), set()
+        if batch:
+            items |= self._extend(text, batch, edges)
+        hit = np.cumsum(edges)[WINDOW:WINDOW + len(numbers)] > 0
+        return hit, {self.ids[i] for i in items if self.ids[i] is not None}
+
+    def _extend(self, text: np.ndarray, batch: list[tuple[int, int]], edges: np.ndarray) -> set[int]:
+        """Follow blocks into the words beside them, and mark long enough ones in ``edges``."""
+        patterns = self._search[1]
+        counts = [len(patterns[k][1]) for _, k in batch]
+        here = np.repeat([first for first, _ in batch], counts)
+        length = np.repeat([patterns[k][0] for _, k in batch], counts)
+        there = np.concatenate([patterns[k][1] for _, k in batch])
+        item = np.searchsorted(self.first, there, side="right") - 1
+        left, right = np.zeros(len(here), np.int64), np.zeros(len(here), np.int64)
+        for step in range(REACH):
+            left += (left == step) & (text[here - step - 1] == self.stream[there - step - 1])
+            right += (right == step) & (text[here + length + step] == self.stream[there + length + step])
+        whole = left + length + right >= np.minimum(self.sizes[item], WINDOW)
+        np.add.at(edges, (here - left)[whole], 1)
+        np.add.at(edges, (here + length + right)[whole], -1)
+        return set(np.unique(item[whole]).tolist())
+
+
+def scan(text: str | None, passages: Passages, before: dict | None = None) -> dict:
+    """Hit words and items of one text, joined with what an earlier part of the benchmark found."""
     raw = words.to_bytes(text)
-    found = raw.translate(words.ALNUM_FOLDED).split()
-    items = set(before["items"]) if before else set()
-    hits = []
-    if found and len(automaton):
-        joined = b" " + b" ".join(found) + b" "
-        hits = list(automaton.iter(joined.decode("latin-1")))
+    hashes, starts, ends = words.word_hashes(raw.translate(words.ALNUM_FOLDED))
+    hit, items = passages.find(hashes)
     runs = before["runs"] if before else []
-    if hits:
-        spaces = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
-        hit = np.zeros(len(found), dtype=bool)
+    if hit.any():
         for run in runs:
             hit[run["first_word"]:run["first_word"] + run["n_words"]] = True
-        last = np.searchsorted(spaces, [end for end, _ in hits])
-        for word, (_, (length, ids)) in zip(last, hits):
-            hit[word - length:word] = True
-            items.update(ids)
-        runs = _runs(raw, hit)
-    return {"n_words": len(found), "runs": runs, "items": sorted(items)}
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
+        first, stop = edges[::2], edges[1::2]
+        points = words.points_before(raw, np.stack([starts[first], ends[stop - 1]], axis=1).ravel())
+        runs = [{"start": a, "end": b, "n_words": n, "first_word": w} for a, b, n, w in
+                zip(points[::2].tolist(), points[1::2].tolist(), (stop - first).tolist(), first.tolist())]
+    return {"n_words": len(hashes), "runs": runs, "items": sorted(items.union(before["items"] if before else ()))}
 
 
-def _scanner(patterns):
-    """A column function that scans texts for one block of benchmark items."""
+def _scanner(passages):
+    """A column function that scans texts for one part of the benchmark."""
     kind = pa.struct([("n_words", pa.int64()), ("runs", pa.list_(_RUN)), ("items", pa.list_(pa.string()))])
 
     @F.arrow_udf(_TYPE)
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = build_automaton(patterns.value)
         for texts, before in batches:
-            yield pa.array([scan(t.as_py(), automaton, b.as_py()) for t, b in zip(texts, before)], kind)
+            yield pa.array([scan(t.as_py(), passages.value, b.as_py()) for t, b in zip(texts, before)], kind)
 
     return run
 
@@ -116,8 +188,8 @@ def benchmark_hits(docs: DataFrame, text_col: str, benchmark: DataFrame, item_co
     column = F.lit(None).cast(_TYPE)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        patterns = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part.collect()])
-        column = _scanner(patterns)(F.col(text_col), column)
+        passages = docs.sparkSession.sparkContext.broadcast(Passages([tuple(r) for r in part.collect()]))
+        column = _scanner(passages)(F.col(text_col), column)
     return column
 
 

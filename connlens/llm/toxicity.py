@@ -45,8 +45,8 @@ class Sentences:
         hashes[1:][hashes[1:, 0] == hashes[:-1, 0]] = 0  # a word said again adds nothing
         self.index = features(hashes)
         doc = np.searchsorted(text_starts, self.starts, side="right") - 1
-        stops = np.cumsum(_ENDS[np.frombuffer(buffer, dtype=np.uint8)])
-        number = (stops[self.starts] if len(doc) else doc) + doc
+        stops = np.flatnonzero(_ENDS[np.frombuffer(buffer, dtype=np.uint8)])
+        number = np.searchsorted(stops, self.starts, side="right") + doc
         self.first = np.flatnonzero(np.diff(number, prepend=-1))
         self.doc = doc[self.first]
 
@@ -109,13 +109,16 @@ def score_texts(texts: list[str | None], model: np.ndarray) -> list[dict]:
         scores = noisy_or(logits, part.doc, len(starts) - 1)
         found: list[list[dict]] = [[] for _ in scores]
         last = np.append(part.first[1:], len(part.index)) - 1
-        for k in np.flatnonzero(logits >= 0):
-            doc = part.doc[k]
-            begin, end = part.starts[part.first[k]], part.ends[last[k]]
-            before = len(buffer[starts[doc]:begin].decode("utf-8", "replace"))
-            found[doc].append({"start": before,
-                               "end": before + len(buffer[begin:end].decode("utf-8", "replace")),
-                               "score": float(1 / (1 + np.exp(-logits[k])))})
+        bad = np.flatnonzero(logits >= 0)
+        doc = part.doc[bad]
+        edges = np.stack([starts[doc], part.starts[part.first[bad]], part.ends[last[bad]]], axis=1)
+        # One walk over the buffer counts the code points before all of them.
+        order = np.argsort(edges, axis=None, kind="stable")
+        points = np.empty(edges.size, np.int64)
+        points[order] = words.points_before(buffer, edges.ravel()[order])
+        for k, text, (origin, begin, end) in zip(bad, doc, points.reshape(-1, 3).tolist()):
+            found[text].append({"start": begin - origin, "end": end - origin,
+                                "score": float(1 / (1 + np.exp(-logits[k])))})
         out += [{"score": float(s), "sentences": f} for s, f in zip(scores, found)]
     return out
 

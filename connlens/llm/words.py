@@ -51,21 +51,53 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-class _PowerTable:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+class _Sums:
+    """Sums of bytes times powers of the hash base, up to any byte of a buffer.
 
-    def __init__(self):
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 2 * _CHUNK_BYTES)
-            self.up = _powers(_BASE, size)
-            self.down = _powers(pow(_BASE, -1, 1 << 64), size)
-        return self.up[:n], self.down[:n]
+    The buffer is summed piece by piece, so memory does not grow with its length, and
+    the tables of powers stay as long as one piece.
+    """
 
+    PIECE = 2 * _CHUNK_BYTES
+    INVERSE = pow(_BASE, -1, 1 << 64)
 
-_TABLE = _PowerTable()
+    def __init__(self):
+        self.up = self.down = None
+
+    def _running(self, part: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * self.up[:len(part)], out=total[1:])
+        return total
+
+    def upto(self, chars: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
+        """For each ascending array of places, the sums of all bytes before them."""
+        if self.up is None:
+            self.up, self.down = _powers(_BASE, self.PIECE), _powers(self.INVERSE, self.PIECE)
+        if len(chars) < self.PIECE:
+            total = self._running(chars)
+            return [total[p] for p in places]
+        out = [np.empty(len(p), np.uint64) for p in places]
+        carry = 0
+        for at in range(0, len(chars) + 1, self.PIECE):
+            part = chars[at:at + self.PIECE]
+            total = self._running(part)
+            scale = pow(_BASE, at, 1 << 64)
+            for wanted, sums in zip(places, out):
+                a, b = np.searchsorted(wanted, [at, at + self.PIECE])
+                sums[a:b] = total[wanted[a:b] - at] * np.uint64(scale) + np.uint64(carry)
+            carry = (carry + scale * int(total[-1])) % (1 << 64)
+        return out
+
+    def shift(self, starts: np.ndarray) -> np.ndarray:
+        """Factors that make a word's hash the same wherever the word starts."""
+        if starts[-1] < self.PIECE:
+            return self.down[starts]
+        piece, within = np.divmod(starts, self.PIECE)
+        factors = _powers(pow(self.INVERSE, self.PIECE, 1 << 64), int(piece[-1]) + 1)
+        return self.down[within] * factors[piece]
+
+
+_SUMS = _Sums()
 
 
 def word_hashes(buffer: bytes, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,18 +113,24 @@ def word_hashes(buffer: bytes, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarr
     if not len(starts):
         return np.empty((0, 1 + len(prefixes)) if prefixes else 0, np.uint64), starts, ends
     chars = chars[1:-1]
-    up, down = _TABLE.upto(len(chars))
-    total = np.zeros(len(chars) + 1, dtype=np.uint64)
-    np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
-    found = mix((total[ends] - total[starts]) * down[starts])
+    cuts = [np.minimum(starts + n, len(chars)) for n in prefixes]
+    before, after, *cut = _SUMS.upto(chars, [starts, ends, *cuts])
+    shift = _SUMS.shift(starts)
+    found = mix((after - before) * shift)
     if prefixes:
-        cut = [np.where(ends - starts > n, mix((total[np.minimum(starts + n, len(chars))] - total[starts])
-                                               * down[starts] + np.uint64(n)), np.uint64(0))
-               for n in prefixes]
-        found = np.stack([found, *cut], axis=1)
+        parts = [np.where(ends - starts > n, mix((sums - before) * shift + np.uint64(n)), np.uint64(0))
+                 for n, sums in zip(prefixes, cut)]
+        found = np.stack([found, *parts], axis=1)
     return found, starts, ends
 
 
+def points_before(buffer: bytes, places: np.ndarray) -> np.ndarray:
+    """How many code points of UTF-8 text start before each of the ascending bytes ``places``."""
+    leads = (np.frombuffer(buffer, dtype=np.uint8) & 0xC0) != 0x80
+    places = np.asarray(places, dtype=np.int64)
+    return np.cumsum([np.count_nonzero(leads[a:b]) for a, b in zip(np.append(0, places[:-1]), places)], dtype=np.int64)
+
+
 def chunks(texts: list[bytes], table: bytes) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
     """Join texts into buffers of about a megabyte.
 
