@@ -1,4 +1,4 @@
-"""How far servers are loaded and probed: open connections over time, and access after failures."""
+"""How servers are loaded, probed and lost: open connections over time, access after failures, outages."""
 
 from __future__ import annotations
 
@@ -69,6 +69,41 @@ def access_after_failures(conn: DataFrame, window_hours: int = 24, min_failed: i
                     F.timestamp_micros("last").alias("last_failed_at")))
 
 
+def service_outages(conn: DataFrame, min_failed: int = 3) -> DataFrame:
+    """Times in which a server port answered nobody: since when, how long, and who noticed.
+
+    An outage is all failed TCP attempts after one completed connection and before the
+    next, if there are at least ``min_failed``.  Failures at the very time of an answer, or
+    before the first one, belong to none; repeated rows count once.  ``recovered_at`` is
+    null while the port is still silent.  Each failure looks up the answer before it, and
+    each outage the one after it, by running maxima, so a busy port spreads over many tasks.
+    """
+    port, none = ["resp_h", "resp_p"], F.lit(None).cast("long")
+    tcp, at = conn.where(D.is_proto("tcp")), F.unix_micros("ts").alias("at")
+    answers = tcp.where("conn_state = 'SF'").select(*port, at).distinct()
+    failed = (tcp.where(F.col("conn_state").isin(*FAILED_STATES)).select("uid", "ts", "orig_h", *port).distinct()
+              .select(*port, at, "orig_h"))
+    rows = failed.withColumn("answer", none).unionByName(
+        answers.select(*port, "at", F.lit(None).cast("string").alias("orig_h"), F.col("at").alias("answer")))
+    # An answer at the time of a failure comes first, so that the failure sees it.
+    outages = (running(rows.withColumn("kind", F.col("orig_h").isNotNull()), port, ["at", "kind"], greatest=["answer"])
+               .where("kind AND answer < at").groupBy(*port, "answer")
+               .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n_failed"),
+                    F.count_distinct("orig_h").alias("n_sources"))
+               .where(F.col("n_failed") >= min_failed))
+    # Backwards in time, the greatest negated answer before an outage's last failure is the next answer.
+    found = F.struct("answer", "first", "last", "n_failed", "n_sources")
+    asked = outages.select(*port, (-F.col("last")).alias("at"), found.alias("outage"), none.alias("next"))
+    later = answers.join(outages.select(*port).distinct(), port, "left_semi").select(
+        *port, (-F.col("at")).alias("at"), F.lit(None).cast(asked.schema["outage"].dataType).alias("outage"),
+        (-F.col("at")).alias("next"))
+    moment = lambda micros, name: F.timestamp_micros(micros).alias(name)
+    return (running(asked.unionByName(later), port, ["at"], greatest=["next"]).where("outage IS NOT NULL")
+            .select(*port, moment("outage.answer", "last_answer_at"), moment("outage.first", "first_failed_at"),
+                    moment("outage.last", "last_failed_at"), moment(-F.col("next"), "recovered_at"),
+                    "outage.n_failed", "outage.n_sources"))
+
+
 def _conn(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return read_conn_log(spark, data_dir)
@@ -84,6 +119,11 @@ def access_after_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_after_failures(_conn(spark, data_dir))
 
 
+def service_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each server port stopped answering, for how long, and how many clients noticed."""
+    return service_outages(_conn(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), used by the tests.
 
@@ -109,3 +149,16 @@ SELECT s.uid, s.ts, s.orig_h, s.resp_h, s.resp_p, count(*) AS n_failed, max(f.ts
 FROM t s JOIN t f ON s.orig_h = f.orig_h AND s.resp_h = f.resp_h AND f.ts < s.ts AND f.ts >= s.ts - INTERVAL 24 HOUR
 WHERE s.ok AND NOT f.ok GROUP BY ALL HAVING count(*) >= 3
 """
+
+SERVICE_OUTAGES_SQL = """
+WITH f AS (
+  SELECT DISTINCT uid, ts, orig_h, resp_h, resp_p FROM conn_log WHERE proto = 'tcp' AND conn_state IN ('S0', 'REJ')
+), a AS (
+  SELECT *, lead(ts) OVER (PARTITION BY resp_h, resp_p ORDER BY ts) AS next
+  FROM (SELECT DISTINCT resp_h, resp_p, ts FROM conn_log WHERE proto = 'tcp' AND conn_state = 'SF')
+)
+SELECT a.resp_h, a.resp_p, a.ts AS last_answer_at, min(f.ts) AS first_failed_at, max(f.ts) AS last_failed_at,
+       a.next AS recovered_at, count(*) AS n_failed, count(DISTINCT f.orig_h) AS n_sources
+FROM a JOIN f ON a.resp_h = f.resp_h AND a.resp_p = f.resp_p AND f.ts > a.ts AND (a.next IS NULL OR f.ts < a.next)
+GROUP BY a.resp_h, a.resp_p, a.ts, a.next HAVING count(*) >= 3
+"""

@@ -146,3 +146,29 @@ def test_anonymized_copy_keeps_all_else(spark, small_dir):
     rest = [c for c in conn.columns if c not in ("orig_h", "resp_h")]
     assert copy.select(rest).exceptAll(conn.select(rest)).isEmpty()
     assert copy.join(conn.select("orig_h").distinct(), "orig_h", "left_semi").count() < conn.count() / 10
+
+
+def test_outages_lie_between_answers(spark):
+    """Across midnight; a failure at the time of an answer and one before the first answer count nowhere."""
+    rows = [("SF", 0, "a"), ("S0", 5, "a"), ("REJ", 900, "b"), ("S0", 900, "b"), ("S0", 100_000, "a"), ("SF", 100_001, "c"),
+            ("S0", 100_001, "a"), ("S0", 100_002, "a"), ("REJ", 100_003, "a"), ("SF", 100_004, "c"),
+            ("REJ", 100_005, "a"), ("S0", 100_006, "d"), ("S0", 100_007, "a"), ("S0", -5, "a"), ("RSTO", 6, "a")]
+    conn = spark.createDataFrame([(f"u{k}", at(t), o, "s", 80, "tcp", state) for k, (state, t, o) in enumerate(rows)] * 2,
+                                 "uid string, ts timestamp, orig_h string, resp_h string, resp_p int, proto string, "
+                                 "conn_state string")
+    got = [(seconds(r.last_answer_at), seconds(r.first_failed_at), seconds(r.last_failed_at),
+            r.recovered_at and seconds(r.recovered_at), r.n_failed, r.n_sources)
+           for r in exposure.service_outages(conn).orderBy("last_answer_at").collect()]
+    assert got == [(0, 5, 100_000, 100_001, 4, 2), (100_004, 100_005, 100_007, None, 3, 2)]
+
+
+def test_bandwidth_spreads_bytes_over_open_time(spark):
+    rows = [("x", "f1", 0, LOCAL, "r", 100, 10, "600"), ("x", "f0", 0, LOCAL, "r", 7, 7, "9"),  # an older copy
+            ("y", "f1", 1500, "r", LOCAL, 40, None, None), ("z", "f1", 1799, LOCAL, LOCAL, 3, 4, "1"),
+            ("o", "f1", 9000, "r", "q", 5, 5, "5")]
+    schema = ("uid string, log_file string, ts timestamp, orig_h string, resp_h string, orig_bytes long, "
+              "resp_bytes long, duration decimal(18,6)")
+    conn = spark.createDataFrame([(u, f, at(t), a, b, o, r, d and Decimal(d)) for u, f, t, a, b, o, r, d in rows], schema)
+    got = [(seconds(r.slot_start), r.received, r.sent) for r in accounts.bandwidth_timeline(conn).orderBy("slot_start").collect()]
+    assert got == [(0, 5, 50), (300, 5, 50), (600, 0, 0), (900, 0, 0), (1200, 0, 0), (1500, 47, 7)]
+    assert accounts.bandwidth_timeline(conn.limit(0)).count() == 0

@@ -38,6 +38,7 @@ CASES = [
     (graphs, n) for n in ("host_components", "reachable_from_local")
 ] + [
     (exposure, "server_peak_load"), (exposure, "access_after_failures"), (accounts, "traffic_accounts"),
+    (exposure, "service_outages"), (accounts, "bandwidth_timeline"),
     (shipping, "shipping_audit")
 ] + [
     (building_blocks, n) for n in (
