@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from connlens.llm import words
 from connlens.llm.session import prepare_text_session
-from connlens.llm.training import FEATURES, Adam, features, frequent, labelled_sample
+from connlens.llm.training import FEATURES, Adam, documents_with, features, labelled_sample
 from connlens.sources.tables import read_table
 
 #: Labelled documents that a model is fitted on, at most about this many.
@@ -66,10 +66,14 @@ def noisy_or(logits: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
 def fit(rows: list, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of words and a bias from (text, label) rows."""
     index, first, doc, size = [], [], [], 0
+    spread = np.zeros(FEATURES, dtype=np.int64)
     texts = [words.to_bytes(text) for text, _ in rows]
     for start, _, buffer, starts in words.chunks(texts, None):
         part = Sentences(buffer, starts)
-        index.append(part.index)
+        # A buffer holds whole texts, so the documents of each word add up.
+        of_word = np.repeat(part.doc, np.diff(part.first, append=len(part.index)) * part.index.shape[1])
+        spread += documents_with(part.index.ravel(), of_word)
+        index.append(part.index.astype(np.int32))
         first.append(part.first + size)
         doc.append(part.doc + start)
         size += len(part.index)
@@ -81,7 +85,7 @@ def fit(rows: list, rounds: int = ROUNDS) -> np.ndarray:
     columns = index.shape[1]
     sentence = np.repeat(np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=size)), columns)
     index = index.ravel()
-    known = frequent(index, doc[sentence], MIN_DOCS_PER_WORD)
+    known = spread >= MIN_DOCS_PER_WORD
     known[0] = False
     kept = known[index]
     index, sentence = index[kept], sentence[kept]

@@ -47,11 +47,15 @@ def features(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> _SHIFT).astype(np.int64)
 
 
+def documents_with(index: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For every feature, the number of documents (owners) that it occurs in."""
+    pairs = np.unique(index * (int(owner.max(initial=0)) + 1) + owner)
+    return np.bincount(pairs // (int(owner.max(initial=0)) + 1), minlength=FEATURES)
+
+
 def frequent(index: np.ndarray, owner: np.ndarray, least: int) -> np.ndarray:
     """A mask over all features: those that occur in at least ``least`` documents."""
-    pairs = np.unique(index * (int(owner.max(initial=0)) + 1) + owner)
-    docs = np.bincount(pairs // (int(owner.max(initial=0)) + 1), minlength=FEATURES)
-    return docs >= least
+    return documents_with(index, owner) >= least
 
 
 class Adam:
