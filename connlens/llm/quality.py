@@ -14,7 +14,7 @@ the fixed bands only bound what no label speaks for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from connlens.llm import words
 from connlens.llm.session import prepare_text_session
-from connlens.llm.training import labelled_sample
+from connlens.operators.ranking import global_positions
+from connlens.session import stored
 from connlens.sources.tables import read_table
 
 #: (least length in bytes, least ratio, greatest ratio); shorter texts are not judged.
@@ -39,8 +40,6 @@ ASCII_LEAST = ((150, 1.05), (200, 1.085), (300, 1.14), (450, 1.215), (600, 1.255
 #: Share of a text's bytes that may lie in chunks outside their limits.
 CHUNK_SHARE = 0.3
 
-#: Documents labelled good that limits are learnt from, at most about this many.
-MAX_TRAINING_DOCS = 20_000
 #: Lengths are grouped in steps of half a doubling; a step with fewer good texts is not learnt from.
 LEAST_TEXTS = 40
 #: Share of the good texts of a length that the limit lets through, and the room above them.
@@ -109,15 +108,11 @@ def within_bands(size: int, ratio: float, odd_chunks: float) -> bool:
 
 
 class LearntLimits:
-    """The greatest ratio of good text by its length, from (bytes, ratio) pairs of good texts."""
+    """The greatest ratio of good text by its length, from (step, mean log2 of its lengths, ratio) of each step."""
 
-    def __init__(self, good: list[tuple[int, float]]):
-        size, ratio = np.array(good, dtype=float).reshape(-1, 2).T
-        step = np.floor(2 * np.log2(np.maximum(size, 1)))
-        steps = [k for k in np.unique(step) if (step == k).sum() >= LEAST_TEXTS]
-        self.places = np.array([np.log2(size[step == k]).mean() for k in steps])
-        self.ratios = np.array([np.quantile(ratio[step == k], LET_THROUGH) * ROOM for k in steps])
-        self.least, self.most = (2 ** (steps[0] / 2), 2 ** ((steps[-1] + 1) / 2)) if steps else (np.inf, 0)
+    def __init__(self, learnt: Iterable[tuple[int, float, float]] = ()):
+        steps, self.places, self.ratios = np.array(sorted(learnt), dtype=float).reshape(-1, 3).T
+        self.least, self.most = (2 ** (steps[0] / 2), 2 ** ((steps[-1] + 1) / 2)) if len(steps) else (np.inf, 0)
 
     def allow(self, size: int, ratio: float) -> bool:
         """Whether good texts of this length reach the ratio; lengths without enough of them are not judged."""
@@ -125,12 +120,27 @@ class LearntLimits:
 
 
 def learn_limits(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LearntLimits:
-    """Limits from the documents whose ids are in ``good``; tasks compress them, the driver gets two numbers each."""
-    def figures(text: str) -> Column:
-        return F.struct(F.octet_length(text).alias("size"), quality_measures(text).alias("q"))
+    """Limits from all documents whose ids are in ``good``.
 
-    rows = labelled_sample(docs, good, F.lit(1), MAX_TRAINING_DOCS, id_col, text_col, content=figures)
-    return LearntLimits([(found["size"], found["q"]["ratio"]) for found, _ in rows if found["q"]["kept"]])
+    Tasks compress the texts, and only lengths and ratios are moved and sorted; the driver gets
+    three numbers for each step of length.
+    """
+    measured = docs.select(F.col(id_col).alias("_id"), F.octet_length(text_col).alias("size"),
+                           quality_measures(text_col).alias("q"))
+    known = good.select(F.col(id_col).alias("_id")).distinct()
+    place = F.log2(F.greatest("size", F.lit(1)))
+    texts = (stored(measured.join(known, "_id").select("size", "q.ratio", "q.kept"), "good-texts").where("kept")
+             .select(F.floor(2 * place).alias("step"), place.alias("place"), "ratio"))
+    ordered = global_positions(texts, ["step", "ratio"])
+    steps = (ordered.groupBy("step").agg(F.count(F.lit(1)).alias("n"), F.avg("place").alias("place"),
+                                         F.min("pos").alias("first")).where(F.col("n") >= LEAST_TEXTS))
+    # The quantile lies between two neighbours in the order of a step's ratios.
+    at = (F.col("n") - 1) * LET_THROUGH
+    around = (ordered.select("step", "ratio", "pos").join(F.broadcast(steps), "step")
+              .where((F.col("pos") - F.col("first")).between(F.floor(at), F.floor(at) + 1))
+              .groupBy("step", "place", (at - F.floor(at)).alias("share"))
+              .agg(F.min("ratio").alias("low"), F.max("ratio").alias("high")).collect())
+    return LearntLimits((r.step, r.place, (r.low + (r.high - r.low) * r.share) * ROOM) for r in around)
 
 
 def _measure(texts: list[str | None], limits: LearntLimits) -> pa.StructArray:
@@ -159,7 +169,7 @@ def quality_measures(text: str | Column, limits: LearntLimits | None = None) ->
     with fewer than 20 words, or with over 30 % of its words in repeated 8-word
     windows.  Null and empty texts have no words and fail.
     """
-    limits = limits or LearntLimits([])
+    limits = limits or LearntLimits()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

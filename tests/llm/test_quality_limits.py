@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from connlens.llm import quality
 from connlens.llm.session import prepare_text_session
 
@@ -26,3 +29,19 @@ def test_limits_refuse_what_compresses_more_than_good_text(spark):
     # Without labels, or with too few for any length, only the fixed bands decide.
     few = quality.keep_good(docs, good=good.limit(5)).count()
     assert few == quality.keep_good(docs).count() > len(kept)
+
+
+def test_limits_come_from_every_good_document(spark):
+    prepare_text_session(spark)
+    word = F.substring(F.sha2(F.concat_ws("-", "doc_id", "k"), 256), 1, 2 + F.pmod("doc_id", F.lit(5)))
+    docs = (spark.range(25_000).withColumnRenamed("id", "doc_id").repartition(8)
+            .withColumn("k", F.explode(F.sequence(F.lit(1), 25 + F.pmod("doc_id", F.lit(30)))))
+            .groupBy("doc_id").agg(F.concat_ws(" ", F.collect_list(word)).alias("text"))).cache()
+    limits = quality.learn_limits(docs, docs.select("doc_id").union(docs.select("doc_id").limit(9)))
+    rows = quality.quality_report(docs).join(docs, "doc_id").where("kept").select(F.octet_length("text"), "ratio").collect()
+    size, ratio = np.array(rows, dtype=float).T
+    step = np.floor(2 * np.log2(size))
+    steps = [k for k in np.unique(step) if (step == k).sum() >= quality.LEAST_TEXTS]
+    assert len(rows) > 20_000 and len(steps) > 2
+    assert np.allclose(limits.places, [np.log2(size[step == k]).mean() for k in steps], rtol=1e-12)
+    assert np.allclose(limits.ratios, [np.quantile(ratio[step == k], 0.995) * quality.ROOM for k in steps], rtol=1e-12)
