@@ -3,9 +3,10 @@
 Two kinds of input:
 
 * shipped logs, as text or as tables of their lines (see ``logs``), taken in
-  the order in which they land (``maxFilesPerTrigger``); and
+  the order in which they land; and
 * typed connection records (conn_log rows), in any order.
 
+A micro-batch takes files up to a number of bytes, or of files where that is asked for.
 Line jobs run each micro-batch through ``foreachBatch``: what was taken before
 is kept beside the checkpoint, so re-shipped logs count once, and every write is
 keyed by the batch id so a replayed batch rewrites the same output.  Counting jobs over connection records use
@@ -36,7 +37,7 @@ from connlens.plans.reports import ENDPOINT_COLUMNS, LATEST_TIE_BREAK, REPORT_CO
 from connlens.session import shuffle_partitions, stored
 from connlens.sources.ingest import classify_lines, rejected_rows, typed_columns, typed_rows
 from connlens.sources.tables import CONN_LOG_SCHEMA
-from connlens.streaming.logs import LineTables, TextLogs
+from connlens.streaming.logs import LineTables, TextLogs, landing_reader
 from connlens.streaming.state import BatchLog, VersionedTable
 
 PANEL_KEY_SCHEMA = "panel string, ip string, port int, n_conn bigint"
@@ -49,12 +50,9 @@ REPORT_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in REPORT_COLUMNS)
 # Sources
 
 
-def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
+def conn_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed connection records from landing files."""
-    return (spark.readStream.schema(CONN_LOG_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("maxFileAge", "3650d")
-            .parquet(landing_dir))
+    return landing_reader(spark, max_files_per_trigger).schema(CONN_LOG_SCHEMA).parquet(landing_dir)
 
 
 def _start(spark: SparkSession, df_or_writer, checkpoint: str, trigger: dict | None,
@@ -78,7 +76,7 @@ def _start(spark: SparkSession, df_or_writer, checkpoint: str, trigger: dict | N
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, conn_dir: str,
                         quarantine_dir: str | None = None, trigger: dict | None = None,
-                        max_files_per_trigger: int = 100,
+                        max_files_per_trigger: int | None = None,
                         state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
     """Type newly arrived lines into ``conn_dir``; rejects go to ``quarantine_dir``.
 
@@ -99,7 +97,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             quarantine_dir: str, trigger: dict | None = None,
-                            max_files_per_trigger: int = 100,
+                            max_files_per_trigger: int | None = None,
                             state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
     """Append every malformed line (with its reason) to ``quarantine_dir``."""
     return start_ingest_stream(spark, landing_dir, state_dir, "", quarantine_dir, trigger,
@@ -185,7 +183,7 @@ def _numbered_latest(newest: DataFrame) -> DataFrame:
 def start_top_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                             out_dir: str, local_ip: str = LOCAL_IP, k: int = 10,
                             trigger: dict | None = None,
-                            max_files_per_trigger: int = 100,
+                            max_files_per_trigger: int | None = None,
                             state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
     """Keep the four top-``k`` count panels current; republished every batch."""
     report = RunningReport(spark, state_dir, source, local_ip)
@@ -206,7 +204,7 @@ def read_versioned(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 def start_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                         local_ip: str = LOCAL_IP, n: int = 50, trigger: dict | None = None,
-                        max_files_per_trigger: int = 100,
+                        max_files_per_trigger: int | None = 100,
                         state_partitions: int | None = None, source=LineTables()) -> StreamingQuery:
     """Keep the three newest-``n`` lists current (state: at most 3n rows)."""
     report = RunningReport(spark, state_dir, source, local_ip, latest_dir=out_dir)
@@ -226,7 +224,7 @@ def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_live_report(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                       host_names: Callable[[], DataFrame] | None = None, local_ip: str = LOCAL_IP, n: int = 50,
-                      k: int = 10, every: str | None = "90 seconds", max_files_per_trigger: int = 1000,
+                      k: int = 10, every: str | None = "90 seconds", max_files_per_trigger: int | None = 1000,
                       state_partitions: int | None = None, source=TextLogs()) -> StreamingQuery:
     """Keep the seven-panel report current while logs land; see ``read_live_report``.
 
@@ -263,7 +261,7 @@ def read_live_report(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                out_dir: str, local_ip: str = LOCAL_IP,
                                trigger: dict | None = None,
-                               max_files_per_trigger: int = 100,
+                               max_files_per_trigger: int | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
     """TCP rows per UTC hour and direction, with no lateness limit.
 
@@ -289,7 +287,7 @@ def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
 def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                              out_dir: str, min_targets: int = 50,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int = 100,
+                             max_files_per_trigger: int | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Alert when a source touches ``min_targets`` distinct host:port pairs in a day.
 
@@ -340,7 +338,7 @@ def read_scan_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                        archive_dir: str, trigger: dict | None = None,
-                       max_files_per_trigger: int = 100,
+                       max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch into the one-row-per-uid archive.
 
@@ -358,7 +356,7 @@ def start_dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
 def start_sessions_stream(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                           local_ip: str = LOCAL_IP, gap_minutes: float = 30.0,
                           trigger: dict | None = None,
-                          max_files_per_trigger: int = 100,
+                          max_files_per_trigger: int | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Per-source sessions of incoming TCP rows, with late rows merging sessions.
 

@@ -11,26 +11,40 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from connlens.session import stored
 from connlens.sources.tables import CONN_LINES_SCHEMA
 from connlens.streaming.state import BatchLog, VersionedTable
 
+#: Bytes of files that a micro-batch takes.  Each batch has fixed costs, so small logs are taken together.
+BYTES_PER_BATCH = 1 << 30
+#: Tasks for each core that list a landing folder.
+LISTINGS_PER_CORE = 4
 #: Lines of a log in which one task looks for gaps.
 LINES_AT_ONCE = 1 << 18
 
 
+def landing_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of landed files that takes ``max_files`` at a time, or ``BYTES_PER_BATCH`` when None.
+
+    Spark lists a landing folder with a task for each subfolder or file unless told otherwise, which
+    takes longer than reading small logs; here a task lists many.
+    """
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(LISTINGS_PER_CORE * spark.sparkContext.defaultParallelism))
+    name, most = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.option(name, most).option("maxFileAge", "3650d")
+
+
 class LineTables:
     """Parquet files of (file_id, path, line_no, line) rows, any number of them per log.
 
     A line is known by its log's path and its number.
     """
 
-    def stream(self, spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
-        return (spark.readStream.schema(CONN_LINES_SCHEMA)
-                .option("maxFilesPerTrigger", max_files_per_trigger)
-                .option("maxFileAge", "3650d")
-                .parquet(landing_dir))
+    def stream(self, spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+        return landing_reader(spark, max_files_per_trigger).schema(CONN_LINES_SCHEMA).parquet(landing_dir)
 
     def new_lines(self, spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
         """The batch's lines minus those taken before.
@@ -69,11 +83,9 @@ class TextLogs:
     def __init__(self, name: Callable[[Column], Column] = file_name):
         self.name = name
 
-    def stream(self, spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
-        return (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
-                .option("maxFilesPerTrigger", max_files_per_trigger)
-                .option("maxFileAge", "3650d")
-                .text(landing_dir)
+    def stream(self, spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+        return (landing_reader(spark, max_files_per_trigger).option("lineSep", "\n")
+                .option("recursiveFileLookup", "true").text(landing_dir)
                 .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                         F.col("value").alias("line")))
 

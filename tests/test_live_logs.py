@@ -11,7 +11,7 @@ from connlens.plans import reports
 from connlens.sources import ingest
 from connlens.streaming import jobs
 from connlens.streaming.logs import LineTables, TextLogs
-from connlens.streaming.state import VersionedTable
+from connlens.streaming.state import VersionedTable, list_versions
 
 PANEL = [name for name, _ in reports.REPORT_COLUMNS if name != "generated_at"]
 
@@ -145,3 +145,14 @@ def test_text_and_table_streams_agree(spark, logs, wanted, tmp_path):
     typed = ingest.conn_ingest(spark.createDataFrame(rows, "path string, line_no bigint, line string"))
     assert jobs.read_batches(spark, conn).exceptAll(typed).count() == 0
     assert jobs.read_batches(spark, conn).count() == typed.count()
+
+
+def test_small_logs_are_taken_together(spark, tmp_path):
+    """Batches have fixed costs, so their number follows the bytes that landed, not the number of logs."""
+    landing = str(tmp_path / "landing")
+    for k in range(1010):
+        write_log(landing, f"conn.{k:04d}.log", made_log(k, 1))
+    for name, start in (("top", jobs.start_top_counts_stream),):
+        out = str(tmp_path / name)
+        finish(start(spark, landing, out + "-state", out, source=TextLogs()))
+        assert len(list_versions(spark, out)) == 1
