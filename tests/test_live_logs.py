@@ -152,7 +152,7 @@ def test_small_logs_are_taken_together(spark, tmp_path):
     landing = str(tmp_path / "landing")
     for k in range(1010):
         write_log(landing, f"conn.{k:04d}.log", made_log(k, 1))
-    for name, start in (("top", jobs.start_top_counts_stream),):
+    for name, start in (("top", jobs.start_top_counts_stream), ("latest", jobs.start_latest_stream)):
         out = str(tmp_path / name)
         finish(start(spark, landing, out + "-state", out, source=TextLogs()))
         assert len(list_versions(spark, out)) == 1
