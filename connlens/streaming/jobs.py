@@ -224,7 +224,7 @@ def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_live_report(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str,
                       host_names: Callable[[], DataFrame] | None = None, local_ip: str = LOCAL_IP, n: int = 50,
-                      k: int = 10, every: str | None = "90 seconds", max_files_per_trigger: int | None = 1000,
+                      k: int = 10, every: str | None = "90 seconds", max_files_per_trigger: int | None = None,
                       state_partitions: int | None = None, source=TextLogs()) -> StreamingQuery:
     """Keep the seven-panel report current while logs land; see ``read_live_report``.
 

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,7 +153,8 @@ def test_small_logs_are_taken_together(spark, tmp_path):
     landing = str(tmp_path / "landing")
     for k in range(1010):
         write_log(landing, f"conn.{k:04d}.log", made_log(k, 1))
-    for name, start in (("top", jobs.start_top_counts_stream), ("latest", jobs.start_latest_stream)):
+    for name, start in (("top", jobs.start_top_counts_stream), ("latest", jobs.start_latest_stream),
+                        ("report", partial(jobs.start_live_report, every=None))):
         out = str(tmp_path / name)
         finish(start(spark, landing, out + "-state", out, source=TextLogs()))
         assert len(list_versions(spark, out)) == 1
