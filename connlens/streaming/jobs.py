@@ -284,6 +284,21 @@ def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
                   state_partitions)
 
 
+def rows_per_target(known: DataFrame) -> DataFrame:
+    """Rows and newest batch of each target of a source and day; one source's targets are spread over tasks."""
+    return (known.groupBy("orig_h", "day", "resp_h", "resp_p")
+            .agg(F.sum("n").alias("n"), F.max("batch_id").alias("last_batch")))
+
+
+def day_totals(targets: DataFrame) -> DataFrame:
+    """Targets, hosts, rows and newest batch of each source and day, summed up by host first."""
+    hosts = targets.groupBy("orig_h", "day", "resp_h").agg(
+        F.count(F.lit(1)).alias("ports"), F.sum("n").alias("n"), F.max("last_batch").alias("last_batch"))
+    return hosts.groupBy("orig_h", "day").agg(
+        F.sum("ports").alias("n_targets"), F.count("resp_h").alias("n_hosts"),
+        F.sum("n").cast("bigint").alias("n_conn"), F.max("last_batch").alias("last_batch"))
+
+
 def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                              out_dir: str, min_targets: int = 50,
                              trigger: dict | None = None,
@@ -292,8 +307,8 @@ def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: s
     """Alert when a source touches ``min_targets`` distinct host:port pairs in a day.
 
     State: per-batch target counts (source, day, host, port, rows), stored
-    under day partitions.  Each batch re-evaluates only the (source, day)
-    keys it touched, reading only those days, so a sweeping source is spread
+    under day partitions.  Each batch reads only the days it touched and
+    publishes only the (source, day) keys it touched.  A sweeping source is spread
     over tasks as (source, target) rows rather than held in one state row.
     Alert rows carry the counts as of their batch; the newest row per key is
     the current one.
@@ -313,15 +328,9 @@ def start_scan_alerts_stream(spark: SparkSession, landing_dir: str, state_dir: s
             alerts.write(batch_id, spark.createDataFrame(
                 [], "orig_h string, day date, n_targets bigint, n_hosts bigint, n_conn bigint"))
             return
-        keys = delta.select("orig_h", "day").distinct()
-        known = (spark.read.parquet(targets_root)
-                 .where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
-                 .join(keys, ["orig_h", "day"], "left_semi"))
-        per_target = known.groupBy("orig_h", "day", "resp_h", "resp_p").agg(F.sum("n").alias("n"))
-        summary = per_target.groupBy("orig_h", "day").agg(
-            F.count(F.lit(1)).alias("n_targets"), F.count_distinct("resp_h").alias("n_hosts"),
-            F.sum("n").cast("bigint").alias("n_conn"))
-        alerts.write(batch_id, summary.where(F.col("n_targets") >= min_targets))
+        known = spark.read.parquet(targets_root).where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+        alerts.write(batch_id, day_totals(rows_per_target(known)).where(
+            (F.col("last_batch") == batch_id) & (F.col("n_targets") >= min_targets)).drop("last_batch"))
 
     src = conn_stream(spark, landing_dir, max_files_per_trigger)
     return _start(spark, src.writeStream.foreachBatch(each), f"{state_dir}/checkpoint", trigger, None,

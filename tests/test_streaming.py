@@ -89,3 +89,16 @@ def test_record_streams_equal_batch(spark, small_dir, tmp_path):
     got = jobs.read_scan_alerts(spark, scan_out)
     want = behaviour.port_scan_sources(conn, min_targets=5).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_targets_of_one_source_are_spread_over_tasks(spark, tmp_path):
+    path = str(tmp_path / "targets")
+    (spark.range(5000).selectExpr("'10.0.0.1' AS orig_h", "DATE'2026-01-01' AS day", "concat('h', id % 70) AS resp_h",
+                                  "CAST(id AS INT) AS resp_p", "2L AS n", "id % 3 AS batch_id").write.parquet(path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        targets = jobs.rows_per_target(spark.read.parquet(path))
+        assert targets.select(F.spark_partition_id()).distinct().count() == 8
+        assert [tuple(r)[2:] for r in jobs.day_totals(targets).collect()] == [(5000, 70, 10000, 2)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
