@@ -14,6 +14,8 @@ so a merge that is cut off changes nothing and loses nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,17 @@ DEFAULT_BUCKETS = 64
 TASKS_PER_BUCKET = 8
 
 
-def winners_per_uid(rows: DataFrame) -> DataFrame:
-    """Keep one copy per uid: greatest log_file, then ts, then the rest."""
-    cols = [c for c in rows.columns if c != BUCKET_COL]
+def winners_per_uid(rows: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
+    """Keep one copy per uid: greatest log_file, then ts, then the rest.
+
+    ``placed_by`` names columns that follow from the uid and that the rows are partitioned by
+    already, so that they are not shuffled again; they stay in the result.
+    """
+    cols = [c for c in rows.columns if c != BUCKET_COL and c not in placed_by]
     rest = [c for c in cols if c not in ("log_file", "ts", "uid")]
     best = F.max(F.struct("log_file", "ts", *rest)).alias("_w")
-    return (rows.groupBy("uid").agg(best)
-            .select(*[F.col("uid") if c == "uid" else F.col(f"_w.{c}").alias(c) for c in cols]))
+    return (rows.groupBy(*placed_by, "uid").agg(best)
+            .select(*placed_by, *[F.col("uid") if c == "uid" else F.col(f"_w.{c}").alias(c) for c in cols]))
 
 
 def with_bucket(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -53,6 +59,13 @@ def _bucket_paths(spark: SparkSession, root: str) -> tuple[dict[int, str], int]:
     return newest, max(merges, default=-1) + 1
 
 
+def merged_rows(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The winners among ``rows`` with their bucket, shuffled once, several tasks to a bucket."""
+    part = F.pmod(F.xxhash64(F.lit(1), "uid"), F.lit(TASKS_PER_BUCKET))
+    placed = with_bucket(rows, buckets).withColumn("_part", part).repartition(BUCKET_COL, "_part")
+    return winners_per_uid(placed, (BUCKET_COL, "_part")).drop("_part")
+
+
 def merge_into_archive(spark: SparkSession, archive_path: str, batch: DataFrame,
                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``batch`` (conn_log-shaped rows) into the archive at ``archive_path``.
@@ -66,9 +79,8 @@ def merge_into_archive(spark: SparkSession, archive_path: str, batch: DataFrame,
         paths = [newest[bucket] for bucket in touched if bucket in newest]
         if paths:
             incoming = with_bucket(spark.read.schema(batch.schema).parquet(*paths), buckets).unionByName(incoming)
-    part = F.pmod(F.xxhash64(F.lit(1), "uid"), F.lit(TASKS_PER_BUCKET))
-    (with_bucket(winners_per_uid(incoming), buckets).repartition(F.col(BUCKET_COL), part)
-     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(batch_path(archive_path, number)))
+    (merged_rows(incoming, buckets).write.mode("overwrite").partitionBy(BUCKET_COL)
+     .parquet(batch_path(archive_path, number)))
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from connlens.operators import archive
 from connlens.plans import behaviour, reports
 from connlens.sources import ingest
 from connlens.sources.tables import read_conn_lines, read_conn_log
@@ -102,3 +103,13 @@ def test_targets_of_one_source_are_spread_over_tasks(spark, tmp_path):
         assert [tuple(r)[2:] for r in jobs.day_totals(targets).collect()] == [(5000, 70, 10000, 2)]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_archive_merge_shuffles_rows_once(spark, small_dir):
+    rows = read_conn_log(spark, small_dir)
+    merged = archive.merged_rows(rows)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    want = archive.winners_per_uid(rows)
+    got = merged.select(want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
