@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from connlens.llm import quality
 from connlens.llm.session import prepare_text_session
 
@@ -45,3 +46,16 @@ def test_limits_come_from_every_good_document(spark):
     assert len(rows) > 20_000 and len(steps) > 2
     assert np.allclose(limits.places, [np.log2(size[step == k]).mean() for k in steps], rtol=1e-12)
     assert np.allclose(limits.ratios, [np.quantile(ratio[step == k], 0.995) * quality.ROOM for k in steps], rtol=1e-12)
+
+
+def test_pipeline_learns_from_every_good_document(spark, tmp_path):
+    """Just enough of 25,000 good documents are long to say how much long ones compress."""
+    short = spark.range(25_000 - quality.LEAST_TEXTS).select(
+        (F.col("id") + 1000).alias("doc_id"),
+        F.concat_ws(" ", *[F.substring(F.sha2(F.concat_ws("-", "id", F.lit(k)), 256), 1, 5) for k in range(30)]).alias("text"))
+    long = spark.createDataFrame([(k, text(k, 200, False)) for k in range(quality.LEAST_TEXTS)], "doc_id long, text string")
+    short.union(long).selectExpr("doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    stuffed = spark.createDataFrame([(k, text(k, 100, True)) for k in range(900, 920)], "doc_id long, text string")
+    kept = corpus_pipeline.apply_quality_rules(spark, short.union(long).union(stuffed), str(tmp_path))
+    assert kept.where("doc_id >= 900 AND doc_id < 1000").count() == 0
+    assert quality.keep_good(stuffed).count() == stuffed.count() and kept.where("doc_id < 900").count() >= 38
