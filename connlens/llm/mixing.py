@@ -12,15 +12,19 @@ they follow from the steps taken so far.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.llm import words
 from connlens.llm.session import prepare_text_session
-from connlens.llm.training import FEATURES, Adam, features, labelled_sample
+from connlens.llm.training import FEATURES, features
 from connlens.session import stored
 from connlens.sources.tables import read_table
 
@@ -30,9 +34,11 @@ TARGET_SHARES = {"prose": 0.84, "noise": 0.10, "toxic": 0.06}
 WHOLE_DOMAINS = ("prose",)
 #: Words of the mix for each word of the corpus, or for each that the whole domains ask for if these are more.
 TOTAL_FACTOR = 1.05
-MAX_TRAINING_DOCS = 4000
-ROUNDS = 80
+#: Quasi-Newton steps that fit the domain classifier, at most.
+ROUNDS = 30
 MIN_DOCS_PER_WORD = 4
+#: Standard deviations by which a word's documents must differ from all documents in some domain.
+CHANCE = 5.0
 PENALTY = 0.3
 #: Fitting ends when the relative miss is below this, or has not shrunk for some steps.
 TOLERANCE = 1e-6
@@ -77,35 +83,67 @@ def word_set(text: str) -> Column:
     return F.arrow_udf(run, "array<int>")(F.col(text))
 
 
-def fit_domains(rows: list, domains: list[str], rounds: int = ROUNDS) -> np.ndarray:
-    """Softmax regression on words from (``word_set``, domain) rows: one row of weights a domain.
-
-    Words of few documents keep the weight zero, so only the others are held while fitting.
+def _word_vectors(found: str, known: np.ndarray) -> Column:
+    """Vectors over the ``known`` features; features count by the square root of a text's length."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            distinct = batch.value_lengths().to_numpy(zero_copy_only=False)
+            index = batch.flatten().to_numpy()
+            kept = np.isin(index, known)
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(distinct)])]
+            ends = pa.array(ends, pa.int32())
+            places = pa.array(np.searchsorted(known, index[kept]), pa.int32())
+            values = pa.array(np.repeat(1 / np.sqrt(np.maximum(distinct, 1)), distinct)[kept])
+            yield pa.StructArray.from_arrays(
+                [pa.array(np.zeros(len(batch)), pa.int8()), pa.array(np.full(len(batch), len(known)), pa.int32()),
+                 pa.ListArray.from_arrays(ends, places), pa.ListArray.from_arrays(ends, values)],
+                ["type", "size", "indices", "values"])
+
+    return F.arrow_udf(run, VectorUDT())(F.col(found))
+
+
+def telling_words(rows: DataFrame, shares: dict[str, float]) -> np.ndarray:
+    """Features that some domain has more or less often than chance gives it, in (``found``, ``domain``) rows."""
+    weight = 1 / F.sqrt(F.greatest(F.size("found"), F.lit(1)))
+    counted = (rows.select(F.explode("found").alias("word"), "domain", weight.alias("w")).groupBy("word")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("sum"), F.sum(F.col("w") * F.col("w")).alias("squares"),
+                    *[F.sum(F.when(F.col("domain") == d, F.col("w")).otherwise(0.0)).alias(f"in_{d}") for d in shares]))
+    tells = [F.abs(F.col(f"in_{d}") - share * F.col("sum")) > CHANCE * F.sqrt(share * (1 - share) * F.col("squares"))
+             for d, share in shares.items() if 0 < share < 1]
+    found = counted.where((F.col("n") >= MIN_DOCS_PER_WORD) & reduce(or_, tells, F.lit(False))).select("word")
+    return np.sort(found.toArrow()["word"].to_numpy())
+
+
+def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id",
+                text_col: str = "text", domain_col: str = "domain", rounds: int = ROUNDS) -> np.ndarray:
+    """Softmax regression on the words of all labelled documents: one row of weights a domain.
+
+    Null labels and ids are left out; an id with several labels takes the greatest.  Words of
+    few documents, and those that tell nothing by themselves, keep the weight zero.  The driver
+    holds weights only, never documents.
     """
     model = np.zeros((len(domains), FEATURES + 1), dtype=np.float32)
-    rows = [row for row in rows if row[1] in domains]
-    if not rows:
+    known = (labelled.select(F.col(id_col).alias("_id"), F.col(domain_col).alias("domain"))
+             .where("_id IS NOT NULL AND domain IS NOT NULL").groupBy("_id").agg(F.max("domain").alias("domain"))
+             .where(F.col("domain").isin(domains)))
+    rows = stored(docs.select(F.col(id_col).alias("_id"), word_set(text_col).alias("found")).join(known, "_id")
+                  .select("found", "domain"), "labelled-words")
+    counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+    total = sum(counts.values())
+    if not total:
         return model
-    distinct = np.array([len(found) for found, _ in rows])
-    index = np.concatenate([np.array(found, dtype=np.int64) for found, _ in rows])
-    doc = np.repeat(np.arange(len(rows)), distinct)
-    truth = np.array([[label == d for d in domains] for _, label in rows], dtype=float)
-    known = np.flatnonzero(np.bincount(index, minlength=FEATURES) >= MIN_DOCS_PER_WORD)
-    place = np.searchsorted(known, index)
-    kept = np.isin(index, known)
-    index, doc = place[kept], doc[kept]
-    weights = np.zeros((len(domains), len(known) + 1))
-    weights[:, -1] = np.log(truth.mean(axis=0) + 1e-6)
-    scale = 1 / np.sqrt(np.maximum(distinct, 1))
-    adam = Adam(weights, 0.3)
-    for _ in range(rounds):
-        error = _posteriors(weights, index, doc, distinct) - truth
-        gradient = PENALTY * np.sign(weights)
-        for k in range(len(domains)):
-            gradient[k] += np.bincount(index, weights=(error[:, k] * scale)[doc], minlength=len(known) + 1)
-            gradient[k, -1] = error[:, k].sum()
-        adam.step(gradient)
-    model[:, known], model[:, -1] = weights[:, :-1], weights[:, -1]
+    shares = np.array([counts.get(d, 0) for d in domains]) / total
+    model[:, -1] = np.log(shares + 1e-6)
+    words_used = telling_words(rows, dict(zip(domains, shares.tolist())))
+    if len(counts) < 2 or not len(words_used):
+        return model
+    present = [k for k, d in enumerate(domains) if d in counts]
+    place = F.array_position(F.array(*[F.lit(domains[k]) for k in present]), F.col("domain")) - 1
+    fitted = LogisticRegression(family="multinomial", maxIter=rounds, regParam=PENALTY / total, elasticNetParam=1.0,
+                                standardization=False).fit(
+        rows.select(_word_vectors("found", words_used).alias("features"), place.cast("double").alias("label")))
+    model[np.ix_(present, words_used)] = fitted.coefficientMatrix.toArray()
+    model[present, -1] = fitted.interceptVector.toArray()
     return model
 
 
@@ -166,7 +204,6 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERA
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], total_factor: float = 1.0,
                  id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain",
-                 max_training_docs: int = MAX_TRAINING_DOCS,
                  whole: tuple[str, ...] = WHOLE_DOMAINS,
                  repeat_all: bool = True) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
     """Fit classifier and rates; returns the domains, the classifier and the steps.
@@ -175,8 +212,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
     for its share keeps those it has.
     """
     domains = sorted(shares)
-    model = fit_domains(labelled_sample(docs, labelled, F.col(domain_col), max_training_docs, id_col, text_col,
-                                        content=word_set), domains)
+    model = fit_domains(docs, labelled, domains, id_col, text_col, domain_col)
     members = stored(docs.select(domain_posteriors(docs, model, text_col).alias("m")).select("m.*"), "domains")
     weights = np.array([shares[d] for d in domains])
     weights = weights / weights.sum()

@@ -224,6 +224,25 @@ def test_mix_of_mostly_prose_keeps_all_prose(spark):
     assert abs(sum(r.rate * r.n_words * r.p_prose for r in got) / total - mixing.TARGET_SHARES["prose"]) < 1e-3
 
 
+def test_domains_are_learnt_from_every_labelled_document(spark):
+    """Six of 20,000 labelled documents tell what a word means."""
+    prepare_text_session(spark)
+    table = spark.range(20_000).selectExpr(
+        "id AS doc_id", "concat('w', id % 50, ' v', id % 7, if(id % 3500 = 9, ' rare', '')) AS text",
+        "CASE WHEN id % 3500 = 9 THEN 'toxic' WHEN id % 10 = 0 THEN 'noise' ELSE 'prose' END AS domain").cache()
+    got = mixing.mixing_report(table.select("doc_id", "text"), table.select("doc_id", "domain"))
+    assert sorted(r.doc_id for r in got.where("p_toxic > 0.5").collect()) == [9 + 3500 * k for k in range(6)]
+
+
+def test_few_labels_name_the_domains_they_have(spark):
+    prepare_text_session(spark)
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (3, ""), (None, "a c")], "doc_id long, text string")
+    none, one = (mixing.mixing_report(docs, docs.selectExpr("doc_id", f"{label} AS domain")).collect()
+                 for label in ("CAST(NULL AS string)", "'prose'"))
+    assert len(none) == len(one) == 4
+    assert all(abs(r.p_prose - 1 / 3) < 1e-6 for r in none) and all(r.p_prose > 0.999 for r in one)
+
+
 def test_secrets_equal_plain_search(docs):
     # made-up credentials
     texts = ["password = 'abcdefghijkl'", "API_KEY:aaaaaaaaaaaa/b ü token=short", "AKIAABCDEFGHIJKLMN AKIA12",
