@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from connlens.llm import words
 from connlens.llm.session import prepare_text_session
 from connlens.llm.training import FEATURES, features
-from connlens.session import stored
+from connlens.session import partitions_for_rows, stored
 from connlens.sources.tables import read_table
 
 #: Share of all words that each domain should have in the mix.
@@ -120,18 +120,22 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col
 
     Null labels and ids are left out; an id with several labels takes the greatest.  Words of
     few documents, and those that tell nothing by themselves, keep the weight zero.  The driver
-    holds weights only, never documents.
+    holds weights only, never documents or labels.
+
+    Every task returns sums for all words, in each step of the fit.  So there are about as many
+    tasks as cores, however many files the documents fill.
     """
     model = np.zeros((len(domains), FEATURES + 1), dtype=np.float32)
     known = (labelled.select(F.col(id_col).alias("_id"), F.col(domain_col).alias("domain"))
              .where("_id IS NOT NULL AND domain IS NOT NULL").groupBy("_id").agg(F.max("domain").alias("domain"))
              .where(F.col("domain").isin(domains)))
-    rows = stored(docs.select(F.col(id_col).alias("_id"), word_set(text_col).alias("found")).join(known, "_id")
-                  .select("found", "domain"), "labelled-words")
+    rows = stored(docs.select(F.col(id_col).alias("_id"), word_set(text_col).alias("found"))
+                  .join(known.hint("merge"), "_id").select("found", "domain"), "labelled-words")
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     total = sum(counts.values())
     if not total:
         return model
+    rows = rows.coalesce(partitions_for_rows(docs.sparkSession, total))
     shares = np.array([counts.get(d, 0) for d in domains]) / total
     model[:, -1] = np.log(shares + 1e-6)
     words_used = telling_words(rows, dict(zip(domains, shares.tolist())))

@@ -234,6 +234,31 @@ def test_domains_are_learnt_from_every_labelled_document(spark):
     assert sorted(r.doc_id for r in got.where("p_toxic > 0.5").collect()) == [9 + 3500 * k for k in range(6)]
 
 
+def test_domain_fit_takes_no_more_tasks_for_more_files(spark, monkeypatch):
+    """Each task of the fit returns sums for all words, so tasks must not multiply with the files."""
+    prepare_text_session(spark)
+    tasks = []
+
+    class Watched(mixing.LogisticRegression):
+        def fit(self, dataset):
+            tasks.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(mixing, "LogisticRegression", Watched)
+    table = spark.range(0, 640, 1, 40).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, 'fine words', 'odd noise') AS text", "if(id % 2 = 0, 'prose', 'noise') AS domain")
+    settings = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        mixing.fit_domains(table.select("doc_id", "text"), table.select("doc_id", "domain"), ["noise", "prose", "toxic"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) == 1 and tasks[0] <= spark.sparkContext.defaultParallelism
+
+
 def test_few_labels_name_the_domains_they_have(spark):
     prepare_text_session(spark)
     docs = spark.createDataFrame([(1, "a b"), (2, None), (3, ""), (None, "a c")], "doc_id long, text string")
