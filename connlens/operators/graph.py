@@ -63,14 +63,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Alternates two rewirings of the edge set: every vertex first hangs its
     larger neighbours, then its smaller ones, on the smallest vertex it sees.
     Distances halve, so a chain of n vertices takes about log(n) rounds, and
-    the loop ends only when a whole round changes nothing.
+    the loop ends only when a whole round changes nothing.  Rounds over few links run in few
+    tasks, however wide the session's shuffles are.
     """
+    spark = edges.sparkSession
     links = stored(edges.where(F.col("src") != F.col("dst"))
                    .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
                    .distinct(), "links")
     before = _fingerprint(links)
     while before[0]:
-        links = stored(_hang_smaller(stored(_hang_larger(links), "links")), "links")
+        width = partitions_for_rows(spark, before[0])
+        with shuffle_partitions(spark, width):
+            nearer = stored(_hang_larger(links).coalesce(width), "links")
+            links = stored(_hang_smaller(nearer).coalesce(width), "links")
         after = _fingerprint(links)
         if after == before:
             break

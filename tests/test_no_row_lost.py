@@ -87,6 +87,22 @@ def test_long_chain_is_one_component(spark):
     assert {(r.label, r["count"]) for r in labels.groupBy("label").count().collect()} == {(0, 301), (301, 1)}
 
 
+def test_components_of_few_links_run_in_few_tasks(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        steps = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+        labels = graph.connected_components(spark.range(301).select(F.col("id").alias("v")), steps)
+        assert len(labels.inputFiles()) <= spark.sparkContext.defaultParallelism
+        assert [r.label for r in labels.select("label").distinct().collect()] == [0]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_far_times_keep_their_place(spark):
     """Thirteen-digit seconds are valid; a separator behind a time is not."""
     rows = [log_line(), log_line("1436000000123", "C2"), log_line("1436000000\u0085", "C3")]
