@@ -26,6 +26,8 @@ from connlens.streaming.state import batch_path, finished_batches
 BUCKET_COL = "uid_bucket"
 DEFAULT_BUCKETS = 64
 TASKS_PER_BUCKET = 8
+#: Rows looked at for each bucket before a batch is searched whole for the buckets it touches.
+FIRST_ROWS = 16
 
 
 def winners_per_uid(rows: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +61,20 @@ def _bucket_paths(spark: SparkSession, root: str) -> tuple[dict[int, str], int]:
     return newest, max(merges, default=-1) + 1
 
 
+def touched_buckets(incoming: DataFrame, archived: set[int], buckets: int = DEFAULT_BUCKETS) -> set[int]:
+    """Those of the archived buckets that hold a uid of ``incoming``.
+
+    All but small batches touch every bucket, and their first rows show it.  A batch is read
+    whole only if they leave a bucket open.
+    """
+    column, most = incoming.select(BUCKET_COL), FIRST_ROWS * buckets
+    first = column.take(most)
+    touched = {r[0] for r in first}
+    if len(first) == most and not archived <= touched:
+        touched = {r[0] for r in column.distinct().collect()}
+    return archived & touched
+
+
 def merged_rows(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The winners among ``rows`` with their bucket, shuffled once, several tasks to a bucket."""
     part = F.pmod(F.xxhash64(F.lit(1), "uid"), F.lit(TASKS_PER_BUCKET))
@@ -75,8 +91,7 @@ def merge_into_archive(spark: SparkSession, archive_path: str, batch: DataFrame,
     incoming = with_bucket(batch, buckets)
     newest, number = _bucket_paths(spark, archive_path)
     if newest:
-        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-        paths = [newest[bucket] for bucket in touched if bucket in newest]
+        paths = [newest[bucket] for bucket in touched_buckets(incoming, set(newest), buckets)]
         if paths:
             incoming = with_bucket(spark.read.schema(batch.schema).parquet(*paths), buckets).unionByName(incoming)
     (merged_rows(incoming, buckets).write.mode("overwrite").partitionBy(BUCKET_COL)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from connlens.operators import archive
 from connlens.plans import behaviour, reports
+from connlens.session import fresh_folder
 from connlens.sources import ingest
 from connlens.sources.tables import read_conn_lines, read_conn_log
 from connlens.streaming import jobs
@@ -113,3 +114,31 @@ def test_archive_merge_shuffles_rows_once(spark, small_dir):
     want = archive.winners_per_uid(rows)
     got = merged.select(want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_archive_merge_reads_a_large_batch_once(spark, small_dir):
+    rows = read_conn_log(spark, small_dir).repartition(8)
+    path, read = f"{fresh_folder(spark, 'archive')}/a", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    archive.merge_into_archive(spark, path, rows, buckets=8)
+    archive.merge_into_archive(spark, path, rows.mapInArrow(counted, rows.schema), buckets=8)
+    assert rows.count() <= read.value < 1.5 * rows.count()
+
+
+def test_archive_merge_finds_buckets_behind_a_repeated_uid(spark, small_dir):
+    """The first rows of the batch all have one uid; the others, and rows without a uid, come after them."""
+    rows = read_conn_log(spark, small_dir).where("uid IS NOT NULL").limit(300).localCheckpoint()
+    newer = rows.withColumn("log_file", F.lit("zz.log"))
+    one = newer.limit(1).crossJoin(spark.range(2000)).drop("id")
+    batch = one.unionByName(newer).unionByName(newer.limit(2).withColumn("uid", F.lit(None).cast("string"))).coalesce(1)
+    path = f"{fresh_folder(spark, 'archive')}/a"
+    for part in (rows, batch, rows):
+        archive.merge_into_archive(spark, path, part)
+    got, want = archive.read_archive(spark, path), archive.winners_per_uid(batch)
+    assert got.count() == rows.select("uid").distinct().count() + 1
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
