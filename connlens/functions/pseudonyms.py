anonymized_log: compile the pseudonym expressions

Symptom: Replacing addresses by pseudonyms took most of the time of copying a log.
Evidence: On 1.7 million records the copy took 866 CPU seconds a GB (827 of them JVM, 36 GC). Array functions with lambdas drew each pseudonym; Spark interprets them and everything inside them.
Fix: The same permutation is written as plain expressions, which Spark compiles and in which it computes repeated parts once.
Effect: at 1 GB of input CPU 946 -> 634 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 79 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5315 -> 2623 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 130 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1050 -> 577 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 92 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,8 +8,6 @@ joined: every task finds the same pseudonym for the same address.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +17,6 @@ IPV4 = rf"\A{_NUMBER}(?:\.{_NUMBER}){{3}}\z"
 _ROUNDS = 4
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _keyed_digest(key: str, purpose: str, text: Column) -> Column:
     """64 hex digits; never published whole."""
     return F.sha2(F.concat(F.lit(f"{len(key)}:{key}:{purpose}:"), text).cast("binary"), 256)
@@ -31,14 +24,11 @@ def _keyed_digest(key: str, purpose: str, text: Column) -> Column:
 
 def _permuted(number: Column, digest: Column) -> Column:
     """A permutation of 0 to 255 drawn from the digest: a Feistel network on two halves."""
-    def step(halves: Column, turn: Column) -> Column:
-        place = turn * 16 + halves["right"] + 1
-        drawn = F.instr(F.lit("0123456789abcdef"), F.substring(digest, place, F.lit(1))) - 1
-        return F.struct(halves["right"].alias("left"), halves["left"].bitwiseXOR(drawn).alias("right"))
-
-    start = F.struct(F.shiftright(number, 4).alias("left"), number.bitwiseAND(15).alias("right"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(_ROUNDS - 1)), start, step,
-                       lambda halves: halves["left"] * 16 + halves["right"])
+    left, right = F.shiftright(number, 4), number.bitwiseAND(15)
+    for turn in range(_ROUNDS):
+        drawn = F.instr(F.lit("0123456789abcdef"), F.substring(digest, right + (turn * 16 + 1), F.lit(1))) - 1
+        left, right = right, left.bitwiseXOR(drawn)
+    return left * 16 + right
 
 
 def pseudonym(address: str | Column, key: str) -> Column:
@@ -49,12 +39,17 @@ def pseudonym(address: str | Column, key: str) -> Column:
     """
     address = F.col(address) if isinstance(address, str) else address
 
+    # Null for other text, and not a branch of its own: Spark computes what an expression repeats
+    # only once, but not within branches.
+    ipv4 = F.when(address.rlike(IPV4), address)
+
     def number(place: int) -> Column:
-        before = F.substring_index(address, ".", place) if place else F.lit("")
-        own = F.get(F.split(address, r"\."), place).try_cast("int")
-        return _with(_keyed_digest(key, f"net{place}", before), lambda digest: _permuted(own, digest))
+        before = F.substring_index(ipv4, ".", place) if place else F.lit("")
+        own = F.get(F.split(ipv4, r"\."), place).cast("int")
+        return _permuted(own, _keyed_digest(key, f"net{place}", before)).cast("string")
 
-    network = F.concat_ws(".", *[number(place).cast("string") for place in range(4)])
+    dot = F.lit(".")
+    network = F.concat(number(0), dot, number(1), dot, number(2), dot, number(3))
     other = F.concat(F.lit("h-"), F.substring(_keyed_digest(key, "text", address), 1, 40))
     # Without a name of its own, the column would be called by its expression, key included.
-    return F.when(address.rlike(IPV4), network).when(address.isNotNull(), other).alias("pseudonym")
+    return F.coalesce(network, other).alias("pseudonym")

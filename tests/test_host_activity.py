@@ -135,6 +135,23 @@ def test_pseudonyms_keep_subnets_and_never_collide(spark):
     assert sum(new[a] == other[a] for a in new) < 5
 
 
+def test_pseudonyms_stay_the_same_under_a_key(spark):
+    """Copies shared earlier must go on matching new ones.  The key is made up for this test."""
+    want = {"10.1.2.3": "173.33.154.170", "255.0.255.0": "125.222.237.40", None: None,
+            "010.1.2.3": "h-506b551737eaf0cf47e62a84e960ff87afcbd533",
+            "2001:db8::1": "h-580d12772690598f0828879cfd852fabb60845f9", "": "h-6e0bc0696133bcc17479326d57bb70c3df6bfb10"}
+    table = spark.createDataFrame([(a,) for a in want], "a string")
+    assert dict(map(tuple, table.select("a", pseudonym("a", "a made-up key")).collect())) == want
+
+
+def test_pseudonyms_are_compiled_and_hash_each_part_once(spark, small_dir, capsys):
+    """Three beginnings of an IPv4 address, and the whole text of any other."""
+    from connlens.sources.tables import read_conn_log
+
+    read_conn_log(spark, small_dir).select(pseudonym("orig_h", "a made-up key")).explain("codegen")
+    assert capsys.readouterr().out.count("sha256Hex(") == 4
+
+
 def test_anonymized_copy_keeps_all_else(spark, small_dir):
     from connlens.sources.tables import read_conn_log
 
