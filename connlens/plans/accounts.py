@@ -5,8 +5,8 @@ counted.  A merge therefore books differences: it takes back what the earlier co
 connection added and adds what the new one says.  Copies have a total order, so batches may
 come in any order, and merging one again books nothing.
 
-The table is a log of merges.  Each appends the copies that it made count, and then its
-bookings; only merges whose bookings are complete are ever read.
+The table is a log of merges.  Each appends the copies that it made count, with those that
+they replaced, and then its bookings; only merges whose bookings are complete are ever read.
 """
 
 from __future__ import annotations
@@ -33,18 +33,18 @@ SLOT = 300 * 1_000_000
 BATCHES = 4
 
 
-def _bookings(copies: DataFrame, copy: str, sign: int) -> DataFrame:
-    """What a counted copy adds to the accounts of its two ends; with sign -1, takes back."""
-    c = lambda name: F.col(f"{copy}.{name}")
+def _bookings(changed: DataFrame) -> DataFrame:
+    """What each ``copy`` adds to the accounts of its two ends, and what the ``old`` one takes back."""
+    sign, c = F.col("sign"), lambda name: F.col(f"copy.{name}")
     out, back = (F.coalesce(c(name), F.lit(0)) for name in ("orig_bytes", "resp_bytes"))
 
     def entry(ip, sent, received):
-        return F.struct(ip.alias("ip"), F.lit(sign).alias("n_conn"), (sent * sign).alias("sent"),
+        return F.struct(ip.alias("ip"), sign.alias("n_conn"), (sent * sign).alias("sent"),
                         (received * sign).alias("received"))
 
     ends = F.when(c("orig_h") == c("resp_h"), F.array(entry(c("orig_h"), out + back, out + back))).otherwise(
         F.array(entry(c("orig_h"), out, back), entry(c("resp_h"), back, out)))
-    return (copies.where(F.col(copy).isNotNull())
+    return (changed.selectExpr("stack(2, copy, 1, old, -1) AS (copy, sign)").where("copy IS NOT NULL")
             .select(utc_day(c("ts")).alias("day"), F.explode(ends).alias("e")).select("day", "e.*"))
 
 
@@ -55,16 +55,15 @@ def merge_accounts(spark: SparkSession, root: str, batch: DataFrame) -> None:
     one table must not overlap in time.
     """
     done = finished_batches(spark, f"{root}/bookings")
-    copies = BatchLog(spark, f"{root}/copies", f"uid string, copy {_COPY}")
+    copies = BatchLog(spark, f"{root}/copies", f"uid string, copy {_COPY}, old {_COPY}")
     incoming = stored(batch.groupBy("uid").agg(F.max(F.struct(*COPY_ORDER)).alias("copy")), "incoming")
-    known = (copies.read(only=done).join(incoming.select("uid"), "uid", "left_semi")
+    known = (copies.read(only=done).select("uid", "copy").join(incoming.select("uid"), "uid", "left_semi")
              .groupBy("uid").agg(F.max("copy").alias("old")))
     # A new copy counts if it is greater than the known one; equal copies change nothing.
-    changed = stored(incoming.join(known, "uid", "left").where("old IS NULL OR copy > old"), "changed")
+    changed = incoming.join(known, "uid", "left").where("old IS NULL OR copy > old")
     number = max(done, default=-1) + 1
-    copies.write(number, changed.select("uid", "copy"))
-    booked = _bookings(changed, "copy", 1).unionByName(_bookings(changed, "old", -1))
-    BatchLog(spark, f"{root}/bookings", BOOKINGS).write(number, _summed(booked))
+    copies.write(number, changed)
+    BatchLog(spark, f"{root}/bookings", BOOKINGS).write(number, _summed(_bookings(copies.read(only=[number]))))
 
 
 def _summed(bookings: DataFrame) -> DataFrame:

@@ -117,6 +117,32 @@ def test_accounts_take_back_what_a_replaced_copy_added(spark, monkeypatch):
     assert {(str(r.day), *r[1:]) for r in accounts.read_accounts(spark, root).collect()} == want
 
 
+def test_a_merge_reads_what_it_books_once(spark, monkeypatch):
+    rows = account_rows(spark, [("u1", "a.log", at(0), "x", "y", 10, 1)])
+    scans, write, root = Counter(), BatchLog.write, fresh_folder(spark, "accounts")
+
+    def seen(log, number, booked):
+        scans[log.root.rpartition("/")[2]] = booked._jdf.queryExecution().executedPlan().toString().count("FileScan")
+        write(log, number, booked)
+
+    monkeypatch.setattr(BatchLog, "write", seen)
+    accounts.merge_accounts(spark, root, rows)
+    accounts.merge_accounts(spark, root, rows.withColumn("log_file", F.lit("b.log")))
+    assert scans["bookings"] == 1
+    assert [tuple(r)[1:] for r in accounts.read_accounts(spark, root).orderBy("ip").collect()] == [("x", 1, 10, 1), ("y", 1, 1, 10)]
+
+
+def test_accounts_of_records_with_nothing_in_them(spark):
+    """Without a uid a connection is not known again, so every merge counts its own."""
+    rows = account_rows(spark, [(None, "a.log", at(900), "x", "y", 10, 1), (None, "a.log", at(900), "x", "y", 10, None),
+                                ("u1", None, None, None, "y", None, 7), ("u1", None, None, None, "y", None, 7)])
+    root = fresh_folder(spark, "accounts")
+    for batch in (rows, rows, rows.limit(0)):
+        accounts.merge_accounts(spark, root, batch)
+    got = {(r.day and str(r.day), *r[1:]) for r in accounts.read_accounts(spark, root).collect()}
+    assert got == {("2026-10-06", "x", 2, 20, 2), ("2026-10-06", "y", 2, 2, 20), (None, None, 1, 0, 7), (None, "y", 1, 7, 0)}
+
+
 def test_pseudonyms_keep_subnets_and_never_collide(spark):
     rng = random.Random(6)
     nets = ["10.1.2.", "10.1.3.", "10.9.2.", "203.0.113."]
